@@ -5,9 +5,9 @@
   planner, which shuffles it.
 * :func:`hot_keys` finds the few keys that carry a large share of a big table (a head-office
   customer, a best-selling item). The list is bounded by ``max_keys``, so it can be collected.
-* :func:`split_hot_join` joins the rows of hot keys through a broadcast of the small side's rows
-  for those keys only (at most one row per hot key when the small side is unique on the key) and
-  shuffles the remaining rows as usual, so no single reducer receives a hot key's rows.
+* :func:`salted_join` spreads the rows of hot keys over several reducers by salting them with a
+  stable hash and replicating only the small side's hot rows, so no single reducer receives a hot
+  key's rows.
 """
 
 from __future__ import annotations
@@ -52,18 +52,34 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.02, max_keys: int = 5
     return [r[key] for r in top]
 
 
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
-    """``big.join(small, key, how)`` with the rows of ``hot`` keys joined by broadcast.
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str,
+    hot: Sequence,
+    spread_by: str,
+    buckets: int = 32,
+) -> DataFrame:
+    """``big.join(small, key, how)`` with the rows of ``hot`` keys spread over ``buckets`` tasks.
 
-    ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). ``small`` must be unique on
-    ``key`` for the broadcast bound (one row per hot key) to hold. The result equals the plain join
-    for any list ``hot``; the list only decides which rows avoid the shuffle.
+    A row of ``big`` with a hot key gets a salt ``pmod(xxhash64(spread_by), buckets)`` (a stable
+    hash of a row identifier, so a retried task reassigns rows identically); other rows get salt 0.
+    The rows of ``small`` with a hot key are replicated once per salt, the rest keep salt 0, and
+    the join runs on ``(key, salt)``. Only ``len(hot) * buckets`` extra rows are added to ``small``.
+    ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). The result equals the plain
+    join for any list ``hot``; the list only decides which keys are spread.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     if not hot:
         return big.join(small, key, how)
-    is_hot = F.col(key).isin(list(hot))
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    hot = list(hot)
+    is_hot = F.col(key).isin(hot)
+    salt = "__salt"
+    big_s = big.withColumn(
+        salt, F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    )
+    fan = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    small_s = small.withColumn(salt, F.explode(fan))
+    return big_s.join(small_s, [key, salt], how).drop(salt)

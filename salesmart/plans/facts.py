@@ -5,11 +5,11 @@ Plan, from the largest input down:
 
 1. Current lines and current invoices (one shuffle each, on their own keys).
 2. The invoice header gets its customer's current buying group and its promotion. Customers are
-   joined with :func:`split_hot_join`, so a head-office customer that owns a large share of the
+   joined with :func:`salted_join`, so a head-office customer that owns a large share of the
    invoices does not land on one reducer; deals are a size-checked broadcast.
 3. Lines join headers on ``invoice_id`` (inner: lines whose invoice does not exist are held
    back). This is the one large-to-large join; ``invoice_id`` is not skewed.
-4. Lines get the current item price through another hot-key split (a best-selling item is on a
+4. Lines get the current item price through another salted join (a best-selling item is on a
    large share of all lines).
 
 The fact's own foreign keys come from the line and its invoice and are kept when a lookup misses.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, month_key
 from salesmart.functions.money import sales_measures
-from salesmart.operators.joins import hot_keys, split_hot_join
+from salesmart.operators.joins import hot_keys, salted_join
 from salesmart.operators.promotions import attach_promotion
 from salesmart.plans import contracts as C
 from salesmart.plans.state import LakeState
@@ -42,7 +42,7 @@ def invoice_headers(
         "invoice_id", "customer_id", "delivery_method_id", "salesperson_person_id", "invoice_date"
     )
     groups = customers.select("customer_id", "buying_group_id")
-    header = split_hot_join(header, groups, "customer_id", "left", hot_customers)
+    header = salted_join(header, groups, "customer_id", "left", hot_customers, spread_by="invoice_id")
     return attach_promotion(header, deals, match)
 
 
@@ -58,7 +58,7 @@ def fact_rows(
     )
     rows = ln.join(headers, "invoice_id", "inner")
     prices = items.select("stock_item_id", F.col("unit_price").alias("regular_unit_price"))
-    rows = split_hot_join(rows, prices, "stock_item_id", "left", hot_items)
+    rows = salted_join(rows, prices, "stock_item_id", "left", hot_items, spread_by="invoice_line_id")
     return C.conform(
         rows.select(
             F.col("invoice_line_id").alias("invoice_line_key"),

@@ -34,10 +34,12 @@ def reference_sql(name: str) -> str:
     """The self-contained SQL text of ``name``."""
     deps: list[str] = []
     _order(name, deps)
-    body = _read(name)[1].strip()
+    body = "\n".join(line for line in _read(name)[1].strip().splitlines() if not line.startswith("--"))
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_read(d)[1].strip()}\n)" for d in deps)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
