@@ -11,12 +11,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators import merge
+from salesmart.operators.current import current_state
+from salesmart.operators.joins import hot_keys
+from salesmart.plans import contracts as C
 from salesmart.plans import customers as cust
 from salesmart.plans import dimensions as dims
-from salesmart.plans import sales
-from salesmart.plans.facts import build_fact_sales
+from salesmart.plans import quality, sales
+from salesmart.plans.facts import build_fact_sales, orphan_lines
 from salesmart.plans.state import LakeState
-from salesmart.sources.lake import Lake
+from salesmart.sources.lake import LANDING_COLUMNS, Lake, landed_after, landed_by, landing_date
+from salesmart.storage import new_work_dir, replace_table, write_table
 
 EXECUTION_DATE = dt.date(2025, 1, 10)
 
@@ -203,3 +208,162 @@ def delivery_method_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def customer_name_duplicates(spark: SparkSession, lake_dir: str) -> DataFrame:
     return cust.customer_name_duplicates(_state(spark, lake_dir).current("customers"))
+
+
+# --- lake scans and data-quality audits ---------------------------------------------------------
+
+
+def lake_batch_scan(spark: SparkSession, lake_dir: str, day: dt.date = dt.date(2023, 6, 30)) -> DataFrame:
+    """Every invoices row landed on ``day``, duplicates kept; only that batch is read."""
+    return Lake(spark, lake_dir).batch("invoices", day)
+
+
+def lake_current_state(spark: SparkSession, lake_dir: str, day: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """The newest version of each customer among rows landed on or before ``day``."""
+    return _state(spark, lake_dir, day).current("customers")
+
+
+def lake_high_water_marks(spark: SparkSession, lake_dir: str, day: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    return quality.lake_high_water_marks(Lake(spark, lake_dir), day)
+
+
+def lake_partition_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.lake_partition_inventory(Lake(spark, lake_dir))
+
+
+def late_arrivals_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.late_arrivals_report(Lake(spark, lake_dir))
+
+
+def duplicate_landing_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.duplicate_landing_report(Lake(spark, lake_dir))
+
+
+def referential_integrity_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.referential_integrity_audit(Lake(spark, lake_dir))
+
+
+def dedupe_invoice_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """One row per line version, the earliest-landed copy."""
+    return quality.line_versions(Lake(spark, lake_dir).table("invoice_lines"))
+
+
+def tax_amount_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.tax_amount_audit(Lake(spark, lake_dir).table("invoice_lines"))
+
+
+def margin_exceptions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    st = _state(spark, lake_dir)
+    hot = hot_keys(st.rows("invoice_lines").select("stock_item_id"), "stock_item_id")
+    return quality.margin_exceptions(st.current("invoice_lines"), st.current("stock_items"), hot)
+
+
+def product_custom_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.product_custom_fields(_state(spark, lake_dir).current("stock_items"))
+
+
+def deal_overlap_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.deal_overlap_report(_state(spark, lake_dir).current("special_deals"))
+
+
+def not_null_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """NULL counts in the customer dimension's required columns."""
+    return quality.not_null_audit(dim_customer(spark, lake_dir), C.DIM_CUSTOMER)
+
+
+def schema_contract_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The landed invoice lines' schema against the columns the sales fact expects."""
+    return quality.schema_contract_check(spark, Lake(spark, lake_dir).table("invoice_lines"), C.INVOICE_LINES_SOURCE)
+
+
+def fact_orphan_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current lines whose invoice exists in no version, written to a quarantine table."""
+    lake = Lake(spark, lake_dir)
+    st = LakeState(lake)
+    orphans = orphan_lines(st.current("invoice_lines"), lake.table("invoices")).select(
+        "invoice_line_id", "invoice_id", "stock_item_id", "quantity", "extended_price", landing_date().alias("landing_date")
+    )
+    target = new_work_dir(spark, "quarantine") + "/orphan_invoice_lines"
+    write_table(orphans, target)
+    return spark.read.parquet(target)
+
+
+# --- keyed merges and history -------------------------------------------------------------------
+
+CUSTOMER_SCD1_COLUMNS = ["customer_id", "customer_name", "buying_group_id", "delivery_city_id", "credit_limit", "last_edited_when"]
+
+
+def _customer_batches(spark, lake_dir, d1: dt.date, d2: dt.date):
+    rows = Lake(spark, lake_dir).table("customers")
+    target = current_state(rows, "customer_id", as_of=d1)
+    incoming = current_state(rows.where(landed_after(d1) & landed_by(d2)), "customer_id")
+    return target, incoming
+
+
+def classify_changes(
+    spark: SparkSession, lake_dir: str, d1: dt.date = dt.date(2023, 1, 1), d2: dt.date = dt.date(2023, 6, 30)
+) -> DataFrame:
+    """INSERT / UPDATE / UNCHANGED per customer key of merging the D2 batch into the D1 state."""
+    target, incoming = _customer_batches(spark, lake_dir, d1, d2)
+    compare = [c for c in target.columns if c not in ("customer_id", "last_edited_when", *LANDING_COLUMNS)]
+    return merge.classify_changes(target, incoming, "customer_id", compare)
+
+
+def scd1_upsert_customers(
+    spark: SparkSession, lake_dir: str, d1: dt.date = dt.date(2023, 1, 1), d2: dt.date = dt.date(2023, 6, 30)
+) -> DataFrame:
+    """Type-1 upsert of the customers landed in (d1, d2] into a stored table holding the d1 state.
+
+    The stored table is replaced from a staged merge result; the result is read back.
+    """
+    target, incoming = _customer_batches(spark, lake_dir, d1, d2)
+
+    def project(df):
+        return df.select(*CUSTOMER_SCD1_COLUMNS, landing_date().alias("landed_on"))
+
+    store = new_work_dir(spark, "scd1") + "/customers"
+    write_table(project(target), store)
+    return replace_table(
+        spark, lambda: merge.upsert(spark.read.parquet(store), project(incoming), "customer_id"), store, tag=f"upsert-{d2}"
+    )
+
+
+CUSTOMER_TRACKED = [
+    "customer_name",
+    "bill_to_customer_id",
+    "customer_category_id",
+    "buying_group_id",
+    "delivery_method_id",
+    "delivery_city_id",
+    "credit_limit",
+    "account_opened_date",
+    "standard_discount_percentage",
+    "is_on_credit_hold",
+    "payment_days",
+    "phone_number",
+    "fax_number",
+    "website_url",
+    "delivery_postal_code",
+]
+PRODUCT_TRACKED = ["stock_item_name", "supplier_id", "unit_price", "recommended_retail_price"]
+
+
+def customer_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return merge.scd2_history(Lake(spark, lake_dir).table("customers"), "customer_id", CUSTOMER_TRACKED)
+
+
+def scd2_customer_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Type-2 customer history, written to its history table and read back."""
+    target = new_work_dir(spark, "history") + "/customer_history"
+    return replace_table(spark, lambda: customer_history(spark, lake_dir), target, tag="rebuild")
+
+
+def scd2_product_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return merge.scd2_history(Lake(spark, lake_dir).table("stock_items"), "stock_item_id", PRODUCT_TRACKED)
+
+
+def sales_by_customer_city_as_of(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Revenue by delivery country and year with each customer's address as of the invoice date."""
+    st, fact, _ = _fact_and_geo(spark, lake_dir)
+    history = merge.scd2_history(st.rows("customers"), "customer_id", CUSTOMER_TRACKED)
+    return sales.sales_by_country_year_as_of(fact, history, dims.state_geography(st))

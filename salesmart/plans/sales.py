@@ -362,3 +362,37 @@ def approx_top_items_by_week(fact: DataFrame, share: float = 0.05) -> DataFrame:
         .where(F.col("approx_lines") >= F.col("__week_lines") * share)
         .select("iso_year", "iso_week", "product_key", "approx_lines")
     )
+
+
+def sales_by_country_year_as_of(fact: DataFrame, history: DataFrame, geo: DataFrame) -> DataFrame:
+    """Like :func:`sales_by_country_year`, with the customer's delivery city as of the invoice date.
+
+    ``history`` is a type-2 customer history (``customer_id``, ``delivery_city_id``, ``valid_from``,
+    ``valid_to``). A date before every version takes the earliest version. The fact is first reduced
+    to one row per customer and day, so the interval join sees at most one row per customer-day.
+    """
+    per_day = fact.groupBy("customer_key", "date_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net_revenue").alias("nr"), F.sum("net_profit").alias("np")
+    )
+    first = Window.partitionBy("customer_id").orderBy("valid_from")
+    versions = history.select(
+        F.col("customer_id").alias("customer_key"),
+        "delivery_city_id",
+        F.when(F.row_number().over(first) == 1, F.lit(None).cast("date")).otherwise(F.col("valid_from")).alias("__from"),
+        F.col("valid_to").alias("__to"),
+    )
+    d = date_from_key("date_key")
+    matched = per_day.join(
+        versions,
+        (per_day["customer_key"] == versions["customer_key"])
+        & (versions["__from"].isNull() | (versions["__from"] <= d))
+        & (versions["__to"].isNull() | (d < versions["__to"])),
+        "left",
+    ).drop(versions["customer_key"])
+    places = geo.select(F.col("city_id").alias("delivery_city_id"), F.col("country_name").alias("delivery_country"))
+    return (
+        matched.join(places, "delivery_city_id", "left")
+        .withColumn("invoice_year", year_from_key("date_key"))
+        .groupBy("delivery_country", "invoice_year")
+        .agg(F.sum("lines").cast("long").alias("lines"), _sum("nr", "net_revenue"), _sum("np", "net_profit"))
+    )
