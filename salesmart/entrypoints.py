@@ -18,6 +18,7 @@ from salesmart.plans import contracts as C
 from salesmart.plans import customers as cust
 from salesmart.plans import dimensions as dims
 from salesmart.plans import quality, sales
+from salesmart.plans import warehouse as wh
 from salesmart.plans.facts import build_fact_sales, orphan_lines
 from salesmart.plans.state import LakeState
 from salesmart.sources.lake import LANDING_COLUMNS, Lake, landed_after, landed_by, landing_date
@@ -367,3 +368,56 @@ def sales_by_customer_city_as_of(spark: SparkSession, lake_dir: str) -> DataFram
     st, fact, _ = _fact_and_geo(spark, lake_dir)
     history = merge.scd2_history(st.rows("customers"), "customer_id", CUSTOMER_TRACKED)
     return sales.sales_by_country_year_as_of(fact, history, dims.state_geography(st))
+
+
+# --- warehouse ----------------------------------------------------------------------------------
+
+WAREHOUSE_TABLES = [c.name for c in C.DIMENSIONS] + [C.FACT_SALES.name]
+
+
+def warehouse_ddl(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Create the seven warehouse tables (if absent) in a new catalog database; list their columns."""
+    root = new_work_dir(spark, "warehouse")
+    database = "salesmart_" + root.rsplit("-", 1)[-1]
+    return wh.create_tables(spark, root, database)
+
+
+def warehouse_refresh_one_day(
+    spark: SparkSession, lake_dir: str, day: dt.date = dt.date(2023, 12, 31), execution_date: dt.date = EXECUTION_DATE
+) -> DataFrame:
+    """Full refresh of an empty warehouse from the lake as of ``day``; row counts read back."""
+    warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.refresh(Lake(spark, lake_dir), warehouse, day, execution_date)
+    return warehouse.row_counts(WAREHOUSE_TABLES)
+
+
+def warehouse_two_runs(
+    spark: SparkSession,
+    lake_dir: str,
+    d1: dt.date = dt.date(2023, 12, 31),
+    d2: dt.date = dt.date(2024, 1, 1),
+    execution_date: dt.date = EXECUTION_DATE,
+) -> DataFrame:
+    """A full refresh for d1, an incremental one for d2 and a rerun of d2; the fact read back."""
+    lake = Lake(spark, lake_dir)
+    warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    for day in (d1, d2, d2):
+        wh.refresh(lake, warehouse, day, execution_date)
+    return warehouse.read(C.FACT_SALES.name)
+
+
+def fact_append_idempotent(
+    spark: SparkSession, lake_dir: str, d1: dt.date = dt.date(2023, 3, 1), d2: dt.date = dt.date(2023, 3, 2)
+) -> DataFrame:
+    """Daily fact appends for d1, d2 and d2 again into an empty fact; the fact read back."""
+    lake = Lake(spark, lake_dir)
+    warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    for day in (d1, d2, d2):
+        state = LakeState(lake, day)
+        warehouse.append_fact(wh.fact_for_lines(state, wh.driving_lines(lake, state, day)))
+    return warehouse.read(C.FACT_SALES.name)
+
+
+def warehouse_backfill_all_days(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The append-only fact after a daily refresh for every landing date, computed in one pass."""
+    return wh.backfill_fact(Lake(spark, lake_dir))

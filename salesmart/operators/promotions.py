@@ -32,36 +32,52 @@ def attach_promotion(
     group_col: str = "buying_group_id",
     date_col: str = "invoice_date",
     out: str = "promotion_key",
+    as_of: str | None = None,
 ) -> DataFrame:
-    """Add ``out`` to ``header`` (one row per ``key``) by the chosen rule."""
+    """Add ``out`` to ``header`` (one row per ``key``) by the chosen rule.
+
+    With ``as_of`` (a date column of ``header``), only deals whose ``__landed`` date is on or before
+    it are eligible: the deals known at that date.
+    """
     deals = deals.where(F.col("buying_group_id").isNotNull())
+    if as_of is None:
+        deals = deals.withColumn("__landed", F.lit(None).cast("date"))
+    landed_ok = (lambda landed: F.lit(True)) if as_of is None else (lambda landed: landed <= F.col(as_of))
     if match == "group":
-        pairs = deals.select(F.col("buying_group_id").alias(group_col), F.col("special_deal_id").alias(out))
-        return header.join(bounded_broadcast(pairs, MAX_DEALS), group_col, "left")
+        pairs = bounded_broadcast(
+            deals.select(F.col("buying_group_id").alias("__g"), F.col("special_deal_id").alias(out), "__landed"),
+            MAX_DEALS,
+        )
+        cond = (F.col(group_col) == F.col("__g")) & landed_ok(F.col("__landed"))
+        return header.join(pairs, cond, "left").drop("__g", "__landed")
     if match != "date":
         raise ValueError(f"unknown promotion match {match!r}; use 'date' or 'group'")
-    deals = deals.select(F.col("buying_group_id").alias(group_col), "start_date", "special_deal_id", "end_date")
+    deals = deals.select(F.col("buying_group_id").alias(group_col), "start_date", "special_deal_id", "end_date", "__landed")
     d = F.col(date_col)
     if row_count_at_most(deals, MAX_DEALS):
         packed = deals.groupBy(group_col).agg(
-            F.collect_list(F.struct("start_date", "special_deal_id", "end_date")).alias("__deals")
+            F.collect_list(F.struct("start_date", "special_deal_id", "end_date", "__landed")).alias("__deals")
+        )
+        valid = F.filter(
+            "__deals", lambda x: (x["start_date"] <= d) & (d <= x["end_date"]) & landed_ok(x["__landed"])
         )
-        valid = F.filter("__deals", lambda x: (x["start_date"] <= d) & (d <= x["end_date"]))
         return (
             header.join(F.broadcast(packed), group_col, "left")
             .withColumn(out, F.array_max(valid).getField("special_deal_id"))
             .drop("__deals")
         )
     # Too many deals to broadcast: a shuffled range join, then the best candidate per invoice.
-    h = header.select(key, group_col, date_col).alias("h")
+    cols = [key, group_col, date_col] + ([as_of] if as_of else [])
+    h = header.select(*cols).alias("h")
     cand = (
         h.join(
             deals.alias("s"),
             (F.col(f"h.{group_col}") == F.col(f"s.{group_col}"))
             & (F.col("s.start_date") <= F.col(f"h.{date_col}"))
-            & (F.col(f"h.{date_col}") <= F.col("s.end_date")),
+            & (F.col(f"h.{date_col}") <= F.col("s.end_date"))
+            & (F.lit(True) if as_of is None else F.col("s.__landed") <= F.col(f"h.{as_of}")),
         )
-        .groupBy(F.col(f"h.{key}").alias(key))
+        .groupBy(*[F.col(f"h.{c}").alias(c) for c in ([key] + ([as_of] if as_of else []))])
         .agg(F.max(F.struct("s.start_date", "s.special_deal_id")).getField("special_deal_id").alias(out))
     )
-    return header.join(cand, key, "left")
+    return header.join(cand, [key] + ([as_of] if as_of else []), "left")

@@ -59,6 +59,11 @@ def fact_rows(
     rows = ln.join(headers, "invoice_id", "inner")
     prices = items.select("stock_item_id", F.col("unit_price").alias("regular_unit_price"))
     rows = salted_join(rows, prices, "stock_item_id", "left", hot_items, spread_by="invoice_line_id")
+    return fact_columns(rows)
+
+
+def fact_columns(rows: DataFrame) -> DataFrame:
+    """The fact's columns from joined line, header and price columns, in contract order."""
     return C.conform(
         rows.select(
             F.col("invoice_line_id").alias("invoice_line_key"),

@@ -34,3 +34,12 @@ class LakeState:
         if table not in self._current:
             self._current[table] = current_state(self.rows(table), TABLE_KEYS[table])
         return self._current[table]
+
+    def current_of(self, table: str, keys: DataFrame) -> DataFrame:
+        """Newest version per key, only for the keys in ``keys`` (a one-column frame of the key).
+
+        The rows are cut to those keys before the versioning shuffle, so a daily run pays for the
+        keys it touches, not for the whole table.
+        """
+        key = TABLE_KEYS[table]
+        return current_state(self.rows(table).join(keys.select(key).distinct(), key, "left_semi"), key)
