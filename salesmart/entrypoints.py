@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import merge
 from salesmart.operators.current import current_state
@@ -74,6 +75,14 @@ def dim_product(spark: SparkSession, lake_dir: str, execution_date: dt.date = EX
     )
 
 
+def dim_date(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The calendar dimension, one row per day from the earliest to the latest invoice date."""
+    bounds = Lake(spark, lake_dir).table("invoices").agg(
+        F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi")
+    ).first()
+    return dims.dim_date(spark, bounds["lo"], bounds["hi"])
+
+
 def geography_flatten(spark: SparkSession, lake_dir: str) -> DataFrame:
     return dims.state_geography(_state(spark, lake_dir))
 
