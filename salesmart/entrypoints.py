@@ -412,7 +412,7 @@ def warehouse_two_runs(
     warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
     for day in (d1, d2, d2):
         wh.refresh(lake, warehouse, day, execution_date)
-    return warehouse.read(C.FACT_SALES.name)
+    return warehouse.read_or_empty(C.FACT_SALES.name)
 
 
 def fact_append_idempotent(
@@ -423,8 +423,8 @@ def fact_append_idempotent(
     warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
     for day in (d1, d2, d2):
         state = LakeState(lake, day)
-        warehouse.append_fact(wh.fact_for_lines(state, wh.driving_lines(lake, state, day)))
-    return warehouse.read(C.FACT_SALES.name)
+        warehouse.append_fact(wh.fact_for_lines(state, wh.driving_lines(lake, state, day), day=day), run_tag=f"fact-{day}")
+    return warehouse.read_or_empty(C.FACT_SALES.name)
 
 
 def warehouse_backfill_all_days(spark: SparkSession, lake_dir: str) -> DataFrame:

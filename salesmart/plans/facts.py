@@ -82,11 +82,16 @@ def fact_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def skew_keys(state: LakeState) -> tuple[list, list]:
-    """Hot customers (by invoice rows) and hot items (by line rows) of a state's raw tables."""
+def skew_keys(state: LakeState, day=None) -> tuple[list, list]:
+    """Hot customers (by invoice rows) and hot items (by line rows) of a state's raw tables, or of
+    one day's batches when ``day`` is given."""
+
+    def rows(table):
+        return state.rows(table) if day is None else state.lake.batch(table, day)
+
     return (
-        hot_keys(state.rows("invoices").select("customer_id"), "customer_id"),
-        hot_keys(state.rows("invoice_lines").select("stock_item_id"), "stock_item_id"),
+        hot_keys(rows("invoices").select("customer_id"), "customer_id"),
+        hot_keys(rows("invoice_lines").select("stock_item_id"), "stock_item_id"),
     )
 
 

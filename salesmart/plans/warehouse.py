@@ -26,10 +26,17 @@ from salesmart.operators.promotions import attach_promotion
 from salesmart.plans import contracts as C
 from salesmart.plans.dimensions import build_dimensions, dim_customer, dim_product, state_geography
 from salesmart.plans.dimensions import dim_delivery_method, dim_promotion, dim_sales_person
-from salesmart.plans.facts import fact_columns, fact_rows, invoice_headers, skew_keys
+from salesmart.plans.facts import build_fact_sales, fact_columns, fact_rows, invoice_headers, skew_keys
 from salesmart.plans.state import LakeState
 from salesmart.sources.lake import LANDING_COLUMNS, Lake, landing_date
-from salesmart.storage import read_parquet_or_none, replace_table
+from salesmart.storage import (
+    is_complete,
+    read_parquet_or_none,
+    remove_own_path,
+    replace_table,
+    staging_path,
+    write_table,
+)
 
 FILES_PER_MONTH = 4
 
@@ -44,35 +51,62 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self.path(table))
-
-    def merge_dimension(self, rows: DataFrame, contract: C.Contract, run_tag: str) -> None:
-        """Upsert ``rows`` into the dimension by its key, through a staged result."""
+        """A stored table (read with its contract's schema when it has one), or None if absent."""
+        contract = C.BY_NAME.get(table)
+        if contract is None:
+            return read_parquet_or_none(self.spark, self.path(table))
+        if not is_complete(self.spark, self.path(table)):
+            return None
+        return self.spark.read.schema(contract.schema).parquet(self.path(table))
+
+    def read_or_empty(self, table: str) -> DataFrame:
+        """A stored warehouse table, or an empty frame of its contract when nothing is stored."""
+        df = self.read(table)
+        return df if df is not None else self.spark.createDataFrame([], C.BY_NAME[table].schema)
+
+    def merge_dimension(self, rows: DataFrame, contract: C.Contract, run_tag: str, unique: bool = True) -> None:
+        """Upsert ``rows`` into the dimension by its key, through a staged result.
+
+        ``unique`` states that ``rows`` has one row per key (true for rows built from the current
+        state), which skips the key check. A dimension with no committed table yet is written
+        directly: an interrupted first write leaves no ``_SUCCESS`` and is simply redone.
+        """
         C.check_schema(rows, contract)
         target = self.path(contract.name)
+        if not is_complete(self.spark, target):
+            write_table(rows, target, contract.partition_by)
+            return
 
         def merged() -> DataFrame:
-            current = self.read(contract.name)
-            return rows if current is None else upsert(C.conform(current, contract), rows, list(contract.key))
+            current = C.conform(self.read(contract.name), contract)
+            return upsert(current, rows, list(contract.key), validate=not unique)
 
         replace_table(self.spark, merged, target, tag=f"{contract.name}-{run_tag}", partition_by=contract.partition_by)
 
-    def append_fact(self, rows: DataFrame) -> None:
-        """Append fact rows whose key is not stored yet."""
+    def append_fact(self, rows: DataFrame, run_tag: str = "append") -> None:
+        """Append fact rows whose key is not stored yet.
+
+        The candidate rows are computed once into a staging folder (which also cuts their lineage);
+        the months they touch are read from there, and only those months' stored keys are read for
+        the anti-join. A rerun, or a run after an append that committed, adds nothing.
+        """
         C.check_schema(rows, C.FACT_SALES)
-        stored = self.read(C.FACT_SALES.name)
-        if stored is not None:
-            months = [r["month_key"] for r in rows.select("month_key").distinct().collect()]
-            keys = stored.where(F.col("month_key").isin(months)).select("invoice_line_key")
-            rows = rows.join(keys, "invoice_line_key", "left_anti")
+        target = self.path(C.FACT_SALES.name)
+        stage = staging_path(target, run_tag)
+        write_table(C.conform(rows, C.FACT_SALES), stage)
+        staged = self.spark.read.schema(C.FACT_SALES.schema).parquet(stage)
+        if is_complete(self.spark, target):
+            months = [r["month_key"] for r in staged.select("month_key").distinct().collect()]
+            keys = self.read(C.FACT_SALES.name).where(F.col("month_key").isin(months)).select("invoice_line_key")
+            staged = staged.join(keys, "invoice_line_key", "left_anti")
         spread = F.pmod(F.xxhash64("invoice_line_key"), F.lit(self.files_per_month))
         (
-            C.conform(rows, C.FACT_SALES)
-            .repartition(F.col("month_key"), spread)
+            staged.repartition(F.col("month_key"), spread)
             .write.mode("append")
             .partitionBy("month_key")
-            .parquet(self.path(C.FACT_SALES.name))
+            .parquet(target)
         )
+        remove_own_path(self.spark, stage)
 
     def row_counts(self, tables) -> DataFrame:
         rows = []
@@ -122,9 +156,16 @@ def driving_lines(lake: Lake, state: LakeState, day: dt.date) -> DataFrame:
     return flagged.where(F.col("__l").isNotNull() | F.col("__i").isNotNull()).drop("__l", "__i")
 
 
-def fact_for_lines(state: LakeState, lines: DataFrame, match: str = "date", split_skew: bool = True) -> DataFrame:
-    """Fact rows of given current lines, with every lookup restricted to the keys they use."""
-    hot_c, hot_i = skew_keys(state) if split_skew else ([], [])
+def fact_for_lines(
+    state: LakeState, lines: DataFrame, match: str = "date", split_skew: bool = True, day: dt.date | None = None
+) -> DataFrame:
+    """Fact rows of given current lines, with every lookup restricted to the keys they use.
+
+    With ``day``, hot keys are looked for in that day's batches only (one partition of the lake).
+    """
+    hot_c, hot_i = ([], [])
+    if split_skew:
+        hot_c, hot_i = skew_keys(state, day)
     invoices = state.current_of("invoices", lines.select("invoice_id"))
     customers = state.current_of("customers", invoices.select(F.col("customer_id")))
     items = state.current_of("stock_items", lines.select("stock_item_id"))
@@ -173,17 +214,19 @@ def refresh(
         full = warehouse.read(C.FACT_SALES.name) is None
     if full:
         dims = build_dimensions(state, execution_date)
-        fact = fact_for_lines(state, state.current("invoice_lines"))
+        fact = build_fact_sales(state)
     else:
         dims = dimension_updates(lake, state, run_date, execution_date)
-        fact = fact_for_lines(state, driving_lines(lake, state, run_date))
+        fact = fact_for_lines(state, driving_lines(lake, state, run_date), day=run_date)
     written = []
     for contract in C.DIMENSIONS:
-        warehouse.merge_dimension(dims[contract.name], contract, run_tag=str(run_date))
+        rows = dims[contract.name]
+        if full or not rows.isEmpty():
+            warehouse.merge_dimension(rows, contract, run_tag=str(run_date))
         written.append(contract.name)
         if after_write:
             after_write(contract.name)
-    warehouse.append_fact(fact)
+    warehouse.append_fact(fact, run_tag=f"fact-{run_date}")
     written.append(C.FACT_SALES.name)
     if after_write:
         after_write(C.FACT_SALES.name)
