@@ -30,15 +30,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.02, max_keys: int = 50) -> list:
+def hot_keys(
+    df: DataFrame, key: str, min_share: float = 0.02, max_keys: int = 50, sample_rows: int = 2_000_000
+) -> list:
     """Non-NULL values of ``key`` holding at least ``min_share`` of the rows of ``df``.
 
     At most ``max_keys`` values are returned (the heaviest), so the result is bounded whatever
-    the data. The counting is a partial (map-side combined) aggregation over one column.
+    the data. The counting is a partial (map-side combined) aggregation over one column; above
+    ``sample_rows`` rows it runs on a seeded Bernoulli sample of about that size, which finds keys
+    of a few percent share reliably. The list only steers how joins spread work, never which rows
+    a join returns.
     """
+    df = df.select(key)
     total = df.count()
     if total == 0:
         return []
+    if total > sample_rows:
+        fraction = sample_rows / total
+        df = df.sample(fraction=fraction, seed=17)
+        total = int(total * fraction)
     threshold = max(1, int(total * min_share))
     top = (
         df.where(F.col(key).isNotNull())

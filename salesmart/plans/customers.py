@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_from_key, months_between_keys
 from salesmart.functions.text import normalized_name
+from salesmart.storage import materialize
 from salesmart.operators.ordering import count_strictly_before
 
 SUM = "decimal(28,2)"
@@ -43,12 +44,14 @@ def customer_rfm_segments(fact: DataFrame, reference_date: dt.date) -> DataFrame
         F.count_distinct("invoice_key").alias("frequency"),
         F.coalesce(F.sum("net_revenue"), F.lit(0)).cast(SUM).alias("monetary"),
     )
+    # One row per customer, used by three global ranks: computed once and its lineage cut.
     per = per.select(
         "customer_key",
         F.datediff(F.lit(reference_date), date_from_key("__last")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
     )
+    per = materialize(per, "rfm-customers")
     per = count_strictly_before(per, "recency_days", "__g", descending=True)
     per = count_strictly_before(per, "frequency", "__s")
     per = count_strictly_before(per, "monetary", "__m")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_from_key, iso_week, iso_year, year_from_key
 from salesmart.operators.joins import bounded_broadcast
+from salesmart.storage import materialize
 from salesmart.operators.ordering import running_sum
 
 SUM = "decimal(28,2)"
@@ -123,7 +124,8 @@ def product_abc_classes(fact: DataFrame) -> DataFrame:
     The running share is a global running sum over products ordered by revenue, computed by
     :func:`salesmart.operators.ordering.running_sum` without a single-partition window.
     """
-    per = fact.groupBy("product_key").agg(_sum("net_revenue"))
+    # One row per product, read by the running sum and the non-positive branch: computed once.
+    per = materialize(fact.groupBy("product_key").agg(_sum("net_revenue")), "abc-products")
     positive = per.where(F.col("net_revenue") > 0)
     ranked = running_sum(
         positive, [F.col("net_revenue").desc(), F.col("product_key").asc()], "net_revenue", "__cum", "__total"
@@ -226,7 +228,8 @@ def basket_pair_counts(fact: DataFrame, min_support: int = 20) -> DataFrame:
     frequent products (a size-checked broadcast of the frequent set) before the self-join on the
     invoice key.
     """
-    baskets = fact.where(F.col("quantity") > 0).select("invoice_key", "product_key").distinct()
+    # Baskets feed the item counts, the basket total and the pair join: computed once.
+    baskets = materialize(fact.where(F.col("quantity") > 0).select("invoice_key", "product_key").distinct(), "baskets")
     item_counts = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("n"))
     frequent = item_counts.where(F.col("n") >= min_support)
     # A global aggregate is exactly one row; it is joined on a constant key by broadcast.

@@ -137,3 +137,15 @@ class VersionedTable:
         for v in fs_vs[:-keep]:
             fs, p = _fs_path(self.spark, self._path(v))
             fs.delete(p, True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of a result that several later steps read (one computation instead of one per
+    reader) and survives the loss of executors, unlike a cache or a local checkpoint.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
