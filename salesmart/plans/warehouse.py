@@ -69,11 +69,14 @@ class Warehouse:
 
         ``unique`` states that ``rows`` has one row per key (true for rows built from the current
         state), which skips the key check. A dimension with no committed table yet is written
-        directly: an interrupted first write leaves no ``_SUCCESS`` and is simply redone.
+        directly: an interrupted first write leaves no ``_SUCCESS`` and is simply redone. A complete
+        staged result of the same run always wins, so a run that died while replacing the table from
+        its staged copy is finished from that copy.
         """
         C.check_schema(rows, contract)
         target = self.path(contract.name)
-        if not is_complete(self.spark, target):
+        tag = f"{contract.name}-{run_tag}"
+        if not is_complete(self.spark, target) and not is_complete(self.spark, staging_path(target, tag)):
             write_table(rows, target, contract.partition_by)
             return
 
@@ -81,7 +84,7 @@ class Warehouse:
             current = C.conform(self.read(contract.name), contract)
             return upsert(current, rows, list(contract.key), validate=not unique)
 
-        replace_table(self.spark, merged, target, tag=f"{contract.name}-{run_tag}", partition_by=contract.partition_by)
+        replace_table(self.spark, merged, target, tag=tag, partition_by=contract.partition_by)
 
     def append_fact(self, rows: DataFrame, run_tag: str = "append") -> None:
         """Append fact rows whose key is not stored yet.

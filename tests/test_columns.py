@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from salesmart.functions import json_fields
 from salesmart.functions.dates import calendar_attributes, date_key, iso_week, iso_year, month_key

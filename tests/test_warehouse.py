@@ -47,3 +47,23 @@ def test_rerun_of_a_day_adds_nothing(spark, scratch):
         assert_same_rows(rows_of_spark(warehouse.read(t)), rows)
     keys = warehouse.read("fact_sales").groupBy("invoice_line_key").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_interrupted_replacement_is_finished_from_the_staged_copy(spark, scratch):
+    from salesmart.plans import contracts as C
+    from salesmart.storage import staging_path, write_table
+
+    store = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
+    schema = C.DIM_DELIVERY_METHOD.schema
+    old = spark.createDataFrame([(1, "Van", 2025, 1, 10), (2, "Post", 2025, 1, 10)], schema)
+    new = spark.createDataFrame([(2, "Courier", 2025, 1, 11)], schema)
+    store.merge_dimension(old, C.DIM_DELIVERY_METHOD, "d1")
+    target = store.path("dim_delivery_method")
+    # A run for d2 staged its merged result, then died after deleting the old table.
+    stage = staging_path(target, "dim_delivery_method-d2")
+    write_table(spark.createDataFrame([(1, "Van", 2025, 1, 10), (2, "Courier", 2025, 1, 11)], schema), stage)
+    write_table(spark.createDataFrame([], schema), target, mode="overwrite")
+    os.remove(os.path.join(target, "_SUCCESS"))
+    store.merge_dimension(new, C.DIM_DELIVERY_METHOD, "d2")
+    got = sorted(tuple(r) for r in store.read("dim_delivery_method").collect())
+    assert got == [(1, "Van", 2025, 1, 10), (2, "Courier", 2025, 1, 11)]
