@@ -4,10 +4,11 @@
   table) and proving it holds at most ``max_rows`` rows; above that the join is left to Spark's
   planner, which shuffles it.
 * :func:`hot_keys` finds the few keys that carry a large share of a big table (a head-office
-  customer, a best-selling item). The list is bounded by ``max_keys``, so it can be collected.
-* :func:`salted_join` spreads the rows of hot keys over several reducers by salting them with a
-  stable hash and replicating only the small side's hot rows, so no single reducer receives a hot
-  key's rows.
+  customer, a best-selling item) with their row counts. The result is bounded by ``max_keys``, so
+  it can be collected; tables smaller than one task's worth of rows are not examined.
+* :func:`salted_join` spreads the rows of each hot key over ``ceil(rows / rows_per_task)``
+  reducers by salting them with a stable hash and replicating only the small side's hot rows, so
+  no reducer receives much more than ``rows_per_task`` rows of one key.
 """
 
 from __future__ import annotations
@@ -30,26 +31,36 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-def hot_keys(
-    df: DataFrame, key: str, min_share: float = 0.02, max_keys: int = 50, sample_rows: int = 2_000_000
-) -> list:
-    """Non-NULL values of ``key`` holding at least ``min_share`` of the rows of ``df``.
+ROWS_PER_TASK = 2_000_000
+MAX_SALTS = 4096
+
+
+def hot_key_counts(
+    df: DataFrame,
+    key: str,
+    min_share: float = 0.02,
+    max_keys: int = 50,
+    sample_rows: int = 2_000_000,
+    min_rows: int = ROWS_PER_TASK,
+) -> dict:
+    """Non-NULL values of ``key`` holding at least ``min_share`` of the rows of ``df``, with their
+    (estimated) row counts.
 
     At most ``max_keys`` values are returned (the heaviest), so the result is bounded whatever
     the data. The counting is a partial (map-side combined) aggregation over one column; above
-    ``sample_rows`` rows it runs on a seeded Bernoulli sample of about that size, which finds keys
-    of a few percent share reliably. The list only steers how joins spread work, never which rows
-    a join returns.
+    ``sample_rows`` rows it runs on a seeded Bernoulli sample of about that size and the counts are
+    scaled back. The result only steers how joins spread work, never which rows a join returns.
     """
     df = df.select(key)
     total = df.count()
-    if total == 0:
-        return []
+    if total < max(min_rows, 1):
+        # No key can hold more rows than one task handles anyway.
+        return {}
+    scale = 1.0
     if total > sample_rows:
-        fraction = sample_rows / total
-        df = df.sample(fraction=fraction, seed=17)
-        total = int(total * fraction)
-    threshold = max(1, int(total * min_share))
+        scale = total / sample_rows
+        df = df.sample(fraction=1 / scale, seed=17)
+    threshold = max(1, int(total * min_share / scale))
     top = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -59,7 +70,17 @@ def hot_keys(
         .limit(max_keys)
         .collect()
     )
-    return [r[key] for r in top]
+    return {r[key]: int(r["count"] * scale) for r in top}
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.02, max_keys: int = 50, min_rows: int = ROWS_PER_TASK) -> dict:
+    """:func:`hot_key_counts` under its short name."""
+    return hot_key_counts(df, key, min_share, max_keys, min_rows=min_rows)
+
+
+def salts_for(counts: dict, rows_per_task: int = ROWS_PER_TASK, max_salts: int = MAX_SALTS) -> dict:
+    """Salt count per hot key: enough tasks that each gets about ``rows_per_task`` of its rows."""
+    return {k: max(1, min(max_salts, -(-n // rows_per_task))) for k, n in counts.items()}
 
 
 def salted_join(
@@ -67,29 +88,37 @@ def salted_join(
     small: DataFrame,
     key: str,
     how: str,
-    hot: Sequence,
+    hot,
     spread_by: str,
-    buckets: int = 32,
+    buckets: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with the rows of ``hot`` keys spread over ``buckets`` tasks.
+    """``big.join(small, key, how)`` with the rows of hot keys spread over several tasks.
 
-    A row of ``big`` with a hot key gets a salt ``pmod(xxhash64(spread_by), buckets)`` (a stable
-    hash of a row identifier, so a retried task reassigns rows identically); other rows get salt 0.
+    ``hot`` maps hot key values to their row counts in ``big`` (a list gives each ``buckets``
+    salts). Each hot key gets ``ceil(rows / rows_per_task)`` salts, or ``buckets`` when given. A
+    row of ``big`` with a hot key gets the salt ``pmod(xxhash64(spread_by), salts)`` (a stable hash
+    of a row identifier, so a retried task reassigns rows identically); other rows get salt 0.
     The rows of ``small`` with a hot key are replicated once per salt, the rest keep salt 0, and
-    the join runs on ``(key, salt)``. Only ``len(hot) * buckets`` extra rows are added to ``small``.
+    the join runs on ``(key, salt)``: ``small`` grows by at most the sum of the salt counts.
     ``how`` is ``inner`` or ``left`` (``big`` is the preserved side). The result equals the plain
-    join for any list ``hot``; the list only decides which keys are spread.
+    join for any ``hot``; it only decides which keys are spread.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    if not hot:
+    counts = dict(hot) if isinstance(hot, dict) else {k: None for k in hot}
+    salts = (
+        {k: buckets for k in counts}
+        if buckets is not None
+        else salts_for({k: n for k, n in counts.items() if n is not None}, rows_per_task)
+    )
+    salts = {k: n for k, n in salts.items() if n and n > 1}
+    if not salts:
         return big.join(small, key, how)
-    hot = list(hot)
-    is_hot = F.col(key).isin(hot)
+    n_salts = F.lit(1)
+    for k, n in salts.items():
+        n_salts = F.when(F.col(key) == F.lit(k), F.lit(n)).otherwise(n_salts)
     salt = "__salt"
-    big_s = big.withColumn(
-        salt, F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
-    )
-    fan = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    small_s = small.withColumn(salt, F.explode(fan))
+    big_s = big.withColumn(salt, F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+    small_s = small.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return big_s.join(small_s, [key, salt], how).drop(salt)

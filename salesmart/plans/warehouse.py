@@ -8,8 +8,8 @@ Tables live as Parquet folders under one warehouse root (optionally registered i
   refresh is completed from its staged result (see :func:`salesmart.storage.replace_table`).
 * The fact is append-only, partitioned by ``month_key``. New rows are anti-joined against the
   stored keys of the months they fall in (partition pruning keeps that read small), so rerunning a
-  day, or a refresh stopped after its append committed, adds nothing. Each append writes at most
-  ``files_per_month`` files per month.
+  day, or a refresh stopped after its append committed, adds nothing. Each month of an append is
+  written as about one file per ``rows_per_file`` rows.
 """
 
 from __future__ import annotations
@@ -39,13 +39,33 @@ from salesmart.storage import (
 )
 
 FILES_PER_MONTH = 4
+ROWS_PER_FILE = 5_000_000
+
+
+def month_file_counts(spark: SparkSession, rows: DataFrame, rows_per_file: int, cap: int | None = None) -> DataFrame:
+    """``(month_key, __files)``: how many files each month of ``rows`` is written as.
+
+    One row per month (bounded by the calendar), so it is collected and broadcast.
+    """
+    counts = rows.groupBy("month_key").count().collect()
+    files = [(r["month_key"], max(1, min(cap or 1 << 30, -(-r["count"] // rows_per_file)))) for r in counts]
+    return F.broadcast(spark.createDataFrame(files, "month_key int, __files int"))
+
+
+def spread_by_month(spark: SparkSession, rows: DataFrame, key_cols, rows_per_file: int, cap: int | None = None) -> DataFrame:
+    """Repartition ``rows`` so each month is written by ``ceil(rows / rows_per_file)`` tasks (at
+    most ``cap``), each task holding one month: files stay large and a big month is not funnelled
+    through a few tasks."""
+    files = month_file_counts(spark, rows, rows_per_file, cap)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.col("__files"))
+    return rows.join(files, "month_key").repartition(F.col("month_key"), spread).drop("__files")
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, files_per_month: int = FILES_PER_MONTH):
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files_per_month = files_per_month
+        self.rows_per_file = rows_per_file
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -91,7 +111,8 @@ class Warehouse:
 
         The candidate rows are computed once into a staging folder (which also cuts their lineage);
         the months they touch are read from there, and only those months' stored keys are read for
-        the anti-join. A rerun, or a run after an append that committed, adds nothing.
+        the anti-join. A rerun, or a run after an append that committed, adds nothing. Each month is
+        written as about one file per ``rows_per_file`` rows.
         """
         C.check_schema(rows, C.FACT_SALES)
         target = self.path(C.FACT_SALES.name)
@@ -102,9 +123,9 @@ class Warehouse:
             months = [r["month_key"] for r in staged.select("month_key").distinct().collect()]
             keys = self.read(C.FACT_SALES.name).where(F.col("month_key").isin(months)).select("invoice_line_key")
             staged = staged.join(keys, "invoice_line_key", "left_anti")
-        spread = F.pmod(F.xxhash64("invoice_line_key"), F.lit(self.files_per_month))
         (
-            staged.repartition(F.col("month_key"), spread)
+            spread_by_month(self.spark, staged, ["invoice_line_key"], self.rows_per_file)
+            .select(*C.FACT_SALES.columns)
             .write.mode("append")
             .partitionBy("month_key")
             .parquet(target)
@@ -291,15 +312,17 @@ def backfill_fact(lake: Lake, match: str = "date") -> DataFrame:
     return C.check_schema(fact_columns(rows), C.FACT_SALES)
 
 
-def compact_partitions(spark: SparkSession, path: str, tag: str, files_per_month: int = FILES_PER_MONTH) -> DataFrame:
-    """Rewrite a month-partitioned table so each month holds at most ``files_per_month`` files."""
+def compact_partitions(
+    spark: SparkSession, path: str, tag: str, files_per_month: int = FILES_PER_MONTH, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Rewrite a month-partitioned table so each month holds at most ``files_per_month`` files
+    (fewer when the month has fewer than ``rows_per_file`` rows per file)."""
 
-    def rewritten() -> DataFrame:
-        df = spark.read.parquet(path)
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != "month_key"]), F.lit(files_per_month))
-        return df.repartition(F.col("month_key"), spread)
+    def layout(df: DataFrame) -> DataFrame:
+        keys = [c for c in df.columns if c != "month_key"]
+        return spread_by_month(spark, df, keys, rows_per_file, cap=files_per_month).select(*df.columns)
 
-    return replace_table(spark, rewritten, path, tag=tag, partition_by=("month_key",))
+    return replace_table(spark, lambda: spark.read.parquet(path), path, tag=tag, partition_by=("month_key",), layout=layout)
 
 
 

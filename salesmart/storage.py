@@ -80,17 +80,20 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrit
     w.parquet(path)
 
 
-def replace_table(spark: SparkSession, build, target: str, tag: str, partition_by=()) -> DataFrame:
+def replace_table(spark: SparkSession, build, target: str, tag: str, partition_by=(), layout=None) -> DataFrame:
     """Replace ``target`` with ``build()`` through a staged copy; return the new table.
 
     ``build`` is a callable returning the new content (it may read ``target``). ``tag`` names the
     run; a staged result with the same tag left by an interrupted run is completed instead of
-    recomputed.
+    recomputed. ``layout`` (a DataFrame -> DataFrame repartitioning) is applied to both writes, so
+    the copy into ``target`` keeps the staged file layout.
     """
+    arrange = layout or (lambda df: df)
     stage = staging_path(target, tag)
     if not is_complete(spark, stage):
-        write_table(build(), stage, partition_by)
-    write_table(spark.read.parquet(stage), target, partition_by)
+        write_table(arrange(build()), stage, partition_by)
+    staged = spark.read.parquet(stage)
+    write_table(arrange(staged).select(*staged.columns), target, partition_by)
     remove_own_path(spark, stage)
     return spark.read.parquet(target)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import merge
 from salesmart.operators.current import current_state
-from salesmart.operators.joins import hot_keys, salted_join
+from salesmart.operators.joins import hot_keys, salted_join, salts_for
 from salesmart.operators.ordering import count_strictly_before, running_sum
 from salesmart.operators.promotions import attach_promotion
 
@@ -79,12 +79,15 @@ def test_salted_join_equals_plain_join(spark):
         F.col("id").alias("row_id"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k")
     ).union(spark.createDataFrame([(99999, None)], "row_id bigint, k bigint"))
     small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 40)], "k bigint, v string")
-    hot = hot_keys(big, "k", min_share=0.1)
-    assert hot == [7]
+    hot = hot_keys(big, "k", min_share=0.1, min_rows=0)
+    assert list(hot) == [7] and hot[7] == 1040
+    assert salts_for(hot, rows_per_task=300) == {7: 4}
     for how in ("inner", "left"):
-        a = sorted(tuple(r) for r in salted_join(big, small, "k", how, hot, "row_id", buckets=8).select("row_id", "k", "v").collect())
         b = sorted(tuple(r) for r in big.join(small, "k", how).select("row_id", "k", "v").collect())
-        assert a == b
+        for kwargs in ({"buckets": 8}, {"rows_per_task": 100}):
+            joined = salted_join(big, small, "k", how, hot, "row_id", **kwargs)
+            assert sorted(tuple(r) for r in joined.select("row_id", "k", "v").collect()) == b
+    assert hot_keys(big, "k", min_share=0.1) == {}
 
 
 def test_global_rank_and_running_sum_match_brute_force(spark):
