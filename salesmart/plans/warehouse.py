@@ -197,26 +197,47 @@ def fact_for_lines(
     return C.check_schema(fact_rows(lines, headers, items, hot_i), C.FACT_SALES)
 
 
+DIMENSION_SOURCES = {
+    "dim_customer": ("customers", "customer_id"),
+    "dim_delivery_method": ("delivery_methods", "delivery_method_id"),
+    "dim_sales_person": ("people", "person_id"),
+    "dim_promotion": ("special_deals", "special_deal_id"),
+    "dim_product": ("stock_items", "stock_item_id"),
+}
+
+
 def dimension_updates(lake: Lake, state: LakeState, day: dt.date, execution_date: dt.date) -> dict[str, DataFrame]:
-    """Dimension rows of the keys that have a row landed on ``day``."""
+    """Dimension rows of the keys that have a row landed on ``day``.
+
+    Dimensions whose source table has no row in that day's batch are left out; the check reads
+    one landing partition and stops at the first row.
+    """
 
     def keys(table, key):
         return lake.batch(table, day).select(key)
 
-    items = state.current_of("stock_items", keys("stock_items", "stock_item_id"))
-    return {
-        "dim_customer": dim_customer(
+    touched = {name for name, (table, key) in DIMENSION_SOURCES.items() if not keys(table, key).isEmpty()}
+    builders = {
+        "dim_customer": lambda: dim_customer(
             state.current_of("customers", keys("customers", "customer_id")), state_geography(state), execution_date
         ),
-        "dim_delivery_method": dim_delivery_method(
+        "dim_delivery_method": lambda: dim_delivery_method(
             state.current_of("delivery_methods", keys("delivery_methods", "delivery_method_id")), execution_date
         ),
-        "dim_sales_person": dim_sales_person(state.current_of("people", keys("people", "person_id")), execution_date),
-        "dim_promotion": dim_promotion(
+        "dim_sales_person": lambda: dim_sales_person(
+            state.current_of("people", keys("people", "person_id")), execution_date
+        ),
+        "dim_promotion": lambda: dim_promotion(
             state.current_of("special_deals", keys("special_deals", "special_deal_id")), execution_date
         ),
-        "dim_product": dim_product(items, state.current("suppliers"), state.current("package_types"), execution_date),
+        "dim_product": lambda: dim_product(
+            state.current_of("stock_items", keys("stock_items", "stock_item_id")),
+            state.current("suppliers"),
+            state.current("package_types"),
+            execution_date,
+        ),
     }
+    return {name: build() for name, build in builders.items() if name in touched}
 
 
 def refresh(
@@ -244,9 +265,8 @@ def refresh(
         fact = fact_for_lines(state, driving_lines(lake, state, run_date), day=run_date)
     written = []
     for contract in C.DIMENSIONS:
-        rows = dims[contract.name]
-        if full or not rows.isEmpty():
-            warehouse.merge_dimension(rows, contract, run_tag=str(run_date))
+        if contract.name in dims:
+            warehouse.merge_dimension(dims[contract.name], contract, run_tag=str(run_date))
         written.append(contract.name)
         if after_write:
             after_write(contract.name)
