@@ -52,23 +52,28 @@ def fact_sales_group_match(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
+    """The customer dimension: current customers with their delivery geography."""
     st = _state(spark, lake_dir)
     return dims.dim_customer(st.current("customers"), dims.state_geography(st), execution_date)
 
 
 def dim_delivery_method(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
+    """The delivery-method dimension, stamped with the execution date."""
     return dims.dim_delivery_method(_state(spark, lake_dir).current("delivery_methods"), execution_date)
 
 
 def dim_sales_person(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
+    """The salesperson dimension from all people, flags as booleans."""
     return dims.dim_sales_person(_state(spark, lake_dir).current("people"), execution_date)
 
 
 def dim_promotion(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
+    """The promotion dimension from the special deals."""
     return dims.dim_promotion(_state(spark, lake_dir).current("special_deals"), execution_date)
 
 
 def dim_product(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
+    """The product dimension: current items with supplier, package and parsed custom fields."""
     st = _state(spark, lake_dir)
     return dims.dim_product(
         st.current("stock_items"), st.current("suppliers"), st.current("package_types"), execution_date
@@ -84,6 +89,7 @@ def dim_date(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def geography_flatten(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """One row per city with an unbroken city -> state -> country chain."""
     return dims.state_geography(_state(spark, lake_dir))
 
 
@@ -97,84 +103,102 @@ def sales_by_country_year(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def sales_by_territory_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Invoices, customers, net revenue and gross profit per sales territory and month."""
     _, fact, geo = _fact_and_geo(spark, lake_dir)
     return sales.sales_by_territory_month(fact, geo)
 
 
 def sales_rollup_geography(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Yearly net revenue at state, country, continent and grand-total level."""
     _, fact, geo = _fact_and_geo(spark, lake_dir)
     return sales.sales_rollup_geography(fact, geo)
 
 
 def monthly_revenue_pivot(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Net revenue per year with one column per calendar month and the year's total."""
     return sales.monthly_revenue_pivot(fact_sales(spark, lake_dir))
 
 
 def top_products_by_year(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The ten products with the highest net profit in each invoice year."""
     st = _state(spark, lake_dir)
     return sales.top_products_by_year(build_fact_sales(st), st.current("stock_items"))
 
 
 def salesperson_monthly_ranking(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Monthly invoices, net revenue and revenue rank of every salesperson on the fact."""
     st = _state(spark, lake_dir)
     return sales.salesperson_monthly_ranking(build_fact_sales(st), st.current("people"))
 
 
 def product_abc_classes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Pareto (A/B/C) classes of products by their share of net revenue."""
     return sales.product_abc_classes(fact_sales(spark, lake_dir))
 
 
 def year_over_year_growth_by_country(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Yearly net revenue per delivery country with the prior year and the growth rate."""
     _, fact, geo = _fact_and_geo(spark, lake_dir)
     return sales.year_over_year_growth_by_country(fact, geo)
 
 
 def rolling_28_day_item_revenue(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per product and sale day, net revenue over the trailing 28 calendar days."""
     return sales.rolling_28_day_item_revenue(fact_sales(spark, lake_dir))
 
 
 def running_ytd_revenue_by_country(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Daily and year-to-date net revenue per delivery country."""
     _, fact, geo = _fact_and_geo(spark, lake_dir)
     return sales.running_ytd_revenue_by_country(fact, geo)
 
 
 def weekday_sales_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Invoices, lines and net revenue by day of the week (Sunday = 1)."""
     return sales.weekday_sales_profile(fact_sales(spark, lake_dir))
 
 
 def sales_by_iso_week(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Lines, invoices and net revenue per ISO 8601 week."""
     return sales.sales_by_iso_week(fact_sales(spark, lake_dir))
 
 
 def basket_pair_counts(spark: SparkSession, lake_dir: str, min_support: int = 20) -> DataFrame:
+    """Pairs of products bought on the same invoice at least ``min_support`` times, with lift."""
     return sales.basket_pair_counts(fact_sales(spark, lake_dir), min_support)
 
 
 def supplier_revenue_share(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Net revenue and share of the total per supplier of the products sold."""
     st = _state(spark, lake_dir)
     return sales.supplier_revenue_share(build_fact_sales(st), st.current("stock_items"), st.current("suppliers"))
 
 
 def promotion_effectiveness(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per special deal: lines, invoices, customers, revenue and profit attributed by date."""
     st = _state(spark, lake_dir)
     return sales.promotion_effectiveness(build_fact_sales(st), st.current("special_deals"))
 
 
 def buying_group_sales(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Quarterly customers and net revenue per buying group."""
     st = _state(spark, lake_dir)
     return sales.buying_group_sales(build_fact_sales(st), st.current("customers"))
 
 
 def approx_distinct_customers_by_country_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per delivery country and month (HyperLogLog++)."""
     _, fact, geo = _fact_and_geo(spark, lake_dir)
     return sales.approx_distinct_customers_by_country_month(fact, geo)
 
 
 def approx_line_value_quantiles_by_item(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Estimated median and 95th percentile of line value per product."""
     return sales.approx_line_value_quantiles_by_item(fact_sales(spark, lake_dir))
 
 
 def approx_top_items_by_week(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Products with at least 5% of their ISO week's invoice lines."""
     return sales.approx_top_items_by_week(fact_sales(spark, lake_dir))
 
 
@@ -182,41 +206,50 @@ def approx_top_items_by_week(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def customer_lifetime_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per customer: first and last invoice, invoices, lines, revenue, profit and active months."""
     return cust.customer_lifetime_summary(fact_sales(spark, lake_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, lake_dir: str, reference_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 and the combined segment of every customer."""
     return cust.customer_rfm_segments(fact_sales(spark, lake_dir), reference_date)
 
 
 def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Customers active in each month after their first purchase month, per cohort."""
     return cust.cohort_retention(fact_sales(spark, lake_dir))
 
 
 def purchase_interval_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per customer, statistics of the days between consecutive purchase dates."""
     return cust.purchase_interval_stats(fact_sales(spark, lake_dir))
 
 
 def customer_churn_candidates(
     spark: SparkSession, lake_dir: str, reference_date: dt.date = dt.date(2024, 12, 31)
 ) -> DataFrame:
+    """Customers with at least three invoices and none in the last 180 days."""
     return cust.customer_churn_candidates(fact_sales(spark, lake_dir), reference_date)
 
 
 def customer_buying_episodes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each customer's purchases split into episodes separated by gaps over 30 days."""
     return cust.customer_buying_episodes(fact_sales(spark, lake_dir))
 
 
 def credit_note_ratio_by_customer(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per customer, the number and share of current invoices that are credit notes."""
     return cust.credit_note_ratio_by_customer(_state(spark, lake_dir).current("invoices"))
 
 
 def delivery_method_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Yearly share of invoices per delivery method and average days to confirmed delivery."""
     st = _state(spark, lake_dir)
     return cust.delivery_method_mix(st.current("invoices"), st.current("delivery_methods"))
 
 
 def customer_name_duplicates(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Pairs of customers whose names match after NFKC, case folding and space collapsing."""
     return cust.customer_name_duplicates(_state(spark, lake_dir).current("customers"))
 
 
@@ -234,22 +267,27 @@ def lake_current_state(spark: SparkSession, lake_dir: str, day: dt.date = dt.dat
 
 
 def lake_high_water_marks(spark: SparkSession, lake_dir: str, day: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Id and edit-date high-water marks of the growing tables before a run date."""
     return quality.lake_high_water_marks(Lake(spark, lake_dir), day)
 
 
 def lake_partition_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Rows, distinct keys and edit-time range of every landing batch of every table."""
     return quality.lake_partition_inventory(Lake(spark, lake_dir))
 
 
 def late_arrivals_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per table and batch, rows landed after the edit-date mark had passed them."""
     return quality.late_arrivals_report(Lake(spark, lake_dir))
 
 
 def duplicate_landing_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per growing table: exact duplicates, re-landed copies and keys with several versions."""
     return quality.duplicate_landing_report(Lake(spark, lake_dir))
 
 
 def referential_integrity_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Child rows and values whose foreign key matches no parent row, per relation."""
     return quality.referential_integrity_audit(Lake(spark, lake_dir))
 
 
@@ -259,20 +297,24 @@ def dedupe_invoice_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def tax_amount_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Line versions whose tax amount or extended price disagree with price, quantity and rate."""
     return quality.tax_amount_audit(Lake(spark, lake_dir).table("invoice_lines"))
 
 
 def margin_exceptions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current lines sold below cost or above the item's recommended retail price."""
     st = _state(spark, lake_dir)
     hot = hot_keys(st.rows("invoice_lines").select("stock_item_id"), "stock_item_id")
     return quality.margin_exceptions(st.current("invoice_lines"), st.current("stock_items"), hot)
 
 
 def product_custom_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Country of manufacture, tag list and parse status of current stock items' JSON fields."""
     return quality.product_custom_fields(_state(spark, lake_dir).current("stock_items"))
 
 
 def deal_overlap_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Pairs of deals of one buying group whose date windows overlap."""
     return quality.deal_overlap_report(_state(spark, lake_dir).current("special_deals"))
 
 
@@ -359,6 +401,7 @@ PRODUCT_TRACKED = ["stock_item_name", "supplier_id", "unit_price", "recommended_
 
 
 def customer_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Type-2 history of all customers (every tracked column), as a DataFrame."""
     return merge.scd2_history(Lake(spark, lake_dir).table("customers"), "customer_id", CUSTOMER_TRACKED)
 
 
@@ -369,6 +412,7 @@ def scd2_customer_history(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def scd2_product_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Type-2 price and name history of stock items with validity intervals."""
     return merge.scd2_history(Lake(spark, lake_dir).table("stock_items"), "stock_item_id", PRODUCT_TRACKED)
 
 
