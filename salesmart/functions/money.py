@@ -42,7 +42,3 @@ def sales_measures(
         (net_revenue - cost_amount).cast(MONEY).alias("net_profit"),
     ]
 
-
-def round_half_away(c: Column, scale: int) -> Column:
-    """Round a decimal to ``scale`` places, halves away from zero."""
-    return F.round(c, scale)

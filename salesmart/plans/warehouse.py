@@ -24,7 +24,7 @@ from salesmart.operators.current import newest_per_key, version_order
 from salesmart.operators.merge import upsert
 from salesmart.operators.promotions import attach_promotion
 from salesmart.plans import contracts as C
-from salesmart.plans.dimensions import build_dimensions, dim_customer, dim_product, state_geography
+from salesmart.plans.dimensions import build_dimensions, dim_customer, dim_date, dim_product, state_geography
 from salesmart.plans.dimensions import dim_delivery_method, dim_promotion, dim_sales_person
 from salesmart.plans.facts import build_fact_sales, fact_columns, fact_rows, invoice_headers, skew_keys
 from salesmart.plans.state import LakeState
@@ -162,6 +162,12 @@ def create_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
 # --- building the rows of one refresh -----------------------------------------------------------
 
 
+def load_calendar(warehouse: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
+    """Write the calendar dimension for ``start``..``end`` (replacing any earlier calendar)."""
+    rows = C.check_schema(dim_date(warehouse.spark, start, end), C.DIM_DATE)
+    return replace_table(warehouse.spark, lambda: rows, warehouse.path(C.DIM_DATE.name), tag=f"dim_date-{end}")
+
+
 def driving_lines(lake: Lake, state: LakeState, day: dt.date) -> DataFrame:
     """Current lines (as of ``day``) that landed on ``day`` or whose invoice did.
 

@@ -67,3 +67,14 @@ def test_interrupted_replacement_is_finished_from_the_staged_copy(spark, scratch
     store.merge_dimension(new, C.DIM_DELIVERY_METHOD, "d2")
     got = sorted(tuple(r) for r in store.read("dim_delivery_method").collect())
     assert got == [(1, "Van", 2025, 1, 10), (2, "Courier", 2025, 1, 11)]
+
+
+def test_calendar_load(spark, scratch):
+    store = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
+    cal = wh.load_calendar(store, dt.date(2023, 12, 30), dt.date(2024, 3, 1))
+    rows = {r.date_key: r for r in cal.collect()}
+    assert len(rows) == 63
+    leap = rows[20240229]
+    assert (leap.month, leap.day, leap.quarter, leap.day_of_week, leap.day_of_year, leap.week_of_year) == (2, 29, 1, 5, 60, 9)
+    again = wh.load_calendar(store, dt.date(2023, 12, 30), dt.date(2024, 3, 1))
+    assert again.count() == 63
