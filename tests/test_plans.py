@@ -46,3 +46,9 @@ def test_batch_scan_prunes_partitions_of_a_partitioned_lake(spark, scratch):
     plan = plan_of(df)
     assert "PartitionFilters: [" in plan and "ingestion_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert df.count() == 30
+
+
+def test_top_k_is_limited_before_the_shuffle(spark):
+    plan = plan_of(E.top_products_by_year(spark, data_dir("sf0.001")))
+    partial = [line for line in plan.splitlines() if "WindowGroupLimit [invoice_year" in line and "Partial" in line]
+    assert partial and "row_number(), 10" in partial[0]
