@@ -98,50 +98,6 @@ def replace_table(spark: SparkSession, build, target: str, tag: str, partition_b
     return spark.read.parquet(target)
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-class VersionedTable:
-    """A Parquet table kept as numbered, immutable versions ``<root>/v=<n>``.
-
-    Streaming jobs write version n from micro-batch n, computed from the newest complete version
-    before n. Re-running a batch after a failure rewrites the same version from the same input, so
-    every batch is applied exactly once. Superseded versions are removed by :meth:`prune`.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, n: int) -> str:
-        return f"{self.root}/v={n}"
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and is_complete(self.spark, f"{self.root}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self._path(vs[-1])) if vs else None
-
-    def write(self, df: DataFrame, n: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(n))
-
-    def prune(self, keep: int = 2) -> None:
-        fs_vs = self.versions()
-        for v in fs_vs[:-keep]:
-            fs, p = _fs_path(self.spark, self._path(v))
-            fs.delete(p, True)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
 

@@ -8,15 +8,18 @@ files each micro-batch consumed, and every sink is idempotent per micro-batch.
   batch exactly once through its metadata log).
 * :func:`dedup_stream` passes each distinct row version once, remembering versions for a bounded
   event-time window (``dropDuplicatesWithinWatermark`` on the landing date).
-* :func:`newest_wins` keeps a keyed table where an arriving row replaces the stored one only if it
-  is newer (edit time, then landing date), whatever the arrival order.
-* :func:`late_invoice_alerts` writes an alert the first time an invoice lands more than a week
-  after its invoice date.
-* :func:`revenue_by_invoice_day` and :func:`fact_stream` maintain the current version of each
-  line and derive daily totals or fact rows from it, so late and repeated versions replace
-  earlier contributions instead of adding to them.
-
-Keyed state lives in :class:`salesmart.storage.VersionedTable` tables written from ``foreachBatch``.
+* :func:`newest_versions` keeps, in Spark's state store, the newest row per key (edit time, then
+  landing date), whatever the arrival order; in update mode each micro-batch emits only the keys it
+  changed, and :func:`write_changes` appends those as the batch's own partition of a change table
+  (idempotent when a batch is replayed). :func:`read_newest` reads the keyed table back.
+* :func:`late_invoice_alerts` raises an alert the first time an invoice lands more than a week
+  after its invoice date, remembering seen invoices in per-key streaming state.
+* :func:`revenue_by_invoice_day` and :func:`fact_changes` derive daily totals or fact rows from
+  the newest line versions, so late and repeated versions replace earlier contributions instead of
+  adding to them.
+
+Per-batch work is proportional to the batch: the state store holds one row per key, and a batch
+writes only the keys it touched.
 """
 
 from __future__ import annotations
@@ -30,7 +33,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.current import newest_per_key, version_order
 from salesmart.sources.lake import EDITED, LANDING_COLUMNS, landing_date
-from salesmart.storage import VersionedTable
 
 
 def read_landed(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -77,55 +79,92 @@ def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], check
     return run_until_caught_up(stream.writeStream.foreachBatch(fn), checkpoint)
 
 
-def newest_wins(store: VersionedTable, key: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: merge a batch into ``store`` keeping the newest version per key."""
+def newest_versions(stream: DataFrame, key: str) -> DataFrame:
+    """Streaming newest row per ``key`` (greatest edit time, then latest landing date).
+
+    The aggregation state is one struct per key in Spark's state store; with output mode
+    ``update`` a micro-batch emits the current newest row of each key it touched.
+    """
+    order = [F.col(EDITED), *[F.col(c) for c in LANDING_COLUMNS]]
+    best = F.max(F.struct(*order, F.struct(*[F.col(c) for c in stream.columns]).alias("__row")))
+    return stream.groupBy(key).agg(best.alias("__best")).select("__best.__row.*")
+
+
+def write_changes(path: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing a batch's rows (optionally transformed) as partition
+    ``batch_id=<id>`` of ``path``; a replayed batch overwrites only its own partition."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = store.latest(before=batch_id)
-        merged = batch if current is None else current.unionByName(batch)
-        store.write(newest_per_key(merged, key, version_order()), batch_id)
-        store.prune()
+        rows = transform(batch) if transform else batch
+        (
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
 
     return apply
 
 
-def late_invoice_alerts(alerts: VersionedTable, max_lag_days: int = 7) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: alert once per invoice whose first landing is late.
+def update_stream(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Run a stateful aggregation in update mode into a ``foreachBatch`` sink."""
+    return run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(fn), checkpoint)
 
-    ``alerts`` holds one row per invoice ever seen (with its alert flag), so a later version of an
-    invoice, or a replayed batch, never raises a second alert.
-    """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        first = newest_per_key(
-            batch.withColumn("landing_date", landing_date()), "invoice_id", [F.col(c).asc() for c in LANDING_COLUMNS]
-        ).select(
-            "invoice_id",
-            "customer_id",
-            "invoice_date",
-            "landing_date",
-            F.datediff("landing_date", "invoice_date").cast("int").alias("lag_days"),
-        )
-        seen = alerts.latest(before=batch_id)
-        if seen is not None:
-            first = first.join(seen.select("invoice_id"), "invoice_id", "left_anti")
-            first = seen.unionByName(first.withColumn("alert", F.col("lag_days") > max_lag_days))
-        else:
-            first = first.withColumn("alert", F.col("lag_days") > max_lag_days)
-        alerts.write(first, batch_id)
-        alerts.prune()
+def read_newest(spark: SparkSession, path: str, key: str, order=None) -> DataFrame:
+    """The keyed table from a change table: per key the newest row over all batches."""
+    changes = spark.read.parquet(path).drop("batch_id")
+    return newest_per_key(changes, key, order or version_order())
 
-    return apply
 
+ALERT_SCHEMA = "invoice_id long, customer_id long, invoice_date date, landing_date date, lag_days int"
 
-def alerts_of(alerts: VersionedTable) -> DataFrame | None:
-    table = alerts.latest()
-    return None if table is None else table.where("alert").drop("alert")
 
+def late_invoice_alerts(stream: DataFrame, max_lag_days: int = 7, forget_after_days: int = 120) -> DataFrame:
+    """Streaming alerts: one row per invoice whose first landing is more than ``max_lag_days``
+    after its invoice date.
 
-def current_lines_state(store: VersionedTable) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function keeping the newest version of every invoice line."""
-    return newest_wins(store, "invoice_line_id")
+    A custom stateful operator (``applyInPandasWithState``): per invoice the state records that it
+    was seen, so later versions and replays raise nothing. Within a batch the earliest landing
+    wins. The state expires ``forget_after_days`` after the first landing (event-time timeout on
+    the landing date), which bounds the state to the invoices of that window.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    forget_ms = forget_after_days * 86_400_000
+
+    def judge(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(frames))
+        if state.exists or rows.empty:
+            return
+        first = rows.sort_values("__landed_at").iloc[0]
+        landed = first["__landed_at"]
+        state.update((True,))
+        state.setTimeoutTimestamp(int(pd.Timestamp(landed).value // 1_000_000) + forget_ms)
+        lag = (pd.Timestamp(landed).normalize() - pd.Timestamp(first["invoice_date"])).days
+        if lag > max_lag_days:
+            yield pd.DataFrame(
+                {
+                    "invoice_id": [int(key[0])],
+                    "customer_id": [int(first["customer_id"])],
+                    "invoice_date": [pd.Timestamp(first["invoice_date"]).date()],
+                    "landing_date": [pd.Timestamp(landed).date()],
+                    "lag_days": [int(lag)],
+                }
+            )
+
+    timed = (
+        stream.select("invoice_id", "customer_id", "invoice_date", landing_date().cast("timestamp").alias("__landed_at"))
+        .withWatermark("__landed_at", f"{forget_after_days} days")
+    )
+    return timed.groupBy("invoice_id").applyInPandasWithState(
+        judge, ALERT_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+    )
 
 
 def revenue_by_invoice_day(lines: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -142,28 +181,22 @@ def revenue_by_invoice_day(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def fact_stream(store: VersionedTable, build_rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function upserting fact rows by ``invoice_line_key``, newest line version wins.
+def fact_version_order() -> list:
+    return [F.col("__edited").desc(), F.col("__landed").desc()]
 
-    ``build_rows`` turns current line versions into fact rows (lookups over the current state of the
-    other tables); the line's edit time and landing date travel along to decide later merges.
-    """
-    order = [F.col("__edited").desc(), F.col("__landed").desc()]
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = newest_per_key(batch, "invoice_line_id", version_order())
+def fact_changes(build_rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """Turn newest line versions into fact rows carrying the line's edit time and landing date."""
+
+    def transform(lines: DataFrame) -> DataFrame:
         versions = lines.select(
             F.col("invoice_line_id").alias("invoice_line_key"), F.col(EDITED).alias("__edited"), landing_date().alias("__landed")
         )
-        rows = build_rows(lines).join(versions, "invoice_line_key")
-        current = store.latest(before=batch_id)
-        merged = rows if current is None else current.unionByName(rows)
-        store.write(newest_per_key(merged, "invoice_line_key", order), batch_id)
-        store.prune()
+        return build_rows(lines).join(versions, "invoice_line_key")
 
-    return apply
+    return transform
 
 
-def fact_of(store: VersionedTable) -> DataFrame | None:
-    table = store.latest()
-    return None if table is None else table.drop("__edited", "__landed")
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The streamed fact: per line key the row of its newest version."""
+    return read_newest(spark, path, "invoice_line_key", fact_version_order()).drop("__edited", "__landed")
