@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m salesmart sales_by_country_year --lake s3://lake/landed --out s3://reports/by_country
+    python -m salesmart sales_by_country_year --lake /data/lake --out /data/reports/by_country
+    spark-submit --py-files salesmart.zip salesmart/__main__.py sales_by_country_year --lake ... --out ...
 
 ``--list`` prints the available jobs. The session comes from ``spark-submit`` (or a local one);
 jobs that stage data need ``spark.checkpoint.dir`` set on it.
