@@ -41,11 +41,30 @@ def _fact_and_geo(spark, lake_dir):
 # --- star schema -----------------------------------------------------------------------------
 
 
-def fact_sales(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The sales fact over the current state of the whole lake (promotions matched by date)."""
+def _fact(spark: SparkSession, lake_dir: str) -> DataFrame:
     return build_fact_sales(_state(spark, lake_dir))
 
 
+def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` through the warehouse sink of ``table`` into a new warehouse; read it back.
+
+    The sink checks the schema against the contract, merges dimensions by key and appends the fact
+    (partitioned by month, skipping stored keys).
+    """
+    warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    if table == C.FACT_SALES.name:
+        warehouse.append_fact(rows)
+    else:
+        warehouse.merge_dimension(rows, C.BY_NAME[table], run_tag="build")
+    return warehouse.read_or_empty(table)
+
+
+def fact_sales(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The sales fact over the current state of the whole lake (promotions matched by date),
+    written partitioned by month through the fact sink and read back."""
+    return _stored(spark, "fact_sales", _fact(spark, lake_dir))
+
+
 def fact_sales_group_match(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The sales fact with every deal of the customer's buying group, ignoring dates."""
     return build_fact_sales(_state(spark, lake_dir), match="group")
@@ -54,30 +73,29 @@ def fact_sales_group_match(spark: SparkSession, lake_dir: str) -> DataFrame:
 def dim_customer(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
     """The customer dimension: current customers with their delivery geography."""
     st = _state(spark, lake_dir)
-    return dims.dim_customer(st.current("customers"), dims.state_geography(st), execution_date)
+    return _stored(spark, "dim_customer", dims.dim_customer(st.current("customers"), dims.state_geography(st), execution_date))
 
 
 def dim_delivery_method(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
     """The delivery-method dimension, stamped with the execution date."""
-    return dims.dim_delivery_method(_state(spark, lake_dir).current("delivery_methods"), execution_date)
+    return _stored(spark, "dim_delivery_method", dims.dim_delivery_method(_state(spark, lake_dir).current("delivery_methods"), execution_date))
 
 
 def dim_sales_person(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
     """The salesperson dimension from all people, flags as booleans."""
-    return dims.dim_sales_person(_state(spark, lake_dir).current("people"), execution_date)
+    return _stored(spark, "dim_sales_person", dims.dim_sales_person(_state(spark, lake_dir).current("people"), execution_date))
 
 
 def dim_promotion(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
     """The promotion dimension from the special deals."""
-    return dims.dim_promotion(_state(spark, lake_dir).current("special_deals"), execution_date)
+    return _stored(spark, "dim_promotion", dims.dim_promotion(_state(spark, lake_dir).current("special_deals"), execution_date))
 
 
 def dim_product(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
     """The product dimension: current items with supplier, package and parsed custom fields."""
     st = _state(spark, lake_dir)
-    return dims.dim_product(
-        st.current("stock_items"), st.current("suppliers"), st.current("package_types"), execution_date
-    )
+    built = dims.dim_product(st.current("stock_items"), st.current("suppliers"), st.current("package_types"), execution_date)
+    return _stored(spark, "dim_product", built)
 
 
 def dim_date(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -116,7 +134,7 @@ def sales_rollup_geography(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def monthly_revenue_pivot(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Net revenue per year with one column per calendar month and the year's total."""
-    return sales.monthly_revenue_pivot(fact_sales(spark, lake_dir))
+    return sales.monthly_revenue_pivot(_fact(spark, lake_dir))
 
 
 def top_products_by_year(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -133,7 +151,7 @@ def salesperson_monthly_ranking(spark: SparkSession, lake_dir: str) -> DataFrame
 
 def product_abc_classes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Pareto (A/B/C) classes of products by their share of net revenue."""
-    return sales.product_abc_classes(fact_sales(spark, lake_dir))
+    return sales.product_abc_classes(_fact(spark, lake_dir))
 
 
 def year_over_year_growth_by_country(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -144,7 +162,7 @@ def year_over_year_growth_by_country(spark: SparkSession, lake_dir: str) -> Data
 
 def rolling_28_day_item_revenue(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per product and sale day, net revenue over the trailing 28 calendar days."""
-    return sales.rolling_28_day_item_revenue(fact_sales(spark, lake_dir))
+    return sales.rolling_28_day_item_revenue(_fact(spark, lake_dir))
 
 
 def running_ytd_revenue_by_country(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -155,17 +173,17 @@ def running_ytd_revenue_by_country(spark: SparkSession, lake_dir: str) -> DataFr
 
 def weekday_sales_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Invoices, lines and net revenue by day of the week (Sunday = 1)."""
-    return sales.weekday_sales_profile(fact_sales(spark, lake_dir))
+    return sales.weekday_sales_profile(_fact(spark, lake_dir))
 
 
 def sales_by_iso_week(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Lines, invoices and net revenue per ISO 8601 week."""
-    return sales.sales_by_iso_week(fact_sales(spark, lake_dir))
+    return sales.sales_by_iso_week(_fact(spark, lake_dir))
 
 
 def basket_pair_counts(spark: SparkSession, lake_dir: str, min_support: int = 20) -> DataFrame:
     """Pairs of products bought on the same invoice at least ``min_support`` times, with lift."""
-    return sales.basket_pair_counts(fact_sales(spark, lake_dir), min_support)
+    return sales.basket_pair_counts(_fact(spark, lake_dir), min_support)
 
 
 def supplier_revenue_share(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -194,12 +212,12 @@ def approx_distinct_customers_by_country_month(spark: SparkSession, lake_dir: st
 
 def approx_line_value_quantiles_by_item(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Estimated median and 95th percentile of line value per product."""
-    return sales.approx_line_value_quantiles_by_item(fact_sales(spark, lake_dir))
+    return sales.approx_line_value_quantiles_by_item(_fact(spark, lake_dir))
 
 
 def approx_top_items_by_week(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Products with at least 5% of their ISO week's invoice lines."""
-    return sales.approx_top_items_by_week(fact_sales(spark, lake_dir))
+    return sales.approx_top_items_by_week(_fact(spark, lake_dir))
 
 
 # --- customer reports ------------------------------------------------------------------------
@@ -207,34 +225,34 @@ def approx_top_items_by_week(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def customer_lifetime_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per customer: first and last invoice, invoices, lines, revenue, profit and active months."""
-    return cust.customer_lifetime_summary(fact_sales(spark, lake_dir))
+    return cust.customer_lifetime_summary(_fact(spark, lake_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, lake_dir: str, reference_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 and the combined segment of every customer."""
-    return cust.customer_rfm_segments(fact_sales(spark, lake_dir), reference_date)
+    return cust.customer_rfm_segments(_fact(spark, lake_dir), reference_date)
 
 
 def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Customers active in each month after their first purchase month, per cohort."""
-    return cust.cohort_retention(fact_sales(spark, lake_dir))
+    return cust.cohort_retention(_fact(spark, lake_dir))
 
 
 def purchase_interval_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per customer, statistics of the days between consecutive purchase dates."""
-    return cust.purchase_interval_stats(fact_sales(spark, lake_dir))
+    return cust.purchase_interval_stats(_fact(spark, lake_dir))
 
 
 def customer_churn_candidates(
     spark: SparkSession, lake_dir: str, reference_date: dt.date = dt.date(2024, 12, 31)
 ) -> DataFrame:
     """Customers with at least three invoices and none in the last 180 days."""
-    return cust.customer_churn_candidates(fact_sales(spark, lake_dir), reference_date)
+    return cust.customer_churn_candidates(_fact(spark, lake_dir), reference_date)
 
 
 def customer_buying_episodes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each customer's purchases split into episodes separated by gaps over 30 days."""
-    return cust.customer_buying_episodes(fact_sales(spark, lake_dir))
+    return cust.customer_buying_episodes(_fact(spark, lake_dir))
 
 
 def credit_note_ratio_by_customer(spark: SparkSession, lake_dir: str) -> DataFrame:

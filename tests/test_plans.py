@@ -4,6 +4,8 @@ import datetime as dt
 import os
 
 from salesmart import entrypoints as E
+from salesmart.plans.facts import build_fact_sales
+from salesmart.plans.state import LakeState
 from salesmart.sources.ingest import write_partition
 from salesmart.sources.lake import Lake
 from tests.conftest import data_dir
@@ -14,7 +16,7 @@ def plan_of(df) -> str:
 
 
 def test_fact_plan_is_jvm_only_and_dedupes_before_shuffle(spark):
-    plan = plan_of(E.fact_sales(spark, data_dir("sf0.001")))
+    plan = plan_of(build_fact_sales(LakeState(Lake(spark, data_dir("sf0.001")))))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "WindowGroupLimit" in plan
