@@ -66,9 +66,10 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_ODD, -1, 1 << 64)
-    with np.errstate(over="ignore"):
-        return tuple(np.multiply.accumulate(np.concatenate(([1], np.full(n - 1, x, np.uint64))).astype(np.uint64)) for x in (_ODD, inverse))
+    """The first ``n`` powers of an odd number and of its inverse, modulo 2**64."""
+    up, down = np.full(n, _ODD, np.uint64), np.full(n, pow(_ODD, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
