@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +30,12 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+        self._number = count()
         self._written: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         """A new path for the table ``name``; :meth:`drop` removes it."""
-        self._written[name] = f"{self.root}/{name}-{len(self._written)}"
+        self._written[name] = f"{self.root}/{name}-{next(self._number)}"
         return self._written[name]
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
