@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.scratch import Scratch
 
 
+def forest(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links ``(i, j)`` that join the rows of a symmetric true/false matrix as all its pairs would.
+
+    At most one link per row leaves a dense group.
+    """
+    linked = np.flatnonzero(close.sum(1) > 1)
+    close = close[np.ix_(linked, linked)]
+    label = np.arange(len(linked))
+    while len(linked):
+        least = np.where(close, label, len(label)).min(1)
+        least = least[least]
+        if (least == label).all():
+            break
+        label = least
+    moved = label != np.arange(len(linked))
+    return linked[moved], linked[label[moved]]
+
+
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """One star operation on links ``(a, b)`` with ``a > b``.
 

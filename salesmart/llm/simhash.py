@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from salesmart.llm.bytewords import LOWER, buffer_of, text_slices
-from salesmart.llm.components import connected_components
+from salesmart.llm.components import connected_components, forest
 from salesmart.llm.scratch import Scratch
 
 #: Points that one leaf should hold, and how deep the distributed tree may grow.
@@ -92,19 +92,8 @@ def _link_blocks(left: np.ndarray, right: np.ndarray, max_bits: int) -> np.ndarr
     """Links that join the points of two blocks as all their close pairs would."""
     points = np.concatenate((left, right)) if right is not left else left
     close = np.bitwise_count(points[:, None] ^ points[None, :]) <= max_bits
-    linked = np.flatnonzero(close.sum(1) > 1)
-    if not len(linked):
-        return np.zeros((0, 2), np.uint64)
-    points, close = points[linked], close[np.ix_(linked, linked)]
-    label = np.arange(len(points))
-    while True:
-        least = np.where(close, label, len(label)).min(1)
-        least = least[least]
-        if (least == label).all():
-            break
-        label = least
-    moved = label != np.arange(len(points))
-    return np.stack((points[moved], points[label[moved]]), 1)
+    member, head = forest(close)
+    return np.stack((points[member], points[head]), 1)
 
 
 def close_links(points: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
