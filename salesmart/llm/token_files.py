@@ -35,19 +35,29 @@ WIDE_WHITE = tuple(chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000,
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """(control bytes, data bytes) of unsigned 32-bit values."""
+def _slices(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column that cuts ``data`` into pieces of these sizes."""
+    ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data.tobytes())]).cast(pa.binary())
+
+
+def pack(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """(control bytes, data bytes) of each document, whose 32-bit values follow each other."""
     values = values.astype("<u4")
     size = 1 + (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    codes[: len(values)] = size - 1
-    control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    used = np.arange(4) < size[:, None]
-    return control.astype(np.uint8).tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    blocks = -(-counts // 4)  # every document starts a control byte of its own
+    codes = np.zeros(4 * blocks.sum(), np.uint8)
+    shift = 4 * (np.cumsum(blocks) - blocks) - (np.cumsum(counts) - counts)
+    codes[np.arange(len(values)) + np.repeat(shift, counts)] = size - 1
+    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
+    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) < size[:, None]]
+    total = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+    ends = np.cumsum(counts)
+    return _slices(control, blocks), _slices(data, total[ends] - total[ends - counts])
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` values of :func:`pack`."""
+    """The ``n`` values of one document of :func:`pack`."""
     size = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
     out = np.zeros((n, 4), np.uint8)
     out[np.arange(4) < size[:, None]] = np.frombuffer(data, np.uint8)
@@ -154,8 +164,17 @@ class WordEncoder:
 
     def frequencies(self, texts: pa.Array) -> np.ndarray:
         """How often each id occurs in the texts."""
-        ids, _ = self.encode(texts)
-        return np.bincount(ids, minlength=self.size)
+        data, offsets = buffer_of(texts)
+        if not len(data):
+            return np.zeros(self.size, np.int64)
+        starts, ends, _, whole = self._words(data, offsets)
+        row, number = self._look_up(data, starts, ends)
+        counts = self.count[row]
+        ids = self.pool[np.repeat(self.first[row] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        total = np.bincount(ids, np.repeat(np.bincount(number, minlength=len(row)), counts), self.size)
+        for own in self._ids([data[offsets[i] : offsets[i + 1]].tobytes().decode() for i in whole]):
+            total += np.bincount(own, minlength=self.size)
+        return total.astype(np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -202,10 +221,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         for batch in batches:
             for part in text_slices(batch, text):
                 ids, counts = words.encode(part.column(text))
-                ranked = np.split(rank_of[ids], np.cumsum(counts)[:-1])
-                packed = [pack(np.append(one, rank_of[end_id])) for one in ranked]
-                columns = [part.column("part"), part.column(key), pa.array(counts + 1, pa.int64())]
-                columns += [pa.array(side, pa.binary()) for side in zip(*packed)]
+                ended = np.insert(ids, np.cumsum(counts), end_id)
+                columns = [part.column("part"), part.column(key), pa.array(counts + 1, pa.int64()), *pack(rank_of[ended], counts + 1)]
                 yield pa.RecordBatch.from_arrays(columns, ["part", key, "n_tokens", "control", "data"])
 
     files = docs.select(key, text).repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
