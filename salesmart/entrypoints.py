@@ -18,7 +18,7 @@ from salesmart.operators.joins import hot_keys
 from salesmart.plans import contracts as C
 from salesmart.plans import customers as cust
 from salesmart.plans import dimensions as dims
-from salesmart.plans import quality, sales
+from salesmart.plans import quality, receivables, sales
 from salesmart.plans import warehouse as wh
 from salesmart.plans.facts import build_fact_sales, orphan_lines
 from salesmart.plans.state import LakeState
@@ -26,6 +26,9 @@ from salesmart.sources.lake import LANDING_COLUMNS, Lake, landed_after, landed_b
 from salesmart.storage import new_work_dir, replace_table, write_table
 
 EXECUTION_DATE = dt.date(2025, 1, 10)
+CALENDAR_START = dt.date(1750, 1, 1)
+#: The day for which money owed is reported.
+BALANCE_DATE = dt.date(2024, 12, 31)
 
 
 def _state(spark: SparkSession, lake_dir: str, as_of: dt.date | None = None) -> LakeState:
@@ -99,11 +102,13 @@ def dim_product(spark: SparkSession, lake_dir: str, execution_date: dt.date = EX
 
 
 def dim_date(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The calendar dimension, one row per day from the earliest to the latest invoice date."""
-    bounds = Lake(spark, lake_dir).table("invoices").agg(
-        F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi")
-    ).first()
-    return dims.dim_date(spark, bounds["lo"], bounds["hi"])
+    """The calendar dimension from 1750 to the end of the last year with an invoice or a new account,
+    so that every date key of the warehouse finds its day."""
+    lake = Lake(spark, lake_dir)
+    invoiced = lake.table("invoices").agg(F.max("invoice_date").alias("day"))
+    opened = lake.table("customers").agg(F.max("account_opened_date").alias("day"))
+    last = invoiced.union(opened).agg(F.max("day")).first()[0] or EXECUTION_DATE
+    return dims.dim_date(spark, CALENDAR_START, dt.date(last.year, 12, 31))
 
 
 def geography_flatten(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -192,6 +197,29 @@ def supplier_revenue_share(spark: SparkSession, lake_dir: str) -> DataFrame:
     return sales.supplier_revenue_share(build_fact_sales(st), st.current("stock_items"), st.current("suppliers"))
 
 
+def supplier_margin_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Monthly net revenue, cost and margin per supplier of the products sold."""
+    st = _state(spark, lake_dir)
+    return sales.supplier_margin_by_month(build_fact_sales(st), st.current("stock_items"), st.current("suppliers"))
+
+
+def _open_invoices(st: LakeState) -> DataFrame:
+    payments = current_state(st.rows("customer_payments"), "payment_id")
+    return receivables.open_invoices(st.current("invoices"), st.current("invoice_lines"), payments)
+
+
+def customer_credit_exposure(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per customer, unpaid invoice value against the credit limit, and days on credit hold."""
+    st = _state(spark, lake_dir)
+    return receivables.credit_exposure(_open_invoices(st), st.current("customers"), st.rows("customers"), BALANCE_DATE)
+
+
+def receivables_aging(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Unpaid invoice value per paying customer, split by how long it is overdue."""
+    st = _state(spark, lake_dir)
+    return receivables.aging(_open_invoices(st), st.current("customers"), BALANCE_DATE)
+
+
 def promotion_effectiveness(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per special deal: lines, invoices, customers, revenue and profit attributed by date."""
     st = _state(spark, lake_dir)

@@ -18,9 +18,14 @@ _TAGS_SCHEMA = StructType([StructField(TAGS_KEY, ArrayType(StringType()))])
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is one complete JSON object, false otherwise, NULL for NULL."""
+    """True when the text is one complete JSON object, false otherwise, NULL for NULL.
+
+    Parsers stop at the end of the first value. Text after it breaks the array or the object that the
+    text is placed in here, so it is noticed.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.isNull(), F.lit(None)).otherwise(F.json_object_keys(col).isNotNull())
+    alone = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"x":'), col, F.lit("}"))).isNotNull()
+    return F.when(col.isNotNull(), col.rlike(r"^\s*\{") & alone)
 
 
 def manufacturer(c: Column | str) -> Column:

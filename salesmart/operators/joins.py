@@ -4,8 +4,8 @@
   table) and proving it holds at most ``max_rows`` rows; above that the join is left to Spark's
   planner, which shuffles it.
 * :func:`hot_keys` finds the few keys that carry a large share of a big table (a head-office
-  customer, a best-selling item) with their row counts. The result is bounded by ``max_keys``, so
-  it can be collected; tables smaller than one task's worth of rows are not examined.
+  customer, a best-selling item) with their row counts: every key with more rows than one task
+  should take. Tables smaller than that are not examined.
 * :func:`salted_join` spreads the rows of each hot key over ``ceil(rows / rows_per_task)``
   reducers by salting them with a stable hash and replicating only the small side's hot rows, so
   no reducer receives much more than ``rows_per_task`` rows of one key.
@@ -35,47 +35,23 @@ ROWS_PER_TASK = 2_000_000
 MAX_SALTS = 4096
 
 
-def hot_key_counts(
-    df: DataFrame,
-    key: str,
-    min_share: float = 0.02,
-    max_keys: int = 50,
-    sample_rows: int = 2_000_000,
-    min_rows: int = ROWS_PER_TASK,
-) -> dict:
-    """Non-NULL values of ``key`` holding at least ``min_share`` of the rows of ``df``, with their
-    (estimated) row counts.
-
-    At most ``max_keys`` values are returned (the heaviest), so the result is bounded whatever
-    the data. The counting is a partial (map-side combined) aggregation over one column; above
-    ``sample_rows`` rows it runs on a seeded Bernoulli sample of about that size and the counts are
-    scaled back. The result only steers how joins spread work, never which rows a join returns.
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK, sample_rows: int = 20_000_000) -> dict:
+    """Non-NULL values of ``key`` with more than ``rows_per_task`` rows in ``df``, with their counts.
+
+    There can be no more of them than tasks' worths of rows in ``df``, so the result stays small
+    however large the table is. The counting is map-side combined and reads one column. Beyond
+    ``sample_rows`` rows it runs on a seeded sample, but never one so thin that a hot key has fewer
+    than about 100 rows in it. The result only steers how joins spread work, never what they return.
     """
     df = df.select(key)
     total = df.count()
-    if total < max(min_rows, 1):
-        # No key can hold more rows than one task handles anyway.
+    if total <= rows_per_task:
         return {}
-    scale = 1.0
-    if total > sample_rows:
-        scale = total / sample_rows
-        df = df.sample(fraction=1 / scale, seed=17)
-    threshold = max(1, int(total * min_share / scale))
-    top = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(max_keys)
-        .collect()
-    )
-    return {r[key]: int(r["count"] * scale) for r in top}
-
-
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.02, max_keys: int = 50, min_rows: int = ROWS_PER_TASK) -> dict:
-    """:func:`hot_key_counts` under its short name."""
-    return hot_key_counts(df, key, min_share, max_keys, min_rows=min_rows)
+    share = min(1.0, max(sample_rows / total, 100 / max(1, rows_per_task)))
+    if share < 1:
+        df = df.sample(fraction=share, seed=17)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > rows_per_task * share)
+    return {r[key]: int(r["count"] / share) for r in counts.collect()}
 
 
 def salts_for(counts: dict, rows_per_task: int = ROWS_PER_TASK, max_salts: int = MAX_SALTS) -> dict:

@@ -14,12 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.storage import materialize
+
 _PID = "__range_part"
 
 
 def _range_partitioned(df: DataFrame, order: Sequence[Column], num_partitions: int | None) -> DataFrame:
+    """The rows with the number of their range, stored once.
+
+    Spark samples the bounds anew whenever the partitioning runs, so ranks inside the ranges and the
+    totals of earlier ranges must come from one and the same split.
+    """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    return materialize(df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()), "ranges")
 
 
 def _earlier_partition_totals(parted: DataFrame, value: Column | None, out: str) -> DataFrame:

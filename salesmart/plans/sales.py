@@ -283,6 +283,16 @@ def supplier_revenue_share(fact: DataFrame, items: DataFrame, suppliers: DataFra
     )
 
 
+def supplier_margin_by_month(fact: DataFrame, items: DataFrame, suppliers: DataFrame) -> DataFrame:
+    measures = ("net_revenue", "cost_amount", "net_profit")
+    per_product = fact.groupBy("product_key", "month_key").agg(*[F.sum(m).alias(m) for m in measures])
+    item_sup = items.select(F.col("stock_item_id").alias("product_key"), "supplier_id")
+    sums = [F.coalesce(F.sum(m), F.lit(0)).cast("decimal(28,2)").alias(m) for m in measures]
+    per_supplier = per_product.join(item_sup, "product_key", "left").groupBy("supplier_id", "month_key").agg(*sums)
+    named = per_supplier.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
+    return named.select("supplier_id", "month_key", "supplier_name", "net_revenue", "cost_amount", F.col("net_profit").alias("margin"))
+
+
 def promotion_effectiveness(fact: DataFrame, deals: DataFrame) -> DataFrame:
     per = fact.where(F.col("promotion_key").isNotNull()).groupBy("promotion_key").agg(
         F.count(F.lit(1)).alias("lines"),

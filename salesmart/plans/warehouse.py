@@ -7,7 +7,7 @@ Tables live as Parquet folders under one warehouse root (optionally registered i
   the dimension is overwritten from it and the staging folder is removed last; an interrupted
   refresh is completed from its staged result (see :func:`salesmart.storage.replace_table`).
 * The fact is append-only, partitioned by ``month_key``. New rows are anti-joined against the
-  stored keys of the months they fall in (partition pruning keeps that read small), so rerunning a
+  stored keys of their range (Parquet statistics keep that read small), so rerunning a
   day, or a refresh stopped after its append committed, adds nothing. Each month of an append is
   written as about one file per ``rows_per_file`` rows.
 """
@@ -30,7 +30,8 @@ from salesmart.plans.facts import build_fact_sales, fact_columns, fact_rows, inv
 from salesmart.plans.state import LakeState
 from salesmart.sources.lake import LANDING_COLUMNS, Lake, landing_date
 from salesmart.storage import (
-    is_complete,
+    finish_replacement,
+    has_rows_stored,
     read_parquet_or_none,
     remove_own_path,
     replace_table,
@@ -73,9 +74,10 @@ class Warehouse:
     def read(self, table: str) -> DataFrame | None:
         """A stored table (read with its contract's schema when it has one), or None if absent."""
         contract = C.BY_NAME.get(table)
+        finish_replacement(self.spark, self.path(table), contract.partition_by if contract else ())
         if contract is None:
             return read_parquet_or_none(self.spark, self.path(table))
-        if not is_complete(self.spark, self.path(table)):
+        if not has_rows_stored(self.spark, self.path(table)):
             return None
         return self.spark.read.schema(contract.schema).parquet(self.path(table))
 
@@ -88,30 +90,24 @@ class Warehouse:
         """Upsert ``rows`` into the dimension by its key, through a staged result.
 
         ``unique`` states that ``rows`` has one row per key (true for rows built from the current
-        state), which skips the key check. A dimension with no committed table yet is written
-        directly: an interrupted first write leaves no ``_SUCCESS`` and is simply redone. A complete
-        staged result of the same run always wins, so a run that died while replacing the table from
-        its staged copy is finished from that copy.
+        state), which skips the key check. An interrupted merge is completed before this one begins,
+        so no run can build on a half-written dimension.
         """
         C.check_schema(rows, contract)
-        target = self.path(contract.name)
-        tag = f"{contract.name}-{run_tag}"
-        if not is_complete(self.spark, target) and not is_complete(self.spark, staging_path(target, tag)):
-            write_table(rows, target, contract.partition_by)
-            return
 
         def merged() -> DataFrame:
-            current = C.conform(self.read(contract.name), contract)
-            return upsert(current, rows, list(contract.key), validate=not unique)
+            stored = self.read(contract.name)
+            return rows if stored is None else upsert(C.conform(stored, contract), rows, list(contract.key), validate=not unique)
 
-        replace_table(self.spark, merged, target, tag=tag, partition_by=contract.partition_by)
+        replace_table(self.spark, merged, self.path(contract.name), tag=run_tag, partition_by=contract.partition_by)
 
     def append_fact(self, rows: DataFrame, run_tag: str = "append") -> None:
         """Append fact rows whose key is not stored yet.
 
-        The candidate rows are computed once into a staging folder (which also cuts their lineage);
-        the months they touch are read from there, and only those months' stored keys are read for
-        the anti-join. A rerun, or a run after an append that committed, adds nothing. Each month is
+        The candidate rows are computed once into a staging folder (which also cuts their lineage).
+        Stored keys are read for all months, since an invoice may have moved to another one, but only
+        between the lowest and highest new key: keys rise with time, so Parquet skips most row groups.
+        A rerun adds nothing, and one after a half-committed append adds what is missing. Each month is
         written as about one file per ``rows_per_file`` rows.
         """
         C.check_schema(rows, C.FACT_SALES)
@@ -119,9 +115,10 @@ class Warehouse:
         stage = staging_path(target, run_tag)
         write_table(C.conform(rows, C.FACT_SALES), stage)
         staged = self.spark.read.schema(C.FACT_SALES.schema).parquet(stage)
-        if is_complete(self.spark, target):
-            months = [r["month_key"] for r in staged.select("month_key").distinct().collect()]
-            keys = self.read(C.FACT_SALES.name).where(F.col("month_key").isin(months)).select("invoice_line_key")
+        stored = self.read(C.FACT_SALES.name)
+        if stored is not None:
+            span = staged.agg(F.min("invoice_line_key").alias("low"), F.max("invoice_line_key").alias("high")).first()
+            keys = stored.select("invoice_line_key").where(F.col("invoice_line_key").between(span["low"], span["high"]))
             staged = staged.join(keys, "invoice_line_key", "left_anti")
         (
             spread_by_month(self.spark, staged, ["invoice_line_key"], self.rows_per_file)

@@ -5,10 +5,9 @@ under the cluster's shared checkpoint folder, read from the session's ``spark.ch
 never under a machine-local temporary folder.
 
 :func:`replace_table` overwrites a Parquet table with a result that may be computed from the same
-table: the result is first written to a staging folder, the target is then overwritten from the
-staged copy, and only then is the staging folder removed. A run that stops midway leaves either the
-old target or a complete staged result; :func:`replace_table` finishes an interrupted replacement
-before anything else.
+table. The result is first written to a staging folder, a marker names it as complete, the target is
+overwritten from it, and marker and folder are removed. Whatever step a run stops at, the next
+replacement or read finds either the old table or the marker, and finishes the copy first.
 """
 
 from __future__ import annotations
@@ -80,21 +79,49 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrit
     w.parquet(path)
 
 
-def replace_table(spark: SparkSession, build, target: str, tag: str, partition_by=(), layout=None) -> DataFrame:
-    """Replace ``target`` with ``build()`` through a staged copy; return the new table.
+def has_rows_stored(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a Parquet table, with or without Spark's optional ``_SUCCESS`` marker."""
+    df = read_parquet_or_none(spark, path)
+    return df is not None and bool(df.inputFiles())
+
+
+def _pending_marker(target: str) -> str:
+    return staging_path(target, "PENDING")
+
+
+def finish_replacement(spark: SparkSession, target: str, partition_by=(), layout=None) -> None:
+    """Complete a replacement of ``target`` that stopped after its new content was staged.
 
-    ``build`` is a callable returning the new content (it may read ``target``). ``tag`` names the
-    run; a staged result with the same tag left by an interrupted run is completed instead of
-    recomputed. ``layout`` (a DataFrame -> DataFrame repartitioning) is applied to both writes, so
-    the copy into ``target`` keeps the staged file layout.
+    The marker names the staged copy. It exists only from the moment that copy is complete until the
+    target equals it, so a copy without a marker is never used.
     """
-    arrange = layout or (lambda df: df)
-    stage = staging_path(target, tag)
-    if not is_complete(spark, stage):
-        write_table(arrange(build()), stage, partition_by)
+    fs, marker = _fs_path(spark, _pending_marker(target))
+    if not fs.exists(marker):
+        return
+    stream = fs.open(marker)
+    stage = stream.readUTF()
+    stream.close()
     staged = spark.read.parquet(stage)
-    write_table(arrange(staged).select(*staged.columns), target, partition_by)
+    write_table((layout or (lambda df: df))(staged).select(*staged.columns), target, partition_by)
+    fs.delete(marker, False)
     remove_own_path(spark, stage)
+
+
+def replace_table(spark: SparkSession, build, target: str, tag: str, partition_by=(), layout=None) -> DataFrame:
+    """Replace ``target`` with ``build()`` through a staged copy; return the new table.
+
+    ``build`` is a callable returning the new content (it may read ``target``); ``tag`` names the run.
+    An earlier replacement that was interrupted is completed first, whichever run it belonged to.
+    ``layout`` (a DataFrame -> DataFrame repartitioning) is applied to both writes.
+    """
+    finish_replacement(spark, target, partition_by, layout)
+    stage = staging_path(target, f"{tag}-{uuid.uuid4().hex[:12]}")
+    write_table((layout or (lambda df: df))(build()), stage, partition_by)
+    fs, marker = _fs_path(spark, _pending_marker(target))
+    stream = fs.create(marker, True)
+    stream.writeUTF(stage)
+    stream.close()
+    finish_replacement(spark, target, partition_by, layout)
     return spark.read.parquet(target)
 
 

@@ -79,7 +79,7 @@ def test_salted_join_equals_plain_join(spark):
         F.col("id").alias("row_id"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k")
     ).union(spark.createDataFrame([(99999, None)], "row_id bigint, k bigint"))
     small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 40)], "k bigint, v string")
-    hot = hot_keys(big, "k", min_share=0.1, min_rows=0)
+    hot = hot_keys(big, "k", rows_per_task=300)
     assert list(hot) == [7] and hot[7] == 1040
     assert salts_for(hot, rows_per_task=300) == {7: 4}
     for how in ("inner", "left"):
@@ -87,7 +87,7 @@ def test_salted_join_equals_plain_join(spark):
         for kwargs in ({"buckets": 8}, {"rows_per_task": 100}):
             joined = salted_join(big, small, "k", how, hot, "row_id", **kwargs)
             assert sorted(tuple(r) for r in joined.select("row_id", "k", "v").collect()) == b
-    assert hot_keys(big, "k", min_share=0.1) == {}
+    assert hot_keys(big, "k") == {}
 
 
 def test_global_rank_and_running_sum_match_brute_force(spark):
@@ -127,3 +127,18 @@ def test_promotion_rules(spark):
     with pytest.raises(ValueError):
         attach_promotion(header, deals, "nearest")
 
+
+
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_global_order_holds_for_many_rows(spark, partitions):
+    """Enough rows that two samples of the range bounds would differ."""
+    n = 300_000
+    value = F.pmod(F.xxhash64("id"), F.lit(50_000)).cast("int")
+    rows = spark.range(0, n, 1, 16).select("id", value.alias("v"))
+    local = rows.toPandas()
+    ranked = count_strictly_before(rows, "v", "g", num_partitions=partitions).toPandas().set_index("id")["g"].sort_index()
+    want = local.set_index("id")["v"].sort_index().rank(method="min").astype("int64") - 1
+    assert (ranked == want).all()
+    summed = running_sum(rows, [F.col("v"), F.col("id")], "v", "s", num_partitions=partitions).toPandas()
+    ordered = local.sort_values(["v", "id"])
+    assert (summed.set_index("id")["s"].sort_index() == ordered.set_index("id")["v"].cumsum().sort_index()).all()

@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from salesmart import storage
+from salesmart.plans import contracts as C
 from salesmart.plans import warehouse as wh
 from salesmart.sources.lake import TABLE_KEYS, Lake, landed_by, landing_date
 from tests.conftest import data_dir
@@ -49,24 +52,58 @@ def test_rerun_of_a_day_adds_nothing(spark, scratch):
     assert keys == 0
 
 
-def test_interrupted_replacement_is_finished_from_the_staged_copy(spark, scratch):
-    from salesmart.plans import contracts as C
-    from salesmart.storage import staging_path, write_table
+VAN, POST, COURIER = (1, "Van", 2025, 1, 10), (2, "Post", 2025, 1, 10), (2, "Courier", 2025, 1, 11)
+TRUCK = (3, "Truck", 2025, 1, 12)
 
+
+@pytest.mark.parametrize("stop", ["stage", "target", "clean-up"])
+@pytest.mark.parametrize("rerun_first", [True, False])
+def test_no_row_is_lost_when_a_merge_stops(spark, scratch, monkeypatch, stop, rerun_first):
     store = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
-    schema = C.DIM_DELIVERY_METHOD.schema
-    old = spark.createDataFrame([(1, "Van", 2025, 1, 10), (2, "Post", 2025, 1, 10)], schema)
-    new = spark.createDataFrame([(2, "Courier", 2025, 1, 11)], schema)
-    store.merge_dimension(old, C.DIM_DELIVERY_METHOD, "d1")
+    rows = lambda *r: spark.createDataFrame(list(r), C.DIM_DELIVERY_METHOD.schema)
+    merge = lambda day, *r: store.merge_dimension(rows(*r), C.DIM_DELIVERY_METHOD, day)
+    merge("d1", VAN, POST)
     target = store.path("dim_delivery_method")
-    # A run for d2 staged its merged result, then died after deleting the old table.
-    stage = staging_path(target, "dim_delivery_method-d2")
-    write_table(spark.createDataFrame([(1, "Van", 2025, 1, 10), (2, "Courier", 2025, 1, 11)], schema), stage)
-    write_table(spark.createDataFrame([], schema), target, mode="overwrite")
-    os.remove(os.path.join(target, "_SUCCESS"))
-    store.merge_dimension(new, C.DIM_DELIVERY_METHOD, "d2")
-    got = sorted(tuple(r) for r in store.read("dim_delivery_method").collect())
-    assert got == [(1, "Van", 2025, 1, 10), (2, "Courier", 2025, 1, 11)]
+    real_write, real_remove = storage.write_table, storage.remove_own_path
+
+    def write(df, path, *rest, **named):
+        if (stop, path == target) in (("stage", False), ("target", True)):
+            real_write(df.limit(0), path, *rest, **named)
+            raise InterruptedError
+        real_write(df, path, *rest, **named)
+
+    def remove(session, path):
+        if stop == "clean-up":
+            raise InterruptedError
+        real_remove(session, path)
+
+    monkeypatch.setattr(storage, "write_table", write)
+    monkeypatch.setattr(storage, "remove_own_path", remove)
+    with pytest.raises(InterruptedError):
+        merge("d2", COURIER)
+    monkeypatch.undo()
+    if rerun_first:
+        merge("d2", COURIER)
+    merge("d3", TRUCK)
+    merge("d2", COURIER)
+    assert sorted(map(tuple, store.read("dim_delivery_method").collect())) == [VAN, COURIER, TRUCK]
+
+
+def test_fact_append_stores_each_line_once(spark, scratch):
+    store = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
+    row = lambda key, month: spark.createDataFrame([(key, month)], "invoice_line_key bigint, month_key int")
+    fact = lambda key, month: C.conform(row(key, month).select(*[
+        F.col(f.name) if f.name in ("invoice_line_key", "month_key") else F.lit(1).cast(f.dataType).alias(f.name) for f in C.FACT_SALES.schema
+    ]), C.FACT_SALES)
+    store.append_fact(fact(1, 202401))
+    # Some clusters write no marker, and an append that stopped while committing leaves none.
+    marker = os.path.join(store.path("fact_sales"), "_SUCCESS")
+    if os.path.exists(marker):
+        os.remove(marker)
+    store.append_fact(fact(1, 202401))
+    store.append_fact(fact(1, 202402))
+    store.append_fact(fact(2, 202402))
+    assert sorted(r.invoice_line_key for r in store.read("fact_sales").collect()) == [1, 2]
 
 
 def test_calendar_load(spark, scratch):
