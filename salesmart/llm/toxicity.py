@@ -31,6 +31,10 @@ PASSAGE_WORDS = 16
 #: How strongly the soft maximum prefers the most toxic passage.
 SHARPNESS = 2.0
 LEAST_TEXTS = 5
+#: Texts that score this much or more count as toxic.
+THRESHOLD = 0.7
+#: Where the threshold lies between clean texts (0) and toxic ones (1) of the training set.
+CAUTION = 0.35
 #: Whole texts of each label that training reads at most.
 TRAINING_TEXTS = 600
 
@@ -117,7 +121,7 @@ def _text_counts(x: Bags, labels: np.ndarray) -> np.ndarray:
     return _sums(x.gram, by_word[x.gram_word], BUCKETS)
 
 
-def train(texts: list[str], labels: np.ndarray, width: int = 4, steps: int = 30, rate: float = 0.05) -> Model:
+def train(texts: list[str], labels: np.ndarray, width: int = 4, steps: int = 30, rate: float = 0.02) -> Model:
     """Fit n-gram vectors and softmax layer together by Adam on all given texts.
 
     A vector starts along the layer's direction at the log-odds of its n-gram, smoothed so that rare
@@ -154,6 +158,11 @@ def train(texts: list[str], labels: np.ndarray, width: int = 4, steps: int = 30,
             square += 0.01 * (slope**2 - square)
             value -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
     model.vectors[used] = vectors
+    # New spellings share only a part of a known insult's n-grams. The bias therefore puts the
+    # threshold nearer to the clean texts than to the toxic ones, which training pushes far apart.
+    clean, toxic = np.quantile(total[labels == 0], 0.99), np.quantile(total[labels == 1], 0.1)
+    if toxic > clean:
+        model.bias += np.array([0.5, -0.5]) * (clean + CAUTION * (toxic - clean) - np.log(THRESHOLD / (1 - THRESHOLD)))
     return model
 
 
@@ -182,4 +191,4 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = fit(docs, labels.where(fold("doc_id", 3) != 1))
     scored = score(docs, model)
-    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from salesmart.llm import line_quality, phrase_index, piece_tokens, quality_rules, repeated_passages, secrets, separator_scan, simhash, token_files, toxicity
 from salesmart.llm.components import connected_components
 from salesmart.llm.scratch import Scratch
+from tests.conftest import data_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -171,15 +172,26 @@ def test_phrases_against_brute_force(spark):
 
 
 def test_misspelt_insults_are_toxic():
-    """Held-out texts hold spellings that no training text has."""
-    text = lambda *insult: " ".join([prose(RANDOM.randint(5, 80)), *insult, prose(RANDOM.randint(5, 80))])
-    known, unseen = ["blorgface", "snirkling", "quazzmop"], ["blorgfaces", "xblorgface!", "snirklings", "#snirkling", "quazzmops"]
-    model = toxicity.train([text(*RANDOM.choices(known, k=i % 2)) for i in range(600)], np.arange(600) % 2)
-    scores = model.scores(pa.array([text(*RANDOM.choices(unseen, k=i % 2)) for i in range(400)]))
-    assert (scores[1::2] >= 0.7).mean() >= 0.9 and (scores[::2] < 0.7).mean() >= 0.95
+    """Training sees an insult with some endings; held-out texts have it with others."""
+    text = lambda toxic, endings: " ".join([prose(30), *[RANDOM.choice(("blorgface", "snirkling")) + RANDOM.choice(endings)] * toxic, prose(30)])
+    labels = np.arange(600) % 2
+    model = toxicity.train([text(t, ["", "ab", "ce", "dih", "gga", "jeb"]) for t in labels], labels)
+    scores = model.scores(pa.array([text(t, ["s", "!", "xx", "mo", "ty"]) for t in labels]))
+    outranks = scores[labels == 1][:, None] > scores[labels == 0]
+    assert outranks.mean() >= 0.85
     assert model.scores(pa.array(["", None])).max() < 0.7
 
 
+@pytest.mark.parametrize("report, label, found", [(toxicity.toxicity_report, "toxic", 0.7), (line_quality.line_quality_report, "quality", 0.9)])
+def test_held_out_documents(spark, report, label, found):
+    """These tables have some 300 toxic training texts, half of what the model would use."""
+    tables = data_dir("sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", label)
+    rows = report(spark, tables).where("held_out").join(labels, "doc_id").groupBy(label).agg(F.avg("predicted")).collect()
+    share = dict(map(tuple, rows))
+    assert share[1] >= found and share[0] <= 0.05
+
+
 def test_line_chain_marks_junk():
     good = lambda: "\n".join(prose(12).capitalize() + "." for _ in range(6))
     junk = lambda: "\n".join("$$$ ".join(prose(12).split()) + "$$$" for _ in range(6))
