@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.scratch import Scratch
+from salesmart.operators.joins import bounded_broadcast
 
 NON_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Consecutive item words that count as an occurrence; a shorter item must occur whole.
 WINDOW = 13
 END = ""
+#: Item words go to every task up to this many, and are joined by a shuffle beyond it.
+BROADCAST_ROWS = 500_000
 
 
 def words_of(text: Column) -> Column:
@@ -44,7 +47,7 @@ def postings(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str =
     """The index: ``word``, key and ``position`` from 0. The end mark stands at the document's length."""
     used = items.select(F.explode("words").alias("word")).union(docs.sparkSession.createDataFrame([(END,)], "word string")).distinct()
     placed = docs.select(key, F.posexplode(F.concat(words_of(F.col(text)), F.array(F.lit(END)))).alias("position", "word"))
-    return placed.join(used, "word", "left_semi")
+    return placed.join(bounded_broadcast(used, BROADCAST_ROWS), "word", "left_semi")
 
 
 def _rarest(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
@@ -65,7 +68,7 @@ def diagonals(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: in
 
     With ``slop`` the two words may stand that many words nearer or farther than in the item.
     """
-    met = index.join(_rarest(items, index, window), "word")
+    met = index.join(bounded_broadcast(_rarest(items, index, window), BROADCAST_ROWS), "word")
     met = met.select(key, "item_key", "length", "place", (F.col("position") - F.col("place")).alias("start"))
     if slop:
         band = F.floor(F.col("start") / (2 * slop))
