@@ -1,7 +1,7 @@
 """Token files: frequency-ranked ids in a byte-aligned code with separate control bytes.
 
-Writing takes two passes over the ids. The first encodes every text and counts every id; the second
-replaces each id by its rank (0 for the most frequent) and packs the ranks. A rank takes 1 to 4 data
+Every text is encoded once and its ids are stored. One pass over the ids counts them; the next replaces
+each id by its rank (0 for the most frequent) and packs the ranks. A rank takes 1 to 4 data
 bytes, and a control byte holds the lengths of four ranks, two bits each. Frequent ids therefore take
 ten bits, and a reader finds all value positions of a block from its control bytes with one table
 lookup and a running sum.
@@ -162,20 +162,6 @@ class WordEncoder:
             ids = np.concatenate(parts)
         return ids, per_text
 
-    def frequencies(self, texts: pa.Array) -> np.ndarray:
-        """How often each id occurs in the texts."""
-        data, offsets = buffer_of(texts)
-        if not len(data):
-            return np.zeros(self.size, np.int64)
-        starts, ends, _, whole = self._words(data, offsets)
-        row, number = self._look_up(data, starts, ends)
-        counts = self.count[row]
-        ids = self.pool[np.repeat(self.first[row] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-        total = np.bincount(ids, np.repeat(np.bincount(number, minlength=len(row)), counts), self.size)
-        for own in self._ids([data[offsets[i] : offsets[i + 1]].tobytes().decode() for i in whole]):
-            total += np.bincount(own, minlength=self.size)
-        return total.astype(np.int64)
-
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> WordEncoder:
@@ -183,23 +169,38 @@ def encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
-def rank_ids(docs: DataFrame, tokenizer_file: str, end_id: int, text: str = "text") -> np.ndarray:
-    """The vocabulary's ids from the most to the least frequent in all texts; ties by id.
+def encode_documents(docs: DataFrame, tokenizer_file: str, width: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The key and ``ids`` of every document, as little-endian integers of ``width`` bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoder(tokenizer_file)
+        for batch in batches:
+            for part in text_slices(batch, text):
+                ids, counts = words.encode(part.column(text))
+                columns = [part.column(key), _slices(ids.astype(f"<u{width}").view(np.uint8), width * counts)]
+                yield pa.RecordBatch.from_arrays(columns, [key, "ids"])
+
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids binary")
+
+
+def rank_ids(encoded: DataFrame, end_id: int, width: int) -> np.ndarray:
+    """The ids in use from the most to the least frequent, with one ``end_id`` per document; ties by id.
 
     Each task sends one count per id, so what reaches the driver is one row per vocabulary entry.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer_file)
-        total = np.zeros(max(words.size, end_id + 1), np.int64)
+        total = np.zeros(end_id + 1, np.int64)
         for batch in batches:
-            for part in text_slices(batch, text):
-                total[: words.size] += words.frequencies(part.column(text))
+            for part in text_slices(batch, "ids"):
+                found = np.bincount(np.frombuffer(b"".join(part.column("ids").to_pylist()), f"<u{width}"), minlength=len(total))
+                found[: len(total)] += total
+                total = found
                 total[end_id] += part.num_rows
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
-    rows = docs.select(text).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     rows = rows.sort_values(["n", "id"], ascending=[False, True])
     return rows["id"].to_numpy(np.uint32)
 
@@ -210,26 +211,30 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ``end_id`` follows every document. Each file holds a range of keys in ascending order.
     """
     spark = docs.sparkSession
-    by_rank = rank_ids(docs, tokenizer_file, end_id, text)
+    scratch = Scratch(spark, "token-ids")
+    width = 2 if max(encoder(tokenizer_file).size - 1, end_id) < 1 << 16 else 4
+    encoded = scratch.save(encode_documents(docs, tokenizer_file, width, key, text), "ids")
+    by_rank = rank_ids(encoded, end_id, width)
     ranks = [(rank, token) for rank, token in enumerate(by_rank.tolist())]
     spark.createDataFrame(ranks, "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(int(by_rank.max(initial=end_id)) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer_file)
         for batch in batches:
-            for part in text_slices(batch, text):
-                ids, counts = words.encode(part.column(text))
-                ended = np.insert(ids, np.cumsum(counts), end_id)
+            for part in text_slices(batch, "ids"):
+                rows = part.column("ids").to_pylist()
+                counts = np.array([len(row) // width for row in rows], np.int64)
+                ended = np.insert(np.frombuffer(b"".join(rows), f"<u{width}"), np.cumsum(counts), end_id)
                 columns = [part.column("part"), part.column(key), pa.array(counts + 1, pa.int64()), *pack(rank_of[ended], counts + 1)]
                 yield pa.RecordBatch.from_arrays(columns, ["part", key, "n_tokens", "control", "data"])
 
-    files = docs.select(key, text).repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    files = encoded.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
     ordered = files.sortWithinPartitions(key).withColumn("part", F.spark_partition_id())
     kind = docs.schema[key].dataType.simpleString()
     blocks = ordered.mapInArrow(run, f"part int, `{key}` {kind}, n_tokens long, control binary, data binary")
     blocks.write.parquet(f"{path}/blocks")
+    scratch.drop("ids")
 
 
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
