@@ -1,7 +1,11 @@
-"""Run one job from the command line and write its result as Parquet.
+"""Run one job from the command line and write its result as Parquet, or refresh a warehouse.
 
     python -m salesmart sales_by_country_year --lake /data/lake --out /data/reports/by_country
     spark-submit --py-files salesmart.zip salesmart/__main__.py sales_by_country_year --lake ... --out ...
+    python -m salesmart refresh --lake /data/lake --warehouse /data/warehouse --date 2024-01-01
+
+``refresh`` brings the warehouse up to date with the rows landed on ``--date``. The first run fills an
+empty warehouse with everything landed by then; repeating a day adds nothing.
 
 ``--list`` prints the available jobs. The session comes from ``spark-submit`` (or a local one);
 jobs that stage data need ``spark.checkpoint.dir`` set on it.
@@ -10,11 +14,14 @@ jobs that stage data need ``spark.checkpoint.dir`` set on it.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
 from salesmart import entrypoints
+from salesmart.plans import warehouse as wh
+from salesmart.sources.lake import Lake
 
 
 def jobs() -> dict:
@@ -29,9 +36,12 @@ def jobs() -> dict:
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="salesmart", description="Run a salesmart job over a lake.")
-    parser.add_argument("job", nargs="?", help="job name")
+    parser.add_argument("job", nargs="?", help="job name, or refresh")
     parser.add_argument("--lake", help="lake root folder")
     parser.add_argument("--out", help="folder to write the result to (Parquet, overwritten)")
+    parser.add_argument("--warehouse", help="refresh: folder of the lasting warehouse")
+    parser.add_argument("--date", type=dt.date.fromisoformat, help="refresh: landing date to load (YYYY-MM-DD)")
+    parser.add_argument("--layout", default="{root}/{table}.parquet", help="refresh: where the lake keeps a table")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -39,6 +49,13 @@ def main(argv=None) -> None:
         for name, fn in sorted(available.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
+    if args.job == "refresh":
+        if not (args.lake and args.warehouse and args.date):
+            parser.error("refresh needs --lake, --warehouse and --date")
+        spark = SparkSession.builder.appName("salesmart-refresh").getOrCreate()
+        lake = Lake(spark, args.lake, layout=args.layout)
+        wh.refresh(lake, wh.Warehouse(spark, args.warehouse), args.date, dt.date.today())
+        return
     if args.job not in available or not args.lake or not args.out:
         parser.error("give a known job, --lake and --out")
     spark = SparkSession.builder.appName(f"salesmart-{args.job}").getOrCreate()
