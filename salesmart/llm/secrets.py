@@ -1,6 +1,6 @@
 """Secret scan whose false positives are removed by a random forest.
 
-A pattern proposes every long token with letters and digits. Most of these are checksums, host names,
+A pattern proposes every long token with letters and digits, however many one word holds. Most of these are checksums, host names,
 file names or identifiers. A random forest, trained from labelled findings, keeps the secrets. It sees
 the token's length and character transitions, how much of it is dictionary words, whether it is part
 of a path, and the words before it.
@@ -17,7 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = r"[A-Za-z0-9+/_=.~:@-]{16,}"
+#: Characters of a token. ``=`` only pads its end; before that it separates a name from a value.
+CHARACTERS = r"A-Za-z0-9+/_.~:@\-"
+#: A name before a colon (group 1) and a long token (group 2), without the punctuation after it.
+TOKEN = rf"(?<![{CHARACTERS}])((?:[A-Za-z_]++:)?+)([{CHARACTERS}]{{16,}}?={{0,2}})(?=[.:]{{0,8}}(?![{CHARACTERS}=]))"
+#: A code point that Unicode keeps out of texts. With a digit it marks where a token begins and ends;
+#: one that stands in a text all the same is kept as ``PLAIN``.
+MARK = "\ufdd0"
+PLAIN, BEGIN, END = MARK + "0", MARK + "1", MARK + "2"
 #: Words that announce a credential, and words that announce a harmless token.
 CREDENTIAL_WORDS = "token key apikey api_key secret client_secret password passwd pwd auth authorization bearer credential access_key private_key".split()
 HARMLESS_WORDS = "commit sha sha1 sha256 md5 checksum digest hash uuid guid id revision build version etag ref order invoice tracking".split()
@@ -30,22 +37,47 @@ DICTIONARY = (
 FEATURES = ["length", "transitions", "digits", "upper", "dictionary", "path", "credential_word", "harmless_word", "distinct"]
 
 
+def _marked(text: Column) -> Column:
+    """The text with every proposed token between ``BEGIN`` and ``END``."""
+    return F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(PLAIN)), TOKEN, f"$1{BEGIN}$2{END}")
+
+
+def _unmarked(text: Column) -> Column:
+    for mark, plain in ((BEGIN, ""), (END, ""), (PLAIN, MARK)):
+        text = F.replace(text, F.lit(mark), F.lit(plain))
+    return text
+
+
+def _tokens(before: Column, word: Column) -> Column:
+    """``token`` and ``context`` of every marked token in a word."""
+    parts = F.split(word, BEGIN)
+    # What stands between the tokens names them, as in {"id":"...","api_key":"..."}.
+    between = F.transform(parts, lambda part: F.call_function("substring_index", part, F.lit(END), F.lit(-1)))
+
+    def found(part: Column, i: Column) -> Column:
+        lead = F.array_join(F.slice(between, F.greatest(i - 15, F.lit(1)), F.least(i, F.lit(16))), "")
+        field = F.regexp_extract(lead, r"[,;&?{]([^,;&?{]*[A-Za-z][^A-Za-z]*)$", 1)
+        context = F.when(field != "", field).otherwise(F.concat_ws(" ", before, lead))
+        return F.when(i > 0, F.struct(F.substring_index(part, END, 1).alias("token"), _unmarked(context).alias("context")))
+
+    return F.filter(F.transform(parts, found), lambda x: x.isNotNull())
+
+
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Key, ``position`` in words, ``token`` and ``context`` (up to three words before it)."""
-    words = F.split(F.coalesce(F.col(text), F.lit("")), r"\s+")
-    split = docs.select(key, words.alias("_words"))
-    long_word = lambda w: (F.length(w) >= 16) & w.rlike("[0-9]")
-    places = F.filter(F.transform("_words", lambda w, i: F.when(long_word(w), i)), lambda i: i.isNotNull())
-    rows = split.withColumn("_places", places).where(F.size("_places") > 0)
-    before = F.concat_ws(" ", *[F.get("_words", F.col("position") - back) for back in (3, 2, 1)])
-    found = rows.select(key, "_words", F.explode("_places").alias("position"))
-    found = found.select(key, "position", F.get("_words", F.col("position")).alias("word"), before.alias("before"))
-    # An assignment without blanks keeps its name in the same word.
-    value = F.regexp_extract("word", rf"""(?:^|[="':(,;\[<])({TOKEN})""", 1)
-    token = F.regexp_replace(F.regexp_extract(value, r"^(?:[A-Za-z_]+[=:])?(.*)$", 1), r"[.:]+$", "")
-    context = F.concat_ws(" ", "before", F.call_function("substring_index", F.col("word"), token, F.lit(1)))
-    found = found.select(key, "position", token.alias("token"), context.alias("context"))
-    return found.where((F.length("token") >= 16) & F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]"))
+    """Key, ``position`` in words, ``token`` and ``context`` of every proposed token.
+
+    The context is the field name before the token, or else up to three words before it.
+    """
+    split = docs.select(key, F.split(_marked(F.coalesce(F.col(text), F.lit(""))), r"\s+").alias("_words"))
+
+    def place(word: Column, i: Column) -> Column:
+        before = F.concat_ws(" ", *[F.get("_words", i - back) for back in (3, 2, 1)])
+        return F.when(word.contains(BEGIN), F.struct(i.alias("position"), word.alias("word"), before.alias("before")))
+
+    places = F.filter(F.transform("_words", place), lambda x: x.isNotNull())
+    found = split.select(key, F.explode(places).alias("_place")).select(key, "_place.*")
+    found = found.select(key, "position", F.explode(_tokens(F.col("before"), F.col("word"))).alias("_found")).select(key, "position", "_found.*")
+    return found.where(F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]"))
 
 
 def _mentions(words: list[str]) -> Column:

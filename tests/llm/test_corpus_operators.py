@@ -206,3 +206,16 @@ def test_only_credentials_are_masked(spark):
     masked = secrets.mask_secrets(frame(spark, texts), secrets.train(secrets.invented_findings(spark)))
     assert masked.columns == ["doc_id", "text", "lang", "score", "component"]
     assert [r.text for r in masked.orderBy("doc_id").collect()] == ['the token = "[secret]" here', *texts[1:]]
+
+
+def test_every_secret_of_a_word_is_masked(spark):
+    """The credentials are made up for this test."""
+    first, second = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432", "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"
+    texts = [
+        f'{{"session":"a1b2c3d4e5f6a7b8c9","api_key":"{first}","client_secret":"{second}"}}',
+        f"https://api.example.com/v1?token={first}&page=2",
+        f"user=anna;password={first};token={second}",
+        f"a \ufdd0 b\ufdd01 token={first}",
+    ]
+    masked = secrets.mask_secrets(frame(spark, texts), secrets.train(secrets.invented_findings(spark)))
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == [t.replace(first, "[secret]").replace(second, "[secret]") for t in texts]
