@@ -219,3 +219,17 @@ def test_every_secret_of_a_word_is_masked(spark):
     ]
     masked = secrets.mask_secrets(frame(spark, texts), secrets.train(secrets.invented_findings(spark)))
     assert [r.text for r in masked.orderBy("doc_id").collect()] == [t.replace(first, "[secret]").replace(second, "[secret]") for t in texts]
+
+
+def test_short_passwords_are_masked(spark):
+    """The passwords are made up for this test."""
+    hidden = [
+        ('password = "', "Tr0ub4dor&3", '" in the settings'),
+        ("my pwd: ", "hunter2", ", hunter21 is another word"),
+        ('{"user":"anna","password":"', "s3cr!t", '","page":"home"}'),
+        ("production.database.password=", "Winter2024!", ""),
+        ("https://api.example.com/login?user=anna&password=", "Blue42$x", "&page=2"),
+    ]
+    plain = ["The key findings and the token of thanks", "a password is required", "password = ${PASSWORD}", "Key: revenue grew"]
+    masked = secrets.mask_secrets(frame(spark, ["".join(t) for t in hidden] + plain), secrets.train(secrets.invented_findings(spark)))
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == [f"{a}[secret]{b}" for a, _, b in hidden] + plain
