@@ -5,7 +5,8 @@ word that some test item uses, and one end mark per document that keeps its leng
 uses cannot match and are not stored.
 
 A test item is searched along diagonals. If a document holds a run of the item's words, position minus
-place in the item is the same for all of them. Every window of the item nominates its two rarest words;
+place in the item is the same for all of them. Every window of the item nominates its two rarest words
+(more if some may be missing);
 their postings, shifted by their places, are intersected, and the few diagonals on which both meet are
 compared with the document word by word. So frequent words are never joined, unless an item has no
 others.
@@ -50,33 +51,40 @@ def postings(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str =
     return placed.join(bounded_broadcast(used, BROADCAST_ROWS), "word", "left_semi")
 
 
-def _rarest(items: DataFrame, index: DataFrame, window: int) -> DataFrame:
-    """``word``, ``place`` and ``item_key`` of the two rarest words of every window that can occur."""
+def _needed(length: Column, share: float) -> Column:
+    """The fewest words, one at least, that make up ``share`` of ``length`` words."""
+    return F.greatest(F.ceil(length * F.lit(share) - 1e-9), F.lit(1)).cast("int")
+
+
+def _rarest(items: DataFrame, index: DataFrame, window: int, share: float = 1.0) -> DataFrame:
+    """``word``, ``place`` and ``item_key`` of the rarest words of every window that can occur.
+
+    They are two more than may be missing, so every match holds two of them.
+    """
     counts = index.groupBy("word").agg(F.count("*").alias("n"))
     placed = items.select("item_key", F.posexplode("words").alias("place", "word")).join(counts, "word", "left")
     ranked = placed.groupBy("item_key").agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("w"))
     size = F.least(F.size("w"), F.lit(window))
     by_count = F.transform("w", lambda x: F.struct(x["n"].alias("n"), x["place"].alias("place"), x["word"].alias("word")))
     windows = F.transform(F.sequence(F.lit(1), F.size("w") - size + 1), lambda s: F.sort_array(F.slice(by_count, s, size)))
-    possible = F.filter(windows, lambda w: w[0]["n"] > 0)
-    chosen = F.flatten(F.transform(possible, lambda w: F.slice(w, 1, 2)))
+    missing = size - _needed(size, share)
+    possible = F.filter(windows, lambda w: F.get(w, missing)["n"] > 0)
+    chosen = F.flatten(F.transform(possible, lambda w: F.slice(w, F.lit(1), missing + 2)))
     return ranked.select("item_key", F.size("w").alias("length"), F.explode(F.array_distinct(chosen)).alias("c")).select("item_key", "length", "c.place", "c.word")
 
 
-def diagonals(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = 0, key: str = "doc_id") -> DataFrame:
+def diagonals(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = 0, key: str = "doc_id", share: float = 1.0) -> DataFrame:
     """Key, ``item_key``, ``length`` and ``start``: where an item may begin in a document (may be negative).
 
-    With ``slop`` the two words may stand that many words nearer or farther than in the item.
+    With ``slop`` each word may stand that many words before or after its place, and with a ``share``
+    below 1 the other words of the window may be missing.
     """
-    met = index.join(bounded_broadcast(_rarest(items, index, window), BROADCAST_ROWS), "word")
+    met = index.join(bounded_broadcast(_rarest(items, index, window, share), BROADCAST_ROWS), "word")
     met = met.select(key, "item_key", "length", "place", (F.col("position") - F.col("place")).alias("start"))
     if slop:
-        band = F.floor(F.col("start") / (2 * slop))
-        met = met.withColumn("band", F.explode(F.array(band, band + 1)))
-    else:
-        met = met.withColumn("band", F.col("start"))
-    both = met.groupBy(key, "item_key", "length", "band").agg(F.min("start").alias("start"), F.min("place").alias("a"), F.max("place").alias("b"))
-    return both.where((F.col("a") < F.col("b")) | (F.col("length") == 1)).select(key, "item_key", "length", "start").distinct()
+        met = met.withColumn("start", F.explode(F.sequence(F.col("start") - slop, F.col("start") + slop)))
+    both = met.groupBy(key, "item_key", "length", "start").agg(F.min("place").alias("a"), F.max("place").alias("b"))
+    return both.where((F.col("a") < F.col("b")) | (_needed(F.col("length"), share) == 1)).select(key, "item_key", "length", "start")
 
 
 def _aligned(docs: DataFrame, items: DataFrame, found: DataFrame, slop: int, key: str, text: str) -> DataFrame:
@@ -105,7 +113,7 @@ def phrase_matches(docs: DataFrame, index: DataFrame, items: DataFrame, window:
 
 def proximity_matches(docs: DataFrame, index: DataFrame, items: DataFrame, slop: int = 3, share: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Places where at least ``share`` of an item's words stand within ``slop`` words of their place."""
-    rows = _aligned(docs, items, diagonals(index, items, 1 << 30, slop, key), slop, key, text)
+    rows = _aligned(docs, items, diagonals(index, items, 1 << 30, slop, key, share), slop, key, text)
     near = F.size(F.filter(F.transform("words", lambda w, i: F.array_contains(F.slice("stretch", i + 1, 2 * slop + 1), w)), lambda x: x))
     found = rows.select(key, "item_id", "start", (near / F.size("words")).alias("share"))
     return found.where(F.col("share") >= share).groupBy(key, "item_id").agg(F.max_by("start", "share").alias("start"), F.max("share").alias("share"))

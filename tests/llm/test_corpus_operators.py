@@ -233,3 +233,25 @@ def test_short_passwords_are_masked(spark):
     plain = ["The key findings and the token of thanks", "a password is required", "password = ${PASSWORD}", "Key: revenue grew"]
     masked = secrets.mask_secrets(frame(spark, ["".join(t) for t in hidden] + plain), secrets.train(secrets.invented_findings(spark)))
     assert [r.text for r in masked.orderBy("doc_id").collect()] == [f"{a}[secret]{b}" for a, _, b in hidden] + plain
+
+
+def test_near_phrases_against_brute_force(spark):
+    """Items whose rare words are changed, missing or moved in the documents."""
+    items = [prose(n).split() for n in (1, 2, 5, 10, 20, 40)]
+    texts = []
+    for words in items * 6:
+        copy = [RANDOM.choice(WORDS) if RANDOM.random() < 0.15 else w for w in words]
+        copy.insert(RANDOM.randint(0, len(copy)), "inserted")
+        texts.append(" ".join([*prose(RANDOM.randint(1, 9)).split(), *copy, *prose(5).split()]))
+    items[3][0] = items[4][7] = "nowhere"
+    slop, share, expected = 2, 0.8, {}
+    for doc, words in enumerate(t.split() for t in texts):
+        for number, item in enumerate(items):
+            near = lambda s: sum(w in words[max(0, s + i - slop) : max(0, s + i + slop + 1)] for i, w in enumerate(item))
+            best = max(map(near, range(-len(item) - slop, len(words) + slop))) / len(item)
+            if best >= share:
+                expected[doc, number] = best
+    docs = frame(spark, texts)
+    benchmark = phrase_index.test_items(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    found = phrase_index.proximity_matches(docs, phrase_index.postings(docs, benchmark), benchmark, slop, share)
+    assert {(r.doc_id, r.item_id): r.share for r in found.collect()} == expected
