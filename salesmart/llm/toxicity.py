@@ -1,7 +1,6 @@
 """Toxicity from subword-bag embeddings and a linear softmax, trained jointly in numpy.
 
-A word is the average of the vectors of its character n-grams, and a passage the average of its
-words. A softmax layer scores the passage. A misspelt or inflected insult was never seen in training,
+A word is the average of the vectors of its character n-grams, and a passage the sum of its words. A softmax layer scores the passage. A misspelt or inflected insult was never seen in training,
 but it shares most n-grams, and so most of its vector, with the known one.
 
 Labels belong to texts while a single passage can make a text toxic. A text's score is therefore a
@@ -104,7 +103,7 @@ class Model:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic."""
         x = bags(texts)
-        # Averages and the layer are linear, so each n-gram needs only its share of the margin.
+        # Averages, sums and the layer are linear, so each n-gram needs only its share of the margin.
         share = self.vectors @ (self.layer[:, 1] - self.layer[:, 0])
         word = np.bincount(x.gram_word, share[x.gram], len(x.grams)) / x.grams
         margins = np.bincount(x.passage, word[x.word], len(x.text)) + self.bias[1] - self.bias[0]
