@@ -3,13 +3,14 @@
 A copied passage seldom begins and ends with the paragraph around it. Documents are therefore cut into
 short paragraphs where their own words say so: before each word pair whose hash is lower than those of
 its neighbours. A passage of fifty words is then cut alike wherever it was pasted, apart from its ends.
+This is done twice with independent hashes, as one set of cuts may leave a passage no whole paragraph.
 
 1. A paragraph is its set of five-word shingle hashes. Each band is the least of them under one hash
    function, so two paragraphs with Jaccard similarity 0.8 share one of three bands in 99 of 100 cases.
 2. Bands that hold different paragraphs are joined and the exact similarity is checked. Equal
    paragraphs need no check and count once, however many copies there are.
 3. Links are clustered into components. A cluster in several documents is repeated text; its first
-   document keeps it. Neighbouring repeated paragraphs are reported as one passage.
+   document keeps it. Neighbouring or overlapping repeated paragraphs are reported as one passage.
 
 A null text, or one of fewer than five words, has no paragraphs.
 """
@@ -31,6 +32,8 @@ from salesmart.llm.scratch import Scratch
 SHINGLE = 5
 #: A cut is the lowest of this many word pairs to each side, so paragraphs have 7 words or more.
 REACH = 6
+#: One set of cuts is made with each of these.
+SALTS = (0, 0x5851F42D4C957F2D)
 BANDS = 3
 SIMILARITY = 0.8
 #: Shorter repeated passages are chance and idiom.
@@ -41,42 +44,53 @@ BLOCK = 64
 BROADCAST_BYTES = 64 << 20
 
 
-def _cuts(words: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Whether a paragraph begins at each word."""
+def _cuts(words: np.ndarray, text: np.ndarray, salt: int) -> np.ndarray:
+    """Whether a paragraph begins at each word.
+
+    A phrase repeated over and over has many equal lowest pairs; the first and the last of them are cuts.
+    """
     n = len(words)
     highest = np.uint64(2**64 - 1)
     pair = np.full(n + REACH, highest)
-    pair[: n - 1] = np.where(text[1:] == text[:-1], mix(words[:-1] ^ (words[1:] << np.uint64(1))), highest)
+    pair[: n - 1] = np.where(text[1:] == text[:-1], mix(words[:-1] ^ (words[1:] << np.uint64(1)) ^ np.uint64(salt)), highest)
     owner = np.append(text, np.full(REACH, -1))
     lowest = pair[:n] < highest
     for k in range(1, REACH + 1):
-        same = owner[k : n + k] == text
-        lowest &= ~same | (pair[:n] < pair[k : n + k])
-        lowest[k:] &= ~same[:-k] | (pair[k:n] < pair[: n - k])
-    return lowest | np.concatenate(([True], text[1:] != text[:-1]))
+        other = owner[k : n + k] != text
+        lowest &= other | (pair[:n] <= pair[k : n + k])
+        lowest[k:] &= other[:-k] | (pair[k:n] <= pair[: n - k])
+    before, after = np.zeros(n, bool), np.zeros(n, bool)
+    for k in range(1, REACH + 1):
+        same = text[k:] == text[:-k]
+        before[k:] |= same & lowest[:-k]
+        after[:-k] |= same & lowest[k:]
+    return lowest & ~(before & after) | np.concatenate(([True], text[1:] != text[:-1]))
 
 
-def _cut_batch(keys: pa.Array, texts: pa.Array) -> list[pa.Array]:
+def _cut_batch(keys: pa.Array, texts: pa.Array) -> Iterator[list[pa.Array]]:
+    """The paragraphs of each set of cuts."""
     raw, offsets = buffer_of(texts)
     data = LOWER[raw]
     starts, ends, text = runs(~WHITE_SPACE[data], offsets)
     if len(starts) < SHINGLE:
-        return [keys.slice(0, 0), pa.array([], pa.int32()), pa.array([], pa.int32()), pa.array([], pa.list_(pa.int64()))]
+        return
     words = span_hashes(data, starts, ends)
     shingle = words[: len(words) - SHINGLE + 1].copy()
     for k in range(1, SHINGLE):
         shingle = mix(shingle) + words[k : len(words) - SHINGLE + 1 + k]
-    begin = np.flatnonzero(_cuts(words, text))
-    size = np.diff(np.append(begin, len(words)))
-    kept = size >= SHINGLE
-    begin, size = begin[kept], size[kept]
-    count = size - SHINGLE + 1
-    offset = np.concatenate(([0], np.cumsum(count)))
-    at = np.repeat(begin - offset[:-1], count) + np.arange(offset[-1])
-    # 32 bits tell the few shingles of two paragraphs apart and halve what is stored.
-    values = pa.array((mix(shingle)[at] >> np.uint64(32)).astype(np.int64).astype(np.int32), pa.int32())
-    first_word = np.searchsorted(text, text[begin], "left")
-    return [keys.take(pa.array(text[begin])), pa.array((begin - first_word).astype(np.int32)), pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offset.astype(np.int32)), values)]
+    shingle = mix(shingle)
+    for salt in SALTS:
+        begin = np.flatnonzero(_cuts(words, text, salt))
+        size = np.diff(np.append(begin, len(words)))
+        kept = size >= SHINGLE
+        begin, size = begin[kept], size[kept]
+        count = size - SHINGLE + 1
+        offset = np.concatenate(([0], np.cumsum(count)))
+        at = np.repeat(begin - offset[:-1], count) + np.arange(offset[-1])
+        # 32 bits tell the few shingles of two paragraphs apart and halve what is stored.
+        values = pa.array((shingle[at] >> np.uint64(32)).astype(np.int64).astype(np.int32), pa.int32())
+        first_word = np.searchsorted(text, text[begin], "left")
+        yield [keys.take(pa.array(text[begin])), pa.array((begin - first_word).astype(np.int32)), pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offset.astype(np.int32)), values)]
 
 
 def paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -85,8 +99,8 @@ def paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, text):
-                columns = _cut_batch(part.column(key), part.column(text))
-                yield pa.RecordBatch.from_arrays(columns, [key, "start", "size", "shingles"])
+                for columns in _cut_batch(part.column(key), part.column(text)):
+                    yield pa.RecordBatch.from_arrays(columns, [key, "start", "size", "shingles"])
 
     source = docs.select(key, text)
     return source.mapInArrow(run, f"`{key}` {source.schema[key].dataType.simpleString()}, start int, size int, shingles array<int>")
@@ -149,12 +163,16 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     named = scratch.save(named.select("content", "first", "last", F.coalesce("component", "content").alias("cluster")), "contents")
     clusters = named.groupBy("cluster").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
     repeated = named.select("content", "cluster").join(clusters.select("cluster", "first"), "cluster")
-    marked = found.select(key, "start", "size", "content").join(repeated, "content")
-    in_text = Window.partitionBy(key).orderBy("start")
-    gap = F.coalesce(F.col("start") != F.lag(F.col("start") + F.col("size")).over(in_text), F.lit(True))
-    runs_ = marked.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_text))
-    taken = F.sum(F.when(F.col("first") < F.col(key), F.col("size")).otherwise(0))
-    passages = runs_.groupBy(key, "run").agg(F.min("start").alias("start"), F.sum("size").alias("size"), taken.alias("removed"), F.min("first").alias("first"))
+    marked = found.select(key, "start", (F.col("start") + F.col("size")).alias("end"), "content").join(repeated, "content")
+    in_text = Window.partitionBy(key).orderBy("start", "end")
+    before = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True))
+    # Words of overlapping paragraphs count once.
+    held = F.when(F.col("first") < F.col(key), F.col("end"))
+    fresh = F.greatest(held - F.greatest(F.col("start"), F.max(held).over(before)), F.lit(0))
+    runs_ = marked.withColumns({"gap": gap.cast("int"), "fresh": F.when(held.isNull(), 0).otherwise(fresh)}).withColumn("run", F.sum("gap").over(in_text))
+    size = (F.max("end") - F.min("start")).cast("long")
+    passages = runs_.groupBy(key, "run").agg(F.min("start").alias("start"), size.alias("size"), F.sum("fresh").alias("removed"), F.min("first").alias("first"))
     return passages.where(F.col("size") >= PASSAGE_WORDS).drop("run")
 
 

@@ -255,3 +255,16 @@ def test_near_phrases_against_brute_force(spark):
     benchmark = phrase_index.test_items(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
     found = phrase_index.proximity_matches(docs, phrase_index.postings(docs, benchmark), benchmark, slop, share)
     assert {(r.doc_id, r.item_id): r.share for r in found.collect()} == expected
+
+
+def test_short_and_repetitive_passages_are_found(spark):
+    draw = random.Random(11)
+    words = lambda n: " ".join(draw.choices(WORDS, k=n))
+    passages = [words(51) for _ in range(400)] + [" ".join([words(4)] * 10) for _ in range(20)]
+    texts = [f"{words(30)} {p} {words(30)}" for p in passages for _ in range(2)]
+    rows = repeated_passages.repeated_passages(frame(spark, texts)).collect()
+    found = {r.doc_id // 2 for r in rows}
+    assert len(found & set(range(400))) >= 398 and found >= set(range(400, 420))
+    assert all(r.removed == (r["size"] if r.doc_id % 2 else 0) for r in rows)
+    # Paragraphs that are 80 % alike may hold a few words of what surrounds the passage.
+    assert max(r["size"] for r in rows) <= 51 / repeated_passages.SIMILARITY
