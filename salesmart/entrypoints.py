@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import merge
 from salesmart.operators.current import current_state
 from salesmart.operators.joins import hot_keys
+from salesmart.plans import catalog
 from salesmart.plans import contracts as C
 from salesmart.plans import customers as cust
 from salesmart.plans import dimensions as dims
@@ -23,7 +24,7 @@ from salesmart.plans import warehouse as wh
 from salesmart.plans.facts import build_fact_sales, orphan_lines
 from salesmart.plans.state import LakeState
 from salesmart.sources.lake import LANDING_COLUMNS, Lake, landed_after, landed_by, landing_date
-from salesmart.storage import new_work_dir, replace_table, write_table
+from salesmart.storage import new_work_dir, publish, write_table
 
 EXECUTION_DATE = dt.date(2025, 1, 10)
 CALENDAR_START = dt.date(1750, 1, 1)
@@ -58,7 +59,7 @@ def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     if table == C.FACT_SALES.name:
         warehouse.append_fact(rows)
     else:
-        warehouse.merge_dimension(rows, C.BY_NAME[table], run_tag="build")
+        warehouse.merge_dimension(rows, C.BY_NAME[table])
     return warehouse.read_or_empty(table)
 
 
@@ -412,7 +413,7 @@ def scd1_upsert_customers(
 ) -> DataFrame:
     """Type-1 upsert of the customers landed in (d1, d2] into a stored table holding the d1 state.
 
-    The stored table is replaced from a staged merge result; the result is read back.
+    The merge result becomes the table's next version, which is read back.
     """
     target, incoming = _customer_batches(spark, lake_dir, d1, d2)
 
@@ -420,10 +421,8 @@ def scd1_upsert_customers(
         return df.select(*CUSTOMER_SCD1_COLUMNS, landing_date().alias("landed_on"))
 
     store = new_work_dir(spark, "scd1") + "/customers"
-    write_table(project(target), store)
-    return replace_table(
-        spark, lambda: merge.upsert(spark.read.parquet(store), project(incoming), "customer_id"), store, tag=f"upsert-{d2}"
-    )
+    stored = publish(project(target), store, tag=str(d1))
+    return publish(merge.upsert(stored, project(incoming), "customer_id"), store, tag=str(d2))
 
 
 CUSTOMER_TRACKED = [
@@ -454,7 +453,7 @@ def customer_history(spark: SparkSession, lake_dir: str) -> DataFrame:
 def scd2_customer_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Type-2 customer history, written to its history table and read back."""
     target = new_work_dir(spark, "history") + "/customer_history"
-    return replace_table(spark, lambda: customer_history(spark, lake_dir), target, tag="rebuild")
+    return publish(customer_history(spark, lake_dir), target)
 
 
 def scd2_product_history(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -471,14 +470,20 @@ def sales_by_customer_city_as_of(spark: SparkSession, lake_dir: str) -> DataFram
 
 # --- warehouse ----------------------------------------------------------------------------------
 
-WAREHOUSE_TABLES = [c.name for c in C.DIMENSIONS] + [C.FACT_SALES.name]
+WAREHOUSE_TABLES = list(wh.LOADED)
 
 
-def warehouse_ddl(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Create the seven warehouse tables (if absent) in a new catalog database; list their columns."""
-    root = new_work_dir(spark, "warehouse")
-    database = "salesmart_" + root.rsplit("-", 1)[-1]
-    return wh.create_tables(spark, root, database)
+def warehouse_ddl(spark: SparkSession, lake_dir: str, execution_date: dt.date = EXECUTION_DATE) -> DataFrame:
+    """Load everything landed into a new warehouse, declare its seven tables in a new catalog database,
+    and list their columns with the rows found by name."""
+    lake = Lake(spark, lake_dir)
+    warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    days = wh.landing_dates(lake, ["customers", "invoices", "invoice_lines"])
+    wh.refresh(lake, warehouse, days[-1] if days else execution_date, execution_date)
+    wh.load_calendar(warehouse, dt.date(days[0].year, 1, 1) if days else execution_date, execution_date)
+    database = "salesmart_" + warehouse.root.rsplit("-", 1)[-1]
+    catalog.register(warehouse, database)
+    return catalog.columns(spark, database)
 
 
 def warehouse_refresh_one_day(
@@ -513,7 +518,7 @@ def fact_append_idempotent(
     warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
     for day in (d1, d2, d2):
         state = LakeState(lake, day)
-        warehouse.append_fact(wh.fact_for_lines(state, wh.driving_lines(lake, state, day), day=day), run_tag=f"fact-{day}")
+        warehouse.append_fact(wh.fact_for_lines(state, wh.driving_lines(lake, state, day), after=day - dt.timedelta(days=1)))
     return warehouse.read_or_empty(C.FACT_SALES.name)
 
 

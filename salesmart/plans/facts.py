@@ -82,12 +82,12 @@ def fact_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def skew_keys(state: LakeState, day=None) -> tuple[list, list]:
-    """Hot customers (by invoice rows) and hot items (by line rows) of a state's raw tables, or of
-    one day's batches when ``day`` is given."""
+def skew_keys(state: LakeState, after=None) -> tuple[list, list]:
+    """Hot customers (by invoice rows) and hot items (by line rows) of a state's raw tables, or of the
+    batches landed later than ``after``."""
 
     def rows(table):
-        return state.rows(table) if day is None else state.lake.batch(table, day)
+        return state.rows(table) if after is None else state.lake.batch(table, state.as_of, after)
 
     return (
         hot_keys(rows("invoices").select("customer_id"), "customer_id"),

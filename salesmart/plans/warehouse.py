@@ -1,23 +1,23 @@
 """The warehouse: sinks, refreshes and maintenance.
 
-Tables live as Parquet folders under one warehouse root (optionally registered in a catalog by
-:func:`create_tables`).
-
-* Dimensions are merged by key (type-1 upsert). The merged result is written to a staging folder,
-  the dimension is overwritten from it and the staging folder is removed last; an interrupted
-  refresh is completed from its staged result (see :func:`salesmart.storage.replace_table`).
-* The fact is append-only, partitioned by ``month_key``. New rows are anti-joined against the
-  stored keys of their range (Parquet statistics keep that read small), so rerunning a
-  day, or a refresh stopped after its append committed, adds nothing. Each month of an append is
-  written as about one file per ``rows_per_file`` rows.
+Every table is a versioned table (:mod:`salesmart.storage`) in a folder under one warehouse root, which
+:func:`salesmart.plans.catalog.register` makes readable by name.
+
+* Dimensions are merged by key (type-1 upsert); the merged result becomes the next version in one step.
+* The fact is append-only, partitioned by ``month_key``. The first load becomes visible as a whole. Later
+  ones add files to the current version, without the lines that are stored already, so a load that
+  stopped halfway is completed by running it again.
+* ``load_log`` records every finished load. It decides what a refresh has to cover: everything before the
+  first finished load, and afterwards all landing dates since the last one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.current import newest_per_key, version_order
@@ -29,106 +29,96 @@ from salesmart.plans.dimensions import dim_delivery_method, dim_promotion, dim_s
 from salesmart.plans.facts import build_fact_sales, fact_columns, fact_rows, invoice_headers, skew_keys
 from salesmart.plans.state import LakeState
 from salesmart.sources.lake import LANDING_COLUMNS, Lake, landing_date
-from salesmart.storage import (
-    finish_replacement,
-    has_rows_stored,
-    read_parquet_or_none,
-    remove_own_path,
-    replace_table,
-    staging_path,
-    write_table,
-)
+from salesmart.storage import publish, published, remove_own_path, staging_path, write_table
 
 FILES_PER_MONTH = 4
 ROWS_PER_FILE = 5_000_000
+LOG = "load_log"
+LOG_SCHEMA = "run_date date, table_name string, inserted bigint, replaced bigint, total bigint"
+#: The tables that a refresh loads, in order.
+LOADED = tuple(c.name for c in C.DIMENSIONS) + (C.FACT_SALES.name,)
 
 
-def month_file_counts(spark: SparkSession, rows: DataFrame, rows_per_file: int, cap: int | None = None) -> DataFrame:
-    """``(month_key, __files)``: how many files each month of ``rows`` is written as.
-
-    One row per month (bounded by the calendar), so it is collected and broadcast.
-    """
+def files_by_month(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` so that each month is written as one file per ``ROWS_PER_FILE`` rows, and as at most
+    ``FILES_PER_MONTH``. The months' counts are bounded by the calendar, so they are collected."""
     counts = rows.groupBy("month_key").count().collect()
-    files = [(r["month_key"], max(1, min(cap or 1 << 30, -(-r["count"] // rows_per_file)))) for r in counts]
-    return F.broadcast(spark.createDataFrame(files, "month_key int, __files int"))
-
-
-def spread_by_month(spark: SparkSession, rows: DataFrame, key_cols, rows_per_file: int, cap: int | None = None) -> DataFrame:
-    """Repartition ``rows`` so each month is written by ``ceil(rows / rows_per_file)`` tasks (at
-    most ``cap``), each task holding one month: files stay large and a big month is not funnelled
-    through a few tasks."""
-    files = month_file_counts(spark, rows, rows_per_file, cap)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.col("__files"))
-    return rows.join(files, "month_key").repartition(F.col("month_key"), spread).drop("__files")
+    files = [(r["month_key"], min(FILES_PER_MONTH, -(-r["count"] // ROWS_PER_FILE))) for r in counts]
+    known = F.broadcast(spark.createDataFrame(files, "month_key int, __files int"))
+    spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c != "month_key"]), F.col("__files"))
+    return rows.join(known, "month_key").repartition(F.col("month_key"), spread).select(*rows.columns)
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rows_per_file = rows_per_file
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame | None:
-        """A stored table (read with its contract's schema when it has one), or None if absent."""
-        contract = C.BY_NAME.get(table)
-        finish_replacement(self.spark, self.path(table), contract.partition_by if contract else ())
-        if contract is None:
-            return read_parquet_or_none(self.spark, self.path(table))
-        if not has_rows_stored(self.spark, self.path(table)):
+        """A stored table (read with its contract's schema when it has one), or None before its first
+        load. Reading changes nothing."""
+        version = published(self.spark, self.path(table))
+        if version is None:
             return None
-        return self.spark.read.schema(contract.schema).parquet(self.path(table))
+        contract = C.BY_NAME.get(table)
+        reader = self.spark.read.schema(contract.schema) if contract else self.spark.read
+        return reader.parquet(version.path)
 
     def read_or_empty(self, table: str) -> DataFrame:
         """A stored warehouse table, or an empty frame of its contract when nothing is stored."""
         df = self.read(table)
         return df if df is not None else self.spark.createDataFrame([], C.BY_NAME[table].schema)
 
-    def merge_dimension(self, rows: DataFrame, contract: C.Contract, run_tag: str, unique: bool = True) -> None:
-        """Upsert ``rows`` into the dimension by its key, through a staged result.
+    def merge_dimension(self, rows: DataFrame, contract: C.Contract, unique: bool = True) -> tuple[int, int]:
+        """Upsert ``rows`` into the dimension by its key; returns how many rows came and are stored now.
 
         ``unique`` states that ``rows`` has one row per key (true for rows built from the current
-        state), which skips the key check. An interrupted merge is completed before this one begins,
-        so no run can build on a half-written dimension.
+        state), which skips the key check. Both counts are taken while the table is written.
         """
         C.check_schema(rows, contract)
-
-        def merged() -> DataFrame:
-            stored = self.read(contract.name)
-            return rows if stored is None else upsert(C.conform(stored, contract), rows, list(contract.key), validate=not unique)
-
-        replace_table(self.spark, merged, self.path(contract.name), tag=run_tag, partition_by=contract.partition_by)
-
-    def append_fact(self, rows: DataFrame, run_tag: str = "append") -> None:
+        stored = self.read(contract.name)
+        merged = rows.withColumn("__came", F.lit(1))
+        if stored is not None:
+            kept = C.conform(stored, contract).withColumn("__came", F.lit(0))
+            merged = upsert(kept, merged, list(contract.key), validate=not unique)
+        seen = Observation()
+        merged = merged.observe(seen, F.sum("__came").alias("came"), F.count(F.lit(1)).alias("total"))
+        publish(merged.drop("__came"), self.path(contract.name), partition_by=contract.partition_by)
+        return seen.get["came"] or 0, seen.get["total"]
+
+    def append_fact(self, rows: DataFrame) -> None:
         """Append fact rows whose key is not stored yet.
 
-        The candidate rows are computed once into a staging folder (which also cuts their lineage).
-        Stored keys are read for all months, since an invoice may have moved to another one, but only
-        between the lowest and highest new key: keys rise with time, so Parquet skips most row groups.
-        A rerun adds nothing, and one after a half-committed append adds what is missing. Each month is
-        written as about one file per ``rows_per_file`` rows.
+        Each month of the new rows is written as files of the session's advisory partition size. An
+        append to a stored fact first computes the candidate rows into a staging folder. Their lowest and
+        highest key bound the read of stored keys (of all months, since an invoice may have moved to
+        another one): keys rise with time, so Parquet skips most row groups.
         """
         C.check_schema(rows, C.FACT_SALES)
-        target = self.path(C.FACT_SALES.name)
-        stage = staging_path(target, run_tag)
-        write_table(C.conform(rows, C.FACT_SALES), stage)
+        rows = C.conform(rows, C.FACT_SALES)
+        version = published(self.spark, self.path(C.FACT_SALES.name))
+        if version is None:
+            publish(rows.hint("rebalance", "month_key"), self.path(C.FACT_SALES.name), partition_by=("month_key",))
+            return
+        stage = staging_path(self.path(C.FACT_SALES.name), uuid.uuid4().hex)
+        write_table(rows, stage)
         staged = self.spark.read.schema(C.FACT_SALES.schema).parquet(stage)
-        stored = self.read(C.FACT_SALES.name)
-        if stored is not None:
-            span = staged.agg(F.min("invoice_line_key").alias("low"), F.max("invoice_line_key").alias("high")).first()
-            keys = stored.select("invoice_line_key").where(F.col("invoice_line_key").between(span["low"], span["high"]))
-            staged = staged.join(keys, "invoice_line_key", "left_anti")
-        (
-            spread_by_month(self.spark, staged, ["invoice_line_key"], self.rows_per_file)
-            .select(*C.FACT_SALES.columns)
-            .write.mode("append")
-            .partitionBy("month_key")
-            .parquet(target)
-        )
+        span = staged.agg(F.min("invoice_line_key").alias("low"), F.max("invoice_line_key").alias("high")).first()
+        if span["low"] is not None:
+            keys = self.read(C.FACT_SALES.name).select("invoice_line_key")
+            stored = keys.where(F.col("invoice_line_key").between(span["low"], span["high"]))
+            new = staged.join(stored, "invoice_line_key", "left_anti").select(*C.FACT_SALES.columns)
+            write_table(new.hint("rebalance", "month_key"), version.path, ("month_key",), mode="append")
         remove_own_path(self.spark, stage)
 
+    def compact_fact(self) -> DataFrame:
+        """Rewrite the fact so that each month holds few files; readers of the old files are not disturbed."""
+        fact = self.read(C.FACT_SALES.name)
+        return publish(files_by_month(self.spark, fact), self.path(C.FACT_SALES.name), partition_by=("month_key",))
+
     def row_counts(self, tables) -> DataFrame:
         rows = []
         for t in tables:
@@ -136,24 +126,28 @@ class Warehouse:
             rows.append((t, 0 if df is None else df.count()))
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
+    def load_log(self) -> DataFrame:
+        """One row per finished load and table: keys new to the table, stored keys written again, and the
+        rows stored afterwards."""
+        log = self.read(LOG)
+        return log if log is not None else self.spark.createDataFrame([], LOG_SCHEMA)
 
-def create_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """Create the seven warehouse tables, if absent, in ``database`` with data under ``root``.
+    def log_load(self, run_date: dt.date, counts: dict[str, tuple[int, int]]) -> None:
+        """Record a finished load from each table's rows written and rows stored.
 
-    Returns one row per column as the catalog reports it, with the contract's NOT NULL flags.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    rows = []
-    for contract in C.WAREHOUSE:
-        table = f"{database}.{contract.name}"
-        spark.sql(C.create_table_sql(contract, table, f"{root.rstrip('/')}/{contract.name}"))
-        for col in spark.catalog.listColumns(contract.name, database):
-            rows.append(
-                (contract.name, col.name, col.dataType, col.name in contract.required, bool(col.isPartition))
-            )
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, data_type string, required boolean, is_partition boolean"
-    )
+        New keys are counted against the last finished load, not against what an attempt that stopped had
+        stored already. A date that is already recorded keeps its record.
+        """
+        log = self.load_log().collect()
+        before = {r["table_name"]: r["total"] for r in sorted(log, key=lambda r: r["run_date"])}
+        known = {r["table_name"] for r in log if r["run_date"] == run_date}
+        rows = []
+        for table, (written, total) in counts.items():
+            inserted = total - before.get(table, 0)
+            if table not in known:
+                rows.append((run_date, table, inserted, max(0, written - inserted), total))
+        if rows:
+            publish(self.spark.createDataFrame([*map(tuple, log), *rows], LOG_SCHEMA).coalesce(1), self.path(LOG), tag=str(run_date))
 
 
 # --- building the rows of one refresh -----------------------------------------------------------
@@ -162,17 +156,18 @@ def create_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
 def load_calendar(warehouse: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     """Write the calendar dimension for ``start``..``end`` (replacing any earlier calendar)."""
     rows = C.check_schema(dim_date(warehouse.spark, start, end), C.DIM_DATE)
-    return replace_table(warehouse.spark, lambda: rows, warehouse.path(C.DIM_DATE.name), tag=f"dim_date-{end}")
+    return publish(rows, warehouse.path(C.DIM_DATE.name))
 
 
-def driving_lines(lake: Lake, state: LakeState, day: dt.date) -> DataFrame:
-    """Current lines (as of ``day``) that landed on ``day`` or whose invoice did.
+def driving_lines(lake: Lake, state: LakeState, day: dt.date, after: dt.date | None = None) -> DataFrame:
+    """Current lines (as of ``day``) that landed on ``day``, or whose invoice did; with ``after``, those
+    of all landing dates later than that.
 
     Only rows of the touched lines are versioned, so a daily run reads the lines table once and
     shuffles one day's worth of keys.
     """
-    batch_lines = lake.batch("invoice_lines", day).select("invoice_line_id").distinct()
-    batch_invoices = lake.batch("invoices", day).select("invoice_id").distinct()
+    batch_lines = lake.batch("invoice_lines", day, after).select("invoice_line_id").distinct()
+    batch_invoices = lake.batch("invoices", day, after).select("invoice_id").distinct()
     rows = state.rows("invoice_lines")
     of_batch_invoices = rows.join(batch_invoices, "invoice_id", "left_semi").select("invoice_line_id")
     touched = batch_lines.unionByName(of_batch_invoices)
@@ -183,16 +178,12 @@ def driving_lines(lake: Lake, state: LakeState, day: dt.date) -> DataFrame:
     return flagged.where(F.col("__l").isNotNull() | F.col("__i").isNotNull()).drop("__l", "__i")
 
 
-def fact_for_lines(
-    state: LakeState, lines: DataFrame, match: str = "date", split_skew: bool = True, day: dt.date | None = None
-) -> DataFrame:
+def fact_for_lines(state: LakeState, lines: DataFrame, match: str = "date", after: dt.date | None = None) -> DataFrame:
     """Fact rows of given current lines, with every lookup restricted to the keys they use.
 
-    With ``day``, hot keys are looked for in that day's batches only (one partition of the lake).
+    With ``after``, hot keys are looked for in the batches landed later than that only.
     """
-    hot_c, hot_i = ([], [])
-    if split_skew:
-        hot_c, hot_i = skew_keys(state, day)
+    hot_c, hot_i = skew_keys(state, after)
     invoices = state.current_of("invoices", lines.select("invoice_id"))
     customers = state.current_of("customers", invoices.select(F.col("customer_id")))
     items = state.current_of("stock_items", lines.select("stock_item_id"))
@@ -209,15 +200,15 @@ DIMENSION_SOURCES = {
 }
 
 
-def dimension_updates(lake: Lake, state: LakeState, day: dt.date, execution_date: dt.date) -> dict[str, DataFrame]:
-    """Dimension rows of the keys that have a row landed on ``day``.
+def dimension_updates(lake: Lake, state: LakeState, after: dt.date, execution_date: dt.date) -> dict[str, DataFrame]:
+    """Dimension rows of the keys that have a row landed later than ``after``, by the state's date.
 
-    Dimensions whose source table has no row in that day's batch are left out; the check reads
-    one landing partition and stops at the first row.
+    Dimensions whose source table has no such row are left out; the check reads those landing
+    partitions only and stops at the first row.
     """
 
     def keys(table, key):
-        return lake.batch(table, day).select(key)
+        return lake.batch(table, state.as_of, after).select(key)
 
     touched = {name for name, (table, key) in DIMENSION_SOURCES.items() if not keys(table, key).isEmpty()}
     builders = {
@@ -248,36 +239,39 @@ def refresh(
     warehouse: Warehouse,
     run_date: dt.date,
     execution_date: dt.date,
-    full: bool | None = None,
+    tables: Sequence[str] = LOADED,
     after_write: Callable[[str], None] | None = None,
 ) -> list[str]:
-    """Refresh the warehouse for one ingestion date; returns the tables written, in order.
+    """Bring ``tables`` up to everything landed by ``run_date``; returns their names in order.
 
-    ``full`` (default: when the warehouse holds no fact yet) builds everything from the state as of
-    ``run_date``; otherwise only keys and lines touched by that day's batches are processed.
+    The load log decides what that takes. Before the first finished load, everything is built from the
+    state as of ``run_date``, also when an earlier attempt had stored some of it. Afterwards only keys and
+    lines with a row landed since the last finished load are processed. Repeating a date covers the same
+    landing dates again and adds only what is missing. A date before the last finished load has nothing
+    to add: it would only bring back older rows, so it is refused.
     ``after_write`` is called with each table name once it is written.
     """
-    state = LakeState(lake, run_date)
-    if full is None:
-        full = warehouse.read(C.FACT_SALES.name) is None
-    if full:
-        dims = build_dimensions(state, execution_date)
-        fact = build_fact_sales(state)
-    else:
-        dims = dimension_updates(lake, state, run_date, execution_date)
-        fact = fact_for_lines(state, driving_lines(lake, state, run_date), day=run_date)
-    written = []
-    for contract in C.DIMENSIONS:
-        if contract.name in dims:
-            warehouse.merge_dimension(dims[contract.name], contract, run_tag=str(run_date))
-        written.append(contract.name)
+    wanted = [t for t in LOADED if t in tables]
+    finished = warehouse.load_log().where(F.col("table_name").isin(wanted)).groupBy("run_date").count()
+    dates = [r["run_date"] for r in finished.where(F.col("count") == len(wanted)).collect()]
+    if max(dates, default=run_date) > run_date:
+        raise ValueError(f"{run_date} is before the last finished load, {max(dates)}")
+    after = max((d for d in dates if d < run_date), default=None)
+    state, counts = LakeState(lake, run_date), {}
+    dims = build_dimensions(state, execution_date) if after is None else dimension_updates(lake, state, after, execution_date)
+    for name in wanted:
+        if name in dims:
+            counts[name] = warehouse.merge_dimension(dims[name], C.BY_NAME[name])
+        elif name == C.FACT_SALES.name:
+            lines = None if after is None else driving_lines(lake, state, run_date, after)
+            warehouse.append_fact(build_fact_sales(state) if lines is None else fact_for_lines(state, lines, after=after))
+            counts[name] = (0, warehouse.read(name).count())
+        else:
+            counts[name] = (0, warehouse.read_or_empty(name).count())
         if after_write:
-            after_write(contract.name)
-    warehouse.append_fact(fact, run_tag=f"fact-{run_date}")
-    written.append(C.FACT_SALES.name)
-    if after_write:
-        after_write(C.FACT_SALES.name)
-    return written
+            after_write(name)
+    warehouse.log_load(run_date, counts)
+    return wanted
 
 
 def landing_dates(lake: Lake, tables) -> list[dt.date]:
@@ -335,21 +329,6 @@ def backfill_fact(lake: Lake, match: str = "date") -> DataFrame:
     return C.check_schema(fact_columns(rows), C.FACT_SALES)
 
 
-def compact_partitions(
-    spark: SparkSession, path: str, tag: str, files_per_month: int = FILES_PER_MONTH, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Rewrite a month-partitioned table so each month holds at most ``files_per_month`` files
-    (fewer when the month has fewer than ``rows_per_file`` rows per file)."""
-
-    def layout(df: DataFrame) -> DataFrame:
-        keys = [c for c in df.columns if c != "month_key"]
-        return spread_by_month(spark, df, keys, rows_per_file, cap=files_per_month).select(*df.columns)
-
-    return replace_table(spark, lambda: spark.read.parquet(path), path, tag=tag, partition_by=("month_key",), layout=layout)
-
-
-
-
 def replay_refreshes(
     lake: Lake, warehouse: Warehouse, execution_date: dt.date, dates: list[dt.date] | None = None
 ) -> None:

@@ -114,9 +114,10 @@ class Lake:
             self._cache[table] = self.spark.read.parquet(self.path(table))
         return self._cache[table]
 
-    def batch(self, table: str, day: dt.date) -> DataFrame:
-        """The rows of one landing date."""
-        return self.table(table).where(landed_on(day))
+    def batch(self, table: str, day: dt.date, after: dt.date | None = None) -> DataFrame:
+        """The rows of one landing date, or of all landing dates later than ``after`` up to ``day``."""
+        landed = landed_on(day) if after is None else landed_after(after) & landed_by(day)
+        return self.table(table).where(landed)
 
     def as_of(self, table: str, day: dt.date | None) -> DataFrame:
         """Rows landed on or before ``day`` (all rows when ``day`` is None)."""

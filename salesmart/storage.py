@@ -1,18 +1,20 @@
-"""Paths and durable table writes.
+"""Paths and versioned tables.
 
-Jobs that need scratch space (staging tables, stream checkpoints, lakes built by a job) place it
-under the cluster's shared checkpoint folder, read from the session's ``spark.checkpoint.dir``;
-never under a machine-local temporary folder.
+Jobs that need scratch space (stream checkpoints, lakes built by a job) place it under the cluster's
+shared checkpoint folder, read from the session's ``spark.checkpoint.dir``; never under a machine-local
+temporary folder.
 
-:func:`replace_table` overwrites a Parquet table with a result that may be computed from the same
-table. The result is first written to a staging folder, a marker names it as complete, the target is
-overwritten from it, and marker and folder are removed. Whatever step a run stops at, the next
-replacement or read finds either the old table or the marker, and finishes the copy first.
+A versioned table is a folder with one folder of Parquet files per version. :func:`publish` writes a new
+version and then creates an empty file that bears its name; the version named last is the table. Creating
+an empty file is one atomic step on every store, so a run cut anywhere leaves the old table or the new
+one, and readers write nothing. New content may be computed from the version it replaces. Earlier
+versions stay for the readers that still use them; one job at a time may write a table.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -41,16 +43,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run (staging folders only)."""
     if "/_staging/" not in path:
@@ -79,50 +71,35 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrit
     w.parquet(path)
 
 
-def has_rows_stored(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a Parquet table, with or without Spark's optional ``_SUCCESS`` marker."""
-    df = read_parquet_or_none(spark, path)
-    return df is not None and bool(df.inputFiles())
+class Version(NamedTuple):
+    path: str
+    tag: str
 
 
-def _pending_marker(target: str) -> str:
-    return staging_path(target, "PENDING")
+def published(spark: SparkSession, table: str) -> Version | None:
+    """The newest version of the table in folder ``table``, or None before the first."""
+    fs, names = _fs_path(spark, f"{table.rstrip('/')}/_published")
+    if not fs.exists(names):
+        return None
+    newest = max((status.getPath().getName() for status in fs.listStatus(names)), default=None)
+    return newest and Version(f"{table.rstrip('/')}/{newest}", newest.split("_")[1])
 
 
-def finish_replacement(spark: SparkSession, target: str, partition_by=(), layout=None) -> None:
-    """Complete a replacement of ``target`` that stopped after its new content was staged.
+def publish(df: DataFrame, table: str, tag: str = "", partition_by=()) -> DataFrame:
+    """Make ``df`` the new version of ``table`` and return it as stored.
 
-    The marker names the staged copy. It exists only from the moment that copy is complete until the
-    target equals it, so a copy without a marker is never used.
-    """
-    fs, marker = _fs_path(spark, _pending_marker(target))
-    if not fs.exists(marker):
-        return
-    stream = fs.open(marker)
-    stage = stream.readUTF()
-    stream.close()
-    staged = spark.read.parquet(stage)
-    write_table((layout or (lambda df: df))(staged).select(*staged.columns), target, partition_by)
-    fs.delete(marker, False)
-    remove_own_path(spark, stage)
-
-
-def replace_table(spark: SparkSession, build, target: str, tag: str, partition_by=(), layout=None) -> DataFrame:
-    """Replace ``target`` with ``build()`` through a staged copy; return the new table.
-
-    ``build`` is a callable returning the new content (it may read ``target``); ``tag`` names the run.
-    An earlier replacement that was interrupted is completed first, whichever run it belonged to.
-    ``layout`` (a DataFrame -> DataFrame repartitioning) is applied to both writes.
+    ``tag`` (without underscores) says what the version holds, such as the date it was brought up to; it
+    becomes valid together with the rows.
     """
-    finish_replacement(spark, target, partition_by, layout)
-    stage = staging_path(target, f"{tag}-{uuid.uuid4().hex[:12]}")
-    write_table((layout or (lambda df: df))(build()), stage, partition_by)
-    fs, marker = _fs_path(spark, _pending_marker(target))
-    stream = fs.create(marker, True)
-    stream.writeUTF(stage)
-    stream.close()
-    finish_replacement(spark, target, partition_by, layout)
-    return spark.read.parquet(target)
+    spark = df.sparkSession
+    before = published(spark, table)
+    number = int(before.path.rpartition("/v")[2].split("_")[0]) + 1 if before else 1
+    name = f"v{number:08d}_{tag}_{uuid.uuid4().hex[:12]}"
+    path = f"{table.rstrip('/')}/{name}"
+    write_table(df, path, partition_by)
+    fs, marker = _fs_path(spark, f"{table.rstrip('/')}/_published/{name}")
+    fs.createNewFile(marker)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from salesmart import entrypoints as E
 from salesmart.functions.text import normalize_name_text
 from salesmart.plans import contracts as C
-from salesmart.plans.warehouse import create_tables
+from salesmart.plans import catalog
+from salesmart.plans.warehouse import Warehouse
 from salesmart.sources import files
 from salesmart.sources.ingest import IngestArgumentError, LoadSpec
 from tests.conftest import data_dir
@@ -76,13 +77,15 @@ def test_schema_gate_names_every_bad_column(spark):
 
 
 def test_ddl_creates_the_warehouse_with_required_columns(spark, scratch):
-    cols = create_tables(spark, scratch, "salesmart_ddl_test")
+    catalog.register(Warehouse(spark, scratch), "salesmart_ddl_test")
+    cols = catalog.columns(spark, "salesmart_ddl_test")
     rows = {(r.table_name, r.column_name): r for r in cols.collect()}
     assert {t for t, _ in rows} == {c.name for c in C.WAREHOUSE}
     assert rows[("fact_sales", "month_key")].is_partition
     assert rows[("dim_customer", "delivery_country")].required
-    again = create_tables(spark, scratch, "salesmart_ddl_test")
-    assert again.count() == cols.count()
+    assert {r.row_count for r in rows.values()} == {0}
+    catalog.register(Warehouse(spark, scratch), "salesmart_ddl_test")
+    assert catalog.columns(spark, "salesmart_ddl_test").count() == cols.count()
 
 
 def test_name_duplicates_match_brute_force(spark):

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import storage
+from salesmart.plans import catalog
 from salesmart.plans import contracts as C
 from salesmart.plans import warehouse as wh
+from salesmart.plans.facts import build_fact_sales
+from salesmart.plans.state import LakeState
 from salesmart.sources.lake import TABLE_KEYS, Lake, landed_by, landing_date
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, rows_of_spark
@@ -56,37 +59,113 @@ VAN, POST, COURIER = (1, "Van", 2025, 1, 10), (2, "Post", 2025, 1, 10), (2, "Cou
 TRUCK = (3, "Truck", 2025, 1, 12)
 
 
-@pytest.mark.parametrize("stop", ["stage", "target", "clean-up"])
-@pytest.mark.parametrize("rerun_first", [True, False])
-def test_no_row_is_lost_when_a_merge_stops(spark, scratch, monkeypatch, stop, rerun_first):
+@pytest.mark.parametrize("stop", ["before the files", "amid the files", "before the marker", "after the marker"])
+def test_a_stopped_merge_leaves_the_old_or_the_new_table(spark, scratch, monkeypatch, stop):
     store = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
     rows = lambda *r: spark.createDataFrame(list(r), C.DIM_DELIVERY_METHOD.schema)
-    merge = lambda day, *r: store.merge_dimension(rows(*r), C.DIM_DELIVERY_METHOD, day)
-    merge("d1", VAN, POST)
-    target = store.path("dim_delivery_method")
-    real_write, real_remove = storage.write_table, storage.remove_own_path
+    merge = lambda *r: store.merge_dimension(rows(*r), C.DIM_DELIVERY_METHOD)
+    read = lambda: sorted(map(tuple, store.read("dim_delivery_method").collect()))
+    merge(VAN, POST)
+    reader = store.read("dim_delivery_method")
+    real_write, real_path = storage.write_table, storage._fs_path
 
     def write(df, path, *rest, **named):
-        if (stop, path == target) in (("stage", False), ("target", True)):
-            real_write(df.limit(0), path, *rest, **named)
+        if stop == "before the files":
+            raise InterruptedError
+        real_write(df.limit(1) if stop == "amid the files" else df, path, *rest, **named)
+        if stop == "amid the files":
+            os.remove(os.path.join(path, "_SUCCESS"))
             raise InterruptedError
-        real_write(df, path, *rest, **named)
 
-    def remove(session, path):
-        if stop == "clean-up":
+    def fs_path(session, path):
+        if "/_published/" in path:
+            if stop == "after the marker":
+                fs, marker = real_path(session, path)
+                fs.createNewFile(marker)
             raise InterruptedError
-        real_remove(session, path)
+        return real_path(session, path)
 
     monkeypatch.setattr(storage, "write_table", write)
-    monkeypatch.setattr(storage, "remove_own_path", remove)
+    monkeypatch.setattr(storage, "_fs_path", fs_path)
     with pytest.raises(InterruptedError):
-        merge("d2", COURIER)
+        merge(COURIER)
     monkeypatch.undo()
-    if rerun_first:
-        merge("d2", COURIER)
-    merge("d3", TRUCK)
-    merge("d2", COURIER)
-    assert sorted(map(tuple, store.read("dim_delivery_method").collect())) == [VAN, COURIER, TRUCK]
+    assert read() == ([VAN, COURIER] if stop == "after the marker" else [VAN, POST])
+    merge(COURIER)
+    assert read() == [VAN, COURIER]
+    merge(TRUCK)
+    assert read() == [VAN, COURIER, TRUCK]
+    assert sorted(map(tuple, reader.collect())) == [VAN, POST]  # a report that began earlier goes on
+
+
+def files_under(folder):
+    return sorted((os.path.join(d, f), os.path.getmtime(os.path.join(d, f))) for d, _, files in os.walk(folder) for f in files)
+
+
+def test_reading_changes_no_file(spark, scratch):
+    store = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
+    store.merge_dimension(spark.createDataFrame([VAN], C.DIM_DELIVERY_METHOD.schema), C.DIM_DELIVERY_METHOD)
+    before = files_under(scratch)
+    assert store.read("dim_delivery_method").count() == 1 and store.read("fact_sales") is None
+    assert store.load_log().count() == 0 and files_under(scratch) == before
+
+
+class StoppedWarehouse(wh.Warehouse):
+    """A warehouse whose fact append stops after the first months."""
+
+    def append_fact(self, rows):
+        super().append_fact(rows.where("month_key < 202303"))
+        raise InterruptedError
+
+
+def test_a_first_load_that_stopped_is_completed(spark, scratch):
+    lake, day, root = Lake(spark, data_dir("sf0.001")), dt.date(2023, 12, 31), os.path.join(scratch, "warehouse")
+    with pytest.raises(InterruptedError):
+        wh.refresh(lake, StoppedWarehouse(spark, root), day, day)
+    store = wh.Warehouse(spark, root)
+    assert 0 < store.read("fact_sales").count() and store.load_log().count() == 0
+    wh.refresh(lake, store, day, day)
+    whole = build_fact_sales(LakeState(lake, day))
+    assert_same_rows(rows_of_spark(store.read("fact_sales")), rows_of_spark(whole))
+    log = {r.table_name: r for r in store.load_log().collect()}
+    assert log["fact_sales"].inserted == log["fact_sales"].total == whole.count()
+    assert all(r.inserted == r.total and r.replaced == 0 for r in log.values()) and set(log) == set(wh.LOADED)
+
+
+def test_a_refresh_covers_missed_days_and_refuses_earlier_ones(spark, scratch):
+    lake = small_lake(spark, scratch, dt.date(2023, 3, 1), dt.date(2023, 3, 8))
+    gap, daily = (wh.Warehouse(spark, os.path.join(scratch, name)) for name in ("gap", "daily"))
+    for day in (2, 8, 8):
+        wh.refresh(lake, gap, dt.date(2023, 3, day), dt.date(2023, 3, 8))
+    for day in range(2, 9):
+        wh.refresh(lake, daily, dt.date(2023, 3, day), dt.date(2023, 3, 8))
+    for table in ("dim_customer", "dim_product"):
+        assert_same_rows(rows_of_spark(gap.read(table)), rows_of_spark(daily.read(table)))
+    keys = [sorted(r[0] for r in w.read("fact_sales").select("invoice_line_key").collect()) for w in (gap, daily)]
+    assert keys[0] == keys[1] and len(keys[0]) == len(set(keys[0])) > 0
+    assert gap.load_log().count() == 2 * len(wh.LOADED)
+    with pytest.raises(ValueError):
+        wh.refresh(lake, gap, dt.date(2023, 3, 5), dt.date(2023, 3, 8))
+
+
+def test_tables_by_name_follow_the_data(spark, scratch):
+    lake = small_lake(spark, scratch, dt.date(2023, 3, 1), dt.date(2023, 3, 6))
+    store = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
+
+    def check():
+        catalog.register(store, "salesmart_names_test")
+        for table in wh.LOADED:
+            by_name = spark.sql(f"SELECT * FROM salesmart_names_test.{table}")
+            assert_same_rows(rows_of_spark(by_name), rows_of_spark(store.read_or_empty(table)))
+        return spark.table("salesmart_names_test.fact_sales").count()
+
+    assert check() == 0
+    counts = []
+    for day in (3, 6):
+        wh.refresh(lake, store, dt.date(2023, 3, day), dt.date(2023, 3, day))
+        counts.append(check())
+    store.compact_fact()
+    assert 0 < counts[0] < counts[1] == check()
 
 
 def test_fact_append_stores_each_line_once(spark, scratch):
@@ -97,7 +176,7 @@ def test_fact_append_stores_each_line_once(spark, scratch):
     ]), C.FACT_SALES)
     store.append_fact(fact(1, 202401))
     # Some clusters write no marker, and an append that stopped while committing leaves none.
-    marker = os.path.join(store.path("fact_sales"), "_SUCCESS")
+    marker = os.path.join(storage.published(spark, store.path("fact_sales")).path, "_SUCCESS")
     if os.path.exists(marker):
         os.remove(marker)
     store.append_fact(fact(1, 202401))
