@@ -2,12 +2,14 @@
 job's result as a DataFrame.
 
 Parameters that a scheduler would pass (run dates, execution dates, thresholds) are keyword
-arguments with the defaults of the standard reports.
+arguments with the defaults of the standard reports. Reports that only add up sales per customer, product
+and month take the folder of a lasting ``warehouse`` and then read its stored summary, not the lines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,10 @@ from salesmart.plans import customers as cust
 from salesmart.plans import dimensions as dims
 from salesmart.plans import quality, receivables, sales
 from salesmart.plans import warehouse as wh
-from salesmart.plans.facts import build_fact_sales, orphan_lines
+from salesmart.plans.facts import build_fact_sales, orphan_lines, sales_rows
 from salesmart.plans.state import LakeState
-from salesmart.sources.lake import LANDING_COLUMNS, Lake, landed_after, landed_by, landing_date
+from salesmart.plans.summary import SUMMARY, as_sales, refresh_summary
+from salesmart.sources.lake import LANDING_COLUMNS, TABLE_KEYS, Lake, landed_after, landed_by, landing_date
 from salesmart.storage import new_work_dir, publish, write_table
 
 EXECUTION_DATE = dt.date(2025, 1, 10)
@@ -36,19 +39,26 @@ def _state(spark: SparkSession, lake_dir: str, as_of: dt.date | None = None) ->
     return LakeState(Lake(spark, lake_dir), as_of)
 
 
-def _fact_and_geo(spark, lake_dir):
+def _sold(st: LakeState, warehouse: str | None = None) -> DataFrame:
+    """What was sold, for reports that use no promotion or list price: the stored summary of ``warehouse``
+    (customer, product and month), or the current lines joined with their invoices."""
+    if warehouse is None:
+        return sales_rows(st.current("invoice_lines"), st.current("invoices"))
+    stored = wh.Warehouse(st.spark, warehouse).read(SUMMARY)
+    if stored is None:
+        raise ValueError(f"{warehouse} holds no sales summary yet")
+    return as_sales(stored)
+
+
+def _sold_and_geo(spark, lake_dir, warehouse=None):
     st = _state(spark, lake_dir)
     geo = dims.customer_geography(st.current("customers"), dims.state_geography(st))
-    return st, build_fact_sales(st), geo
+    return st, _sold(st, warehouse), geo
 
 
 # --- star schema -----------------------------------------------------------------------------
 
 
-def _fact(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return build_fact_sales(_state(spark, lake_dir))
-
-
 def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     """Write ``rows`` through the warehouse sink of ``table`` into a new warehouse; read it back.
 
@@ -66,7 +76,7 @@ def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
 def fact_sales(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The sales fact over the current state of the whole lake (promotions matched by date),
     written partitioned by month through the fact sink and read back."""
-    return _stored(spark, "fact_sales", _fact(spark, lake_dir))
+    return _stored(spark, "fact_sales", build_fact_sales(_state(spark, lake_dir)))
 
 
 def fact_sales_group_match(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -120,88 +130,88 @@ def geography_flatten(spark: SparkSession, lake_dir: str) -> DataFrame:
 # --- sales reports -----------------------------------------------------------------------------
 
 
-def sales_by_country_year(spark: SparkSession, lake_dir: str) -> DataFrame:
+def sales_by_country_year(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """Net revenue and net profit by customer delivery country and invoice year."""
-    _, fact, geo = _fact_and_geo(spark, lake_dir)
+    _, fact, geo = _sold_and_geo(spark, lake_dir, warehouse)
     return sales.sales_by_country_year(fact, geo)
 
 
 def sales_by_territory_month(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Invoices, customers, net revenue and gross profit per sales territory and month."""
-    _, fact, geo = _fact_and_geo(spark, lake_dir)
+    _, fact, geo = _sold_and_geo(spark, lake_dir)
     return sales.sales_by_territory_month(fact, geo)
 
 
-def sales_rollup_geography(spark: SparkSession, lake_dir: str) -> DataFrame:
+def sales_rollup_geography(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """Yearly net revenue at state, country, continent and grand-total level."""
-    _, fact, geo = _fact_and_geo(spark, lake_dir)
+    _, fact, geo = _sold_and_geo(spark, lake_dir, warehouse)
     return sales.sales_rollup_geography(fact, geo)
 
 
-def monthly_revenue_pivot(spark: SparkSession, lake_dir: str) -> DataFrame:
+def monthly_revenue_pivot(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """Net revenue per year with one column per calendar month and the year's total."""
-    return sales.monthly_revenue_pivot(_fact(spark, lake_dir))
+    return sales.monthly_revenue_pivot(_sold(_state(spark, lake_dir), warehouse))
 
 
-def top_products_by_year(spark: SparkSession, lake_dir: str) -> DataFrame:
+def top_products_by_year(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """The ten products with the highest net profit in each invoice year."""
     st = _state(spark, lake_dir)
-    return sales.top_products_by_year(build_fact_sales(st), st.current("stock_items"))
+    return sales.top_products_by_year(_sold(st, warehouse), st.current("stock_items"))
 
 
 def salesperson_monthly_ranking(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Monthly invoices, net revenue and revenue rank of every salesperson on the fact."""
     st = _state(spark, lake_dir)
-    return sales.salesperson_monthly_ranking(build_fact_sales(st), st.current("people"))
+    return sales.salesperson_monthly_ranking(_sold(st), st.current("people"))
 
 
-def product_abc_classes(spark: SparkSession, lake_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """Pareto (A/B/C) classes of products by their share of net revenue."""
-    return sales.product_abc_classes(_fact(spark, lake_dir))
+    return sales.product_abc_classes(_sold(_state(spark, lake_dir), warehouse))
 
 
-def year_over_year_growth_by_country(spark: SparkSession, lake_dir: str) -> DataFrame:
+def year_over_year_growth_by_country(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """Yearly net revenue per delivery country with the prior year and the growth rate."""
-    _, fact, geo = _fact_and_geo(spark, lake_dir)
+    _, fact, geo = _sold_and_geo(spark, lake_dir, warehouse)
     return sales.year_over_year_growth_by_country(fact, geo)
 
 
 def rolling_28_day_item_revenue(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per product and sale day, net revenue over the trailing 28 calendar days."""
-    return sales.rolling_28_day_item_revenue(_fact(spark, lake_dir))
+    return sales.rolling_28_day_item_revenue(_sold(_state(spark, lake_dir)))
 
 
 def running_ytd_revenue_by_country(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Daily and year-to-date net revenue per delivery country."""
-    _, fact, geo = _fact_and_geo(spark, lake_dir)
+    _, fact, geo = _sold_and_geo(spark, lake_dir)
     return sales.running_ytd_revenue_by_country(fact, geo)
 
 
 def weekday_sales_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Invoices, lines and net revenue by day of the week (Sunday = 1)."""
-    return sales.weekday_sales_profile(_fact(spark, lake_dir))
+    return sales.weekday_sales_profile(_sold(_state(spark, lake_dir)))
 
 
 def sales_by_iso_week(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Lines, invoices and net revenue per ISO 8601 week."""
-    return sales.sales_by_iso_week(_fact(spark, lake_dir))
+    return sales.sales_by_iso_week(_sold(_state(spark, lake_dir)))
 
 
 def basket_pair_counts(spark: SparkSession, lake_dir: str, min_support: int = 20) -> DataFrame:
     """Pairs of products bought on the same invoice at least ``min_support`` times, with lift."""
-    return sales.basket_pair_counts(_fact(spark, lake_dir), min_support)
+    return sales.basket_pair_counts(_sold(_state(spark, lake_dir)), min_support)
 
 
-def supplier_revenue_share(spark: SparkSession, lake_dir: str) -> DataFrame:
+def supplier_revenue_share(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """Net revenue and share of the total per supplier of the products sold."""
     st = _state(spark, lake_dir)
-    return sales.supplier_revenue_share(build_fact_sales(st), st.current("stock_items"), st.current("suppliers"))
+    return sales.supplier_revenue_share(_sold(st, warehouse), st.current("stock_items"), st.current("suppliers"))
 
 
-def supplier_margin_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+def supplier_margin_by_month(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """Monthly net revenue, cost and margin per supplier of the products sold."""
     st = _state(spark, lake_dir)
-    return sales.supplier_margin_by_month(build_fact_sales(st), st.current("stock_items"), st.current("suppliers"))
+    return sales.supplier_margin_by_month(_sold(st, warehouse), st.current("stock_items"), st.current("suppliers"))
 
 
 def _open_invoices(st: LakeState) -> DataFrame:
@@ -227,26 +237,26 @@ def promotion_effectiveness(spark: SparkSession, lake_dir: str) -> DataFrame:
     return sales.promotion_effectiveness(build_fact_sales(st), st.current("special_deals"))
 
 
-def buying_group_sales(spark: SparkSession, lake_dir: str) -> DataFrame:
+def buying_group_sales(spark: SparkSession, lake_dir: str, warehouse: str | None = None) -> DataFrame:
     """Quarterly customers and net revenue per buying group."""
     st = _state(spark, lake_dir)
-    return sales.buying_group_sales(build_fact_sales(st), st.current("customers"))
+    return sales.buying_group_sales(_sold(st, warehouse), st.current("customers"))
 
 
 def approx_distinct_customers_by_country_month(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Estimated distinct buying customers per delivery country and month (HyperLogLog++)."""
-    _, fact, geo = _fact_and_geo(spark, lake_dir)
+    _, fact, geo = _sold_and_geo(spark, lake_dir)
     return sales.approx_distinct_customers_by_country_month(fact, geo)
 
 
 def approx_line_value_quantiles_by_item(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Estimated median and 95th percentile of line value per product."""
-    return sales.approx_line_value_quantiles_by_item(_fact(spark, lake_dir))
+    return sales.approx_line_value_quantiles_by_item(_sold(_state(spark, lake_dir)))
 
 
 def approx_top_items_by_week(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Products with at least 5% of their ISO week's invoice lines."""
-    return sales.approx_top_items_by_week(_fact(spark, lake_dir))
+    return sales.approx_top_items_by_week(_sold(_state(spark, lake_dir)))
 
 
 # --- customer reports ------------------------------------------------------------------------
@@ -254,34 +264,34 @@ def approx_top_items_by_week(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def customer_lifetime_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per customer: first and last invoice, invoices, lines, revenue, profit and active months."""
-    return cust.customer_lifetime_summary(_fact(spark, lake_dir))
+    return cust.customer_lifetime_summary(_sold(_state(spark, lake_dir)))
 
 
 def customer_rfm_segments(spark: SparkSession, lake_dir: str, reference_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 and the combined segment of every customer."""
-    return cust.customer_rfm_segments(_fact(spark, lake_dir), reference_date)
+    return cust.customer_rfm_segments(_sold(_state(spark, lake_dir)), reference_date)
 
 
 def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Customers active in each month after their first purchase month, per cohort."""
-    return cust.cohort_retention(_fact(spark, lake_dir))
+    return cust.cohort_retention(_sold(_state(spark, lake_dir)))
 
 
 def purchase_interval_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per customer, statistics of the days between consecutive purchase dates."""
-    return cust.purchase_interval_stats(_fact(spark, lake_dir))
+    return cust.purchase_interval_stats(_sold(_state(spark, lake_dir)))
 
 
 def customer_churn_candidates(
     spark: SparkSession, lake_dir: str, reference_date: dt.date = dt.date(2024, 12, 31)
 ) -> DataFrame:
     """Customers with at least three invoices and none in the last 180 days."""
-    return cust.customer_churn_candidates(_fact(spark, lake_dir), reference_date)
+    return cust.customer_churn_candidates(_sold(_state(spark, lake_dir)), reference_date)
 
 
 def customer_buying_episodes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each customer's purchases split into episodes separated by gaps over 30 days."""
-    return cust.customer_buying_episodes(_fact(spark, lake_dir))
+    return cust.customer_buying_episodes(_sold(_state(spark, lake_dir)))
 
 
 def credit_note_ratio_by_customer(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -463,7 +473,7 @@ def scd2_product_history(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def sales_by_customer_city_as_of(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Revenue by delivery country and year with each customer's address as of the invoice date."""
-    st, fact, _ = _fact_and_geo(spark, lake_dir)
+    st, fact, _ = _sold_and_geo(spark, lake_dir)
     history = merge.scd2_history(st.rows("customers"), "customer_id", CUSTOMER_TRACKED)
     return sales.sales_by_country_year_as_of(fact, history, dims.state_geography(st))
 
@@ -525,3 +535,51 @@ def fact_append_idempotent(
 def warehouse_backfill_all_days(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The append-only fact after a daily refresh for every landing date, computed in one pass."""
     return wh.backfill_fact(Lake(spark, lake_dir))
+
+
+def _last_landing(lake: Lake) -> dt.date:
+    """The latest landing date of any warehouse source."""
+    return max(wh.landing_dates(lake, list(TABLE_KEYS)), default=EXECUTION_DATE)
+
+
+CATCH_UP_DATES = (dt.date(2023, 12, 31), dt.date(2024, 6, 30))
+
+
+def sales_summary_refresh(spark: SparkSession, lake_dir: str, dates: tuple = CATCH_UP_DATES) -> DataFrame:
+    """The stored sales summary by customer, product and month after refreshes for ``dates``, the latest
+    landing date and that date again."""
+    lake = Lake(spark, lake_dir)
+    warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    last = _last_landing(lake)
+    for day in (*dates, last, last):
+        stored = refresh_summary(lake, warehouse, day)
+    return stored.select("customer_key", "product_key", "month_key", "lines", "quantity", "gross_revenue", "net_revenue", "net_profit")
+
+
+def warehouse_refresh_sequence(
+    spark: SparkSession, lake_dir: str, first: dt.date = dt.date(2023, 12, 31), last: dt.date = dt.date(2024, 1, 31)
+) -> DataFrame:
+    """The five dimensions after one refresh per day from ``first`` to ``last`` and a repeated one, each
+    merged by key into what the day before left; one row per table and key."""
+    lake = Lake(spark, lake_dir)
+    warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    for number in [*range((last - first).days + 1), (last - first).days]:
+        day = first + dt.timedelta(days=number)
+        wh.refresh(lake, warehouse, day, day, tables=[c.name for c in C.DIMENSIONS])
+    names = ("customer_name", "delivery_method_name", "full_name", "promotion_description", "product_name")
+    rows = []
+    for contract, name in zip(C.DIMENSIONS, names):
+        stored = warehouse.read_or_empty(contract.name)
+        optional = {"delivery_city": "string", "unit_price": "decimal(18,2)"}
+        shown = [(F.col(c) if c in stored.columns else F.lit(None)).cast(t).alias(c) for c, t in optional.items()]
+        executed = F.make_date("execution_year", "execution_month", "execution_day").alias("executed_on")
+        key = F.col(contract.key[0]).cast("long").alias("row_key")
+        rows.append(stored.select(F.lit(contract.name).alias("table_name"), key, F.col(name).alias("name"), *shown, executed))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def fact_corrections(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Rows of the append-only fact that the source has corrected since they were loaded."""
+    lake = Lake(spark, lake_dir)
+    current = LakeState(lake)
+    return quality.fact_corrections(wh.backfill_fact(lake), sales_rows(current.current("invoice_lines"), current.current("invoices")))

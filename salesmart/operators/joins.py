@@ -1,8 +1,8 @@
 """Joins that stay safe at scale.
 
-* :func:`bounded_broadcast` hints a broadcast only after counting the side (a cheap job on a code
-  table) and proving it holds at most ``max_rows`` rows; above that the join is left to Spark's
-  planner, which shuffles it.
+* :func:`bounded_broadcast` hints a broadcast only after measuring the side (a cheap job on a code
+  table) and proving that it holds at most ``max_rows`` rows and ``max_bytes`` bytes; above that the
+  join is left to Spark's planner, which shuffles it.
 * :func:`hot_keys` finds the few keys that carry a large share of a big table (a head-office
   customer, a best-selling item) with their row counts: every key with more rows than one task
   should take. Tables smaller than that are not examined.
@@ -15,24 +15,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _bytes_of(field: T.StructField) -> Column:
+    """About how many bytes a value takes: 8 for numbers and dates, the length of texts, and for nested
+    values that of their JSON form."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0)) + 8
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.length(F.to_json(column)), F.lit(0)) + 8
+    return F.lit(8)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven to hold at most ``max_rows`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+def fits(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows of ``max_bytes`` in all; reads at most one row more."""
+    size = sum((_bytes_of(f) for f in df.schema), F.lit(0))
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return found["rows"] <= max_rows and (found["bytes"] or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven to stay within both bounds."""
+    return F.broadcast(df) if fits(df, max_rows, max_bytes) else df
 
 
 ROWS_PER_TASK = 2_000_000
-MAX_SALTS = 4096
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK, sample_rows: int = 20_000_000) -> dict:
@@ -54,9 +68,9 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK, sample
     return {r[key]: int(r["count"] / share) for r in counts.collect()}
 
 
-def salts_for(counts: dict, rows_per_task: int = ROWS_PER_TASK, max_salts: int = MAX_SALTS) -> dict:
+def salts_for(counts: dict, rows_per_task: int = ROWS_PER_TASK) -> dict:
     """Salt count per hot key: enough tasks that each gets about ``rows_per_task`` of its rows."""
-    return {k: max(1, min(max_salts, -(-n // rows_per_task))) for k, n in counts.items()}
+    return {k: max(1, -(-n // rows_per_task)) for k, n in counts.items()}
 
 
 def salted_join(

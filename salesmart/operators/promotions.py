@@ -8,76 +8,62 @@ Two rules:
 * ``group`` -- every deal of the customer's buying group, ignoring dates (one row per deal; an
   invoice without any deal keeps one row with a NULL promotion).
 
-Deals are a small code table. Their size is checked before they are broadcast; the date rule then
-needs no shuffle at all: each group's deals are packed into one array of ``(start_date, id,
-end_date)`` structs and the winner is the ``array_max`` of the deals valid on the invoice date
-(struct ordering compares ``start_date`` first, then the id).
+The date rule looks its deal up in a calendar of winners: one row per buying group and day, worked out
+once from the deals. The calendar's size depends on the groups and the days with invoices, not on the
+number of deals, and an invoice finds its deal by one equality join at any number of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import bounded_broadcast, row_count_at_most
 
-MAX_DEALS = 1_000_000
+def deal_calendar(deals: DataFrame, dates: DataFrame, group_col: str = "buying_group_id", date_col: str = "invoice_date") -> DataFrame:
+    """``group_col, date_col, __deals``: the winning deal of each group and day between the first and the
+    last of ``dates`` (one column).
+
+    ``__deals`` is an array of ``(start_date, special_deal_id, __landed)``. With a ``__landed`` date on the
+    deals it holds every deal that was the winner from its landing on, until a better one landed; without
+    one it holds the winner alone.
+    """
+    span = dates.agg(F.min(dates.columns[0]).alias("low"), F.max(dates.columns[0]).alias("high")).first()
+    low, high = F.lit(span["low"]).cast("date"), F.lit(span["high"]).cast("date")
+    first, last = F.greatest("start_date", low), F.least("end_date", high)
+    valid = deals.where(F.col("buying_group_id").isNotNull() & (F.col("start_date") <= F.col("end_date")) & (first <= last))
+    days = valid.withColumn(date_col, F.explode(F.sequence(first, last)))
+    deal = F.struct("start_date", "special_deal_id", "__landed")
+    best = days.groupBy(F.col("buying_group_id").alias(group_col), date_col, "__landed").agg(F.max(deal).alias("deal"))
+    earlier = Window.partitionBy(group_col, date_col).orderBy("__landed").rowsBetween(Window.unboundedPreceding, -1)
+    leading = best.withColumn("beaten", F.max("deal").over(earlier) > F.col("deal")).where(F.coalesce(~F.col("beaten"), F.lit(True)))
+    return leading.groupBy(group_col, date_col).agg(F.collect_list("deal").alias("__deals"))
 
 
 def attach_promotion(
     header: DataFrame,
     deals: DataFrame,
     match: str = "date",
-    key: str = "invoice_id",
     group_col: str = "buying_group_id",
     date_col: str = "invoice_date",
     out: str = "promotion_key",
     as_of: str | None = None,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``out`` to ``header`` (one row per ``key``) by the chosen rule.
+    """Add ``out`` to ``header`` (one row per invoice) by the chosen rule.
 
     With ``as_of`` (a date column of ``header``), only deals whose ``__landed`` date is on or before
-    it are eligible: the deals known at that date.
+    it are eligible: the deals known at that date. ``dates`` (one column) spans the invoice dates; it
+    saves reading them from ``header``.
     """
-    deals = deals.where(F.col("buying_group_id").isNotNull())
     if as_of is None:
         deals = deals.withColumn("__landed", F.lit(None).cast("date"))
-    landed_ok = (lambda landed: F.lit(True)) if as_of is None else (lambda landed: landed <= F.col(as_of))
+    known = (lambda landed: F.lit(True)) if as_of is None else (lambda landed: landed <= F.col(as_of))
     if match == "group":
-        pairs = bounded_broadcast(
-            deals.select(F.col("buying_group_id").alias("__g"), F.col("special_deal_id").alias(out), "__landed"),
-            MAX_DEALS,
-        )
-        cond = (F.col(group_col) == F.col("__g")) & landed_ok(F.col("__landed"))
-        return header.join(pairs, cond, "left").drop("__g", "__landed")
+        pairs = deals.select(F.col("buying_group_id").alias("__g"), F.col("special_deal_id").alias(out), "__landed")
+        return header.join(pairs, (F.col(group_col) == F.col("__g")) & known(F.col("__landed")), "left").drop("__g", "__landed")
     if match != "date":
         raise ValueError(f"unknown promotion match {match!r}; use 'date' or 'group'")
-    deals = deals.select(F.col("buying_group_id").alias(group_col), "start_date", "special_deal_id", "end_date", "__landed")
-    d = F.col(date_col)
-    if row_count_at_most(deals, MAX_DEALS):
-        packed = deals.groupBy(group_col).agg(
-            F.collect_list(F.struct("start_date", "special_deal_id", "end_date", "__landed")).alias("__deals")
-        )
-        valid = F.filter(
-            "__deals", lambda x: (x["start_date"] <= d) & (d <= x["end_date"]) & landed_ok(x["__landed"])
-        )
-        return (
-            header.join(F.broadcast(packed), group_col, "left")
-            .withColumn(out, F.array_max(valid).getField("special_deal_id"))
-            .drop("__deals")
-        )
-    # Too many deals to broadcast: a shuffled range join, then the best candidate per invoice.
-    cols = [key, group_col, date_col] + ([as_of] if as_of else [])
-    h = header.select(*cols).alias("h")
-    cand = (
-        h.join(
-            deals.alias("s"),
-            (F.col(f"h.{group_col}") == F.col(f"s.{group_col}"))
-            & (F.col("s.start_date") <= F.col(f"h.{date_col}"))
-            & (F.col(f"h.{date_col}") <= F.col("s.end_date"))
-            & (F.lit(True) if as_of is None else F.col("s.__landed") <= F.col(f"h.{as_of}")),
-        )
-        .groupBy(*[F.col(f"h.{c}").alias(c) for c in ([key] + ([as_of] if as_of else []))])
-        .agg(F.max(F.struct("s.start_date", "s.special_deal_id")).getField("special_deal_id").alias(out))
-    )
-    return header.join(cand, [key] + ([as_of] if as_of else []), "left")
+    calendar = deal_calendar(deals, header.select(date_col) if dates is None else dates, group_col, date_col)
+    winner = F.array_max(F.filter("__deals", lambda deal: known(deal["__landed"])))
+    joined = header.join(calendar, [group_col, date_col], "left")
+    return joined.withColumn(out, winner["special_deal_id"]).drop("__deals")

@@ -6,7 +6,7 @@ Plan, from the largest input down:
 1. Current lines and current invoices (one shuffle each, on their own keys).
 2. The invoice header gets its customer's current buying group and its promotion. Customers are
    joined with :func:`salted_join`, so a head-office customer that owns a large share of the
-   invoices does not land on one reducer; deals are a size-checked broadcast.
+   invoices does not land on one reducer; deals are looked up by group and day.
 3. Lines join headers on ``invoice_id`` (inner: lines whose invoice does not exist are held
    back). This is the one large-to-large join; ``invoice_id`` is not skewed.
 4. Lines get the current item price through another salted join (a best-selling item is on a
@@ -36,14 +36,18 @@ def invoice_headers(
     deals: DataFrame,
     match: str = "date",
     hot_customers: Sequence = (),
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per invoice (per invoice and deal for ``match='group'``) with its promotion."""
+    """One row per invoice (per invoice and deal for ``match='group'``) with its promotion.
+
+    ``dates`` (one column) spans the invoice dates, see :func:`attach_promotion`.
+    """
     header = invoices.select(
         "invoice_id", "customer_id", "delivery_method_id", "salesperson_person_id", "invoice_date"
     )
     groups = customers.select("customer_id", "buying_group_id")
     header = salted_join(header, groups, "customer_id", "left", hot_customers, spread_by="invoice_id")
-    return attach_promotion(header, deals, match)
+    return attach_promotion(header, deals, match, dates=dates)
 
 
 def fact_rows(
@@ -82,6 +86,19 @@ def fact_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def sales_rows(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Fact rows without their lookups: promotion, list price and discount are NULL.
+
+    Reports that use none of the three need only this one join.
+    """
+    headers = invoices.select(
+        "invoice_id", "customer_id", "delivery_method_id", "salesperson_person_id", "invoice_date",
+        F.lit(None).cast("long").alias("promotion_key"), F.lit(None).cast("decimal(18,2)").alias("regular_unit_price"),
+    )
+    columns = ["invoice_line_id", "invoice_id", "stock_item_id", "quantity", "unit_price", "line_profit", "extended_price"]
+    return fact_columns(lines.select(*columns).join(headers, "invoice_id"))
+
+
 def skew_keys(state: LakeState, after=None) -> tuple[list, list]:
     """Hot customers (by invoice rows) and hot items (by line rows) of a state's raw tables, or of the
     batches landed later than ``after``."""
@@ -98,8 +115,9 @@ def skew_keys(state: LakeState, after=None) -> tuple[list, list]:
 def build_fact_sales(state: LakeState, match: str = "date", split_skew: bool = True) -> DataFrame:
     """The sales fact of a lake state, schema-checked against its contract."""
     hot_c, hot_i = skew_keys(state) if split_skew else ([], [])
+    dates = state.rows("invoices").select("invoice_date")
     headers = invoice_headers(
-        state.current("invoices"), state.current("customers"), state.current("special_deals"), match, hot_c
+        state.current("invoices"), state.current("customers"), state.current("special_deals"), match, hot_c, dates
     )
     fact = fact_rows(state.current("invoice_lines"), headers, state.current("stock_items"), hot_i)
     return C.check_schema(fact, C.FACT_SALES)

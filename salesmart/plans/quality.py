@@ -264,3 +264,22 @@ def deal_overlap_report(deals: DataFrame) -> DataFrame:
             (F.datediff(end, start) + 1).cast("int").alias("overlap_days"),
         )
     )
+
+
+#: Fact columns that stay as they were loaded: what the deal and the list price were on that day.
+AS_LOADED = ("promotion_key", "regular_unit_price", "discount_unit_price")
+
+
+def fact_corrections(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Lines whose stored fact row differs from the current one, with both sides' main measures.
+
+    ``status`` is ``changed``, ``removed`` (only the stored row exists) or ``missing`` (only the current
+    one does). Columns in :data:`AS_LOADED` are not compared; NULL equals NULL.
+    """
+    key, shown = "invoice_line_key", ("quantity", "net_revenue", "net_profit")
+    compared = [c for c in stored.columns if c not in (key, *AS_LOADED)]
+    sides = [df.select(key, F.struct(*compared).alias(name)) for df, name in ((stored, "stored"), (current, "current"))]
+    both = sides[0].join(sides[1], key, "full").where(~F.col("stored").eqNullSafe(F.col("current")))
+    status = F.when(F.col("current").isNull(), "removed").when(F.col("stored").isNull(), "missing").otherwise("changed")
+    values = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in shown for side in ("stored", "current")]
+    return both.select(key, status.alias("status"), *values)

@@ -26,6 +26,11 @@ def _sum(c: str, alias: str | None = None):
     return F.sum(c).cast(SUM).alias(alias or c)
 
 
+def _lines(fact: DataFrame):
+    """The number of lines, also of a summary whose rows stand for several."""
+    return (F.sum("lines") if "lines" in fact.columns else F.count(F.lit(1))).alias("lines")
+
+
 def with_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("invoice_year", year_from_key("date_key"))
 
@@ -35,7 +40,7 @@ def sales_by_country_year(fact: DataFrame, customer_geo: DataFrame) -> DataFrame
     per_customer = (
         with_year(fact)
         .groupBy("customer_key", "invoice_year")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_revenue").alias("nr"), F.sum("net_profit").alias("np"))
+        .agg(_lines(fact), F.sum("net_revenue").alias("nr"), F.sum("net_profit").alias("np"))
     )
     geo = customer_geo.select(F.col("customer_id").alias("customer_key"), F.col("country_name").alias("delivery_country"))
     return (

@@ -187,7 +187,8 @@ def fact_for_lines(state: LakeState, lines: DataFrame, match: str = "date", afte
     invoices = state.current_of("invoices", lines.select("invoice_id"))
     customers = state.current_of("customers", invoices.select(F.col("customer_id")))
     items = state.current_of("stock_items", lines.select("stock_item_id"))
-    headers = invoice_headers(invoices, customers, state.current("special_deals"), match, hot_c)
+    dates = state.rows("invoices").select("invoice_date")
+    headers = invoice_headers(invoices, customers, state.current("special_deals"), match, hot_c, dates)
     return C.check_schema(fact_rows(lines, headers, items, hot_i), C.FACT_SALES)
 
 
@@ -320,7 +321,7 @@ def backfill_fact(lake: Lake, match: str = "date") -> DataFrame:
         "invoice_id", "__load", "customer_id", "delivery_method_id", "salesperson_person_id", "invoice_date"
     ).join(cur_cust, ["customer_id", "__load"], "left")
     deals = lake.table("special_deals").withColumn("__landed", landing_date())
-    header = attach_promotion(header, deals, match, key="invoice_id", as_of="__load")
+    header = attach_promotion(header, deals, match, as_of="__load", dates=invoices.select("invoice_date"))
     rows = cur_lines.select(
         "invoice_line_id", "invoice_id", "__load", "stock_item_id", "quantity", "unit_price", "line_profit", "extended_price"
     ).join(header, ["invoice_id", "__load"], "inner")

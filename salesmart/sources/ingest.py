@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import stamp_columns
-from salesmart.sources.lake import EDITED, LANDING_COLUMNS, landed_before, landed_on
+from salesmart.sources.files import read_jdbc
+from salesmart.sources.lake import CODE_TABLES, EDITED, GROWING_TABLES, LANDING_COLUMNS, TABLE_KEYS, landed_before, landed_on
 from salesmart.storage import read_parquet_or_none
 
 MODES = ("all", "by_id", "by_date")
@@ -127,3 +128,26 @@ def land_all(spark: SparkSession, sources: dict[str, DataFrame], lake_root: str,
         if spec.table not in sources:
             raise IngestArgumentError(f"unknown table {spec.table!r}")
     return [land(spark, sources[s.table], lake_root, s, run_date) for s in specs]
+
+
+def nightly_specs(lookback_days: int = 7) -> list[LoadSpec]:
+    """How the nightly job lands the warehouse's sources: code tables whole, growing tables by edit date
+    with ``lookback_days`` days of overlap, which catch rows that the source committed late."""
+    growing = [LoadSpec(t, "by_date", key=TABLE_KEYS[t], lookback_days=lookback_days) for t in GROWING_TABLES]
+    return [LoadSpec(t, "all") for t in CODE_TABLES] + growing
+
+
+def source_tables(spark: SparkSession, source: str, options: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The source's tables by name: from a database (``source`` is a ``jdbc:`` address, ``options`` its
+    driver and credentials) or from a folder with one Parquet dataset per table.
+
+    A database table is read in parallel ranges of its key.
+    """
+    if not source.startswith("jdbc:"):
+        return {t: spark.read.parquet(f"{source.rstrip('/')}/{t}") for t in TABLE_KEYS}
+    tables = {}
+    for table, key in TABLE_KEYS.items():
+        bounds = read_jdbc(spark, source, f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds", options or {}).first()
+        ranges = {} if bounds[0] is None else {"partition_column": key, "lower_bound": int(bounds[0]), "upper_bound": int(bounds[1]) + 1}
+        tables[table] = read_jdbc(spark, source, table, options or {}, **ranges)
+    return tables

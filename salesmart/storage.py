@@ -53,6 +53,9 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when it does not exist or holds no data yet."""
+    fs, folder = _fs_path(spark, path)
+    if not fs.exists(folder):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:

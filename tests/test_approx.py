@@ -16,7 +16,7 @@ def base(request):
 
 
 def test_distinct_customers_within_bound(spark, base):
-    _, fact, geo = E._fact_and_geo(spark, base)
+    _, fact, geo = E._sold_and_geo(spark, base)
     approx = E.approx_distinct_customers_by_country_month(spark, base)
     g = geo.select(F.col("customer_id").alias("customer_key"), F.col("country_name").alias("delivery_country"))
     exact = fact.join(g, "customer_key", "left").groupBy("delivery_country", "month_key").agg(

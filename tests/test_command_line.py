@@ -18,7 +18,7 @@ def test_refresh_loads_days_into_one_warehouse(spark, scratch):
     lake, days = data_dir("sf0.001"), ("2023-12-31", "2024-01-31", "2024-01-31")
     stored = []
     for day in days:
-        main(["refresh", "--lake", lake, "--warehouse", scratch, "--date", day])
+        main(["refresh", "--lake", lake, "--warehouse", scratch, "--date", day, "--layout", "{root}/{table}.parquet"])
         keys = [r[0] for r in Warehouse(spark, scratch).read("fact_sales").select("invoice_line_key").collect()]
         assert len(keys) == len(set(keys))
         stored.append(set(keys))

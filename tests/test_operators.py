@@ -2,11 +2,12 @@
 
 import datetime as dt
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import merge
+from salesmart.operators import joins, merge
 from salesmart.operators.current import current_state
 from salesmart.operators.joins import hot_keys, salted_join, salts_for
 from salesmart.operators.ordering import count_strictly_before, running_sum
@@ -142,3 +143,24 @@ def test_global_order_holds_for_many_rows(spark, partitions):
     summed = running_sum(rows, [F.col("v"), F.col("id")], "v", "s", num_partitions=partitions).toPandas()
     ordered = local.sort_values(["v", "id"])
     assert (summed.set_index("id")["s"].sort_index() == ordered.set_index("id")["v"].cumsum().sort_index()).all()
+
+
+@pytest.mark.parametrize("known", [True, False])
+def test_deals_match_brute_force(spark, known):
+    random, day = Random(6), lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    deals = [(i, random.choice([None, 1, 2]), day(a := random.randrange(40)), day(a + random.randrange(-3, 25)), day(random.randrange(40))) for i in range(80)]
+    invoices = [(i, random.choice([None, 1, 2, 3]), day(random.randrange(45)), day(random.randrange(45))) for i in range(300)]
+    header = spark.createDataFrame(invoices, "invoice_id long, buying_group_id long, invoice_date date, seen date")
+    table = spark.createDataFrame(deals, "special_deal_id long, buying_group_id long, start_date date, end_date date, __landed date")
+    if not known:
+        table = table.drop("__landed")
+    found = {r.invoice_id: r.promotion_key for r in attach_promotion(header, table, as_of="seen" if known else None).collect()}
+    assert len(found) == 300
+    for key, group, date, seen in invoices:
+        fits = [(start, i) for i, g, start, end, landed in deals if g is not None and g == group and start <= date <= end and (not known or landed <= seen)]
+        assert found[key] == (max(fits)[1] if fits else None)
+
+
+def test_broadcast_bounds_rows_and_bytes(spark):
+    rows = spark.range(100).select(F.repeat(F.lit("x"), 100).alias("text"))
+    assert joins.fits(rows, 100, 20_000) and not joins.fits(rows, 99, 20_000) and not joins.fits(rows, 100, 9_000)
