@@ -8,7 +8,8 @@ This is done twice with independent hashes, as one set of cuts may leave a passa
 1. A paragraph is its set of five-word shingle hashes. Each band is the least of them under one hash
    function, so two paragraphs with Jaccard similarity 0.8 share one of three bands in 99 of 100 cases.
 2. Bands that hold different paragraphs are joined and the exact similarity is checked. Equal
-   paragraphs need no check and count once, however many copies there are.
+   paragraphs need no check and count once, however many copies there are. In large bands only those
+   that share a rare shingle are compared.
 3. Links are clustered into components. A cluster in several documents is repeated text; its first
    document keeps it. Neighbouring or overlapping repeated paragraphs are reported as one passage.
 
@@ -38,7 +39,7 @@ BANDS = 3
 SIMILARITY = 0.8
 #: Shorter repeated passages are chance and idiom.
 PASSAGE_WORDS = 12
-#: Different paragraphs of one band that are compared in one go; larger bands are split into blocks.
+#: Different paragraphs of one group that are compared in one go; larger groups are split into blocks.
 BLOCK = 64
 #: Keys of shared bands are sent to all tasks up to this size, and joined by a shuffle beyond it.
 BROADCAST_BYTES = 64 << 20
@@ -129,6 +130,23 @@ def _compare(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": content[a], "b": content[b]})
 
 
+def _rarest(members: DataFrame) -> DataFrame:
+    """``band, content, group``: the members of large bands by each of their rarest shingles.
+
+    Most members of a large band share one common phrase and little else. Ordered by how many members
+    of the band hold them, two similar sets of n shingles share one of the first n - ceil(0.8 n) + 1, so
+    only members that share one of those need to be compared.
+    """
+    held = members.select("band", "content", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    holders = held.groupBy("band", "shingle").agg(F.count("*").alias("holders"))
+    own = Window.partitionBy("band", "content")
+    placed = held.join(holders, ["band", "shingle"]).withColumns({
+        "size": F.count("*").over(own), "place": F.row_number().over(own.orderBy("holders", "shingle"))
+    })
+    first = F.col("place") <= F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9) + 1
+    return placed.where(first & (F.col("holders") > 1)).select("band", "content", F.array("band", F.col("shingle").cast("long")).alias("group"))
+
+
 def near_links(contents: DataFrame, scratch: Scratch) -> DataFrame:
     """Links between different ``content`` numbers whose ``shingles`` are similar enough."""
     keyed = contents.select("content", "shingles", F.explode(_bands("shingles")).alias("band"))
@@ -136,17 +154,22 @@ def near_links(contents: DataFrame, scratch: Scratch) -> DataFrame:
     shared = scratch.save(several, "bands")
     small = 16 * shared.count() <= BROADCAST_BYTES
     members = scratch.save(keyed.join(F.broadcast(shared) if small else shared, "band").dropDuplicates(["band", "content"]), "members")
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
     placed = members.join(sizes, "band")
-    few = placed.where("blocks = 1").drop("blocks")
-    other = few.select("band", F.col("content").alias("b"), F.col("shingles").alias("_b"))
-    pairs = few.join(other, "band").where(F.col("content") < F.col("b")).where(_similar(F.col("shingles"), F.col("_b")))
-    # Every two blocks of a large band meet once, so each of its pairs is compared in some task.
+    few = placed.where(F.col("size") <= BLOCK).select(F.array("band").alias("group"), "content", "shingles")
+    many = placed.where(F.col("size") > BLOCK).drop("size")
+    rare = scratch.save(_rarest(many).join(many, ["band", "content"]), "rarest")
+    sizes = rare.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    split = rare.select("group", "content", "shingles").join(sizes, "group")
+    few = few.unionByName(split.where("blocks = 1").drop("blocks"))
+    other = few.select("group", F.col("content").alias("b"), F.col("shingles").alias("_b"))
+    pairs = few.join(other, "group").where(F.col("content") < F.col("b")).where(_similar(F.col("shingles"), F.col("_b")))
+    # Every two blocks of a large group meet once, so each of its pairs is compared in some task.
     own = F.pmod(F.xxhash64("content"), "blocks").cast("int")
-    met = placed.where("blocks > 1").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "content", "shingles")
-    many = met.groupBy("band", "i", "j").applyInPandas(_compare, "a long, b long")
-    return pairs.select(F.col("content").alias("a"), "b").union(many)
+    met = split.where("blocks > 1").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "content", "shingles")
+    compared = met.repartition("group", "i", "j").groupBy("group", "i", "j").applyInPandas(_compare, "a long, b long")
+    return pairs.select(F.col("content").alias("a"), "b").union(compared)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesmart.llm import line_quality, phrase_index, piece_tokens, quality_rules, repeated_passages, secrets, separator_scan, simhash, token_files, toxicity
 from salesmart.llm.components import connected_components
 from salesmart.llm.scratch import Scratch
@@ -77,20 +78,20 @@ def snippets(n):
     return ["".join(RANDOM.choices(parts, k=RANDOM.randint(0, 14))) for _ in range(n)]
 
 
-def test_word_tables_give_the_libraries_ids():
+@pytest.mark.parametrize("ordinary", [False, True])
+def test_word_tables_give_the_libraries_ids(ordinary):
     texts = snippets(5000)
     pieces = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     ours = [np.frombuffer(x, "<u4").tolist() for x in piece_tokens.PieceEncoder(PIECES).encode(texts)]
     assert ours == pieces.encode(texts, add_bos=True, add_eos=True)
     plain = Tokenizer.from_file(BYTES)
-    plain.encode_special_tokens = True
-    ids, counts = token_files.WordEncoder(BYTES).encode(pa.array(texts))
+    plain.encode_special_tokens = ordinary
+    ids, counts = token_files.WordEncoder(BYTES, ordinary).encode(pa.array(texts))
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_token_files_round_trip(spark):
     texts, plain = ODD + snippets(200), Tokenizer.from_file(BYTES)
-    plain.encode_special_tokens = True
     path = Scratch(spark, "test").path("files")
     token_files.write_token_files(frame(spark, texts).repartition(5), path, BYTES, end_id=2)
     found = token_files.read_token_files(spark, path).withColumn("crc", F.crc32("ids")).drop("ids")
@@ -268,3 +269,48 @@ def test_short_and_repetitive_passages_are_found(spark):
     assert all(r.removed == (r["size"] if r.doc_id % 2 else 0) for r in rows)
     # Paragraphs that are 80 % alike may hold a few words of what surrounds the passage.
     assert max(r["size"] for r in rows) <= 51 / repeated_passages.SIMILARITY
+
+
+@pytest.mark.parametrize("block", [2, 8, 1000])
+def test_close_paragraphs_match_brute_force(spark, monkeypatch, block):
+    """Any way of splitting large bands links the same pairs that share a band and enough shingles."""
+    monkeypatch.setattr(repeated_passages, "BLOCK", block)
+    rng, sets = np.random.default_rng(2), []
+    for _ in range(12):
+        base = rng.integers(10, 10_000, rng.integers(2, 25)).tolist()
+        for _ in range(12):
+            kept = [x for x in base if rng.random() > 0.06] or base
+            sets.append([1, *kept, *rng.integers(10, 10_000, rng.integers(0, 2)).tolist()])
+    sets += [[1, *rng.integers(10, 10_000, 6).tolist()] for _ in range(60)]  # a common shingle and nothing else
+    table = spark.createDataFrame(list(enumerate(sets)), "content long, shingles array<int>")
+    bands = [set(r[0]) for r in table.select(repeated_passages._bands("shingles")).collect()]
+    held = [set(x) for x in sets]
+    close = [(i, j) for i in range(len(sets)) for j in range(i) if bands[i] & bands[j] and len(held[i] & held[j]) >= 0.8 * len(held[i] | held[j])]
+
+    def components(links):
+        head = list(range(len(sets)))
+        for _ in sets:
+            for a, b in links:
+                head[a] = head[b] = min(head[a], head[b])
+        return head
+
+    found = [tuple(r) for r in repeated_passages.near_links(table, Scratch(spark, "test")).collect()]
+    assert len(close) > 100 and components(found) == components(close)
+
+
+def test_pipeline_keeps_what_every_stage_kept(spark, scratch):
+    """Made-up documents: clean ones stay, and each kind of unwanted one goes at its own stage."""
+    clean, item = [prose(80) for _ in range(30)], prose(40)
+    texts = [*clean, clean[3], f"{item} {prose(10)}", None, ""]
+    kinds = "doc_id long, text string, lang string, source string, n_chars int"
+    spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)], kinds).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs, kept = spark.read.parquet(f"{scratch}/documents.parquet"), []
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs.columns, Scratch(spark, "test").save(stage(spark, docs, scratch), "docs")
+        kept.append({r[0] for r in docs.select("doc_id").collect()})
+        assert name == "token_ids" or docs.columns == before
+    everything = set(range(34))
+    assert kept == [everything, everything - {30, 33}, everything - {30, 31, 33}, *[everything - {30, 31, 33}] * 2]
+    assert {r[0] for r in corpus_pipeline.run(spark, scratch).select("doc_id").collect()} == kept[-1]
