@@ -71,12 +71,15 @@ class WordEncoder:
     word with its leading blank has the same ids wherever it stands. Each distinct word is encoded
     once and found again by a 64-bit hash of its bytes. Texts where a blank touches other white
     space, the start or the end are given to the tokenizer whole.
+
+    The name of a special token in a text, such as ``<|endoftext|>``, gives that token, as the library
+    does by default; with ``ordinary`` it is encoded like any other text.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, ordinary: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = ordinary
         self.size = self.tokenizer.get_vocab_size()
         self.after_blank = np.zeros(self.size, bool)
         self.after_blank[[i for piece, i in self.tokenizer.get_vocab().items() if piece.startswith("Ġ")]] = True
@@ -164,9 +167,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> WordEncoder:
+def encoder(tokenizer_file: str, ordinary: bool = False) -> WordEncoder:
     """The encoder of this Python process; later tasks find its table filled."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, ordinary)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, width: int, key: str = "doc_id", text: str = "text") -> DataFrame:
