@@ -94,6 +94,10 @@ def soft_maximum(margins: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.
     return np.bincount(text, weight * margins, texts), weight
 
 
+#: Text scored in one go; every byte of it takes about a hundred bytes of memory meanwhile.
+SLICE_BYTES = 1 << 20
+
+
 @dataclass
 class Model:
     vectors: np.ndarray  # one per n-gram bucket
@@ -171,7 +175,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column(key), pa.array(sent.value.scores(part.column(text)))], [key, "score"])
 
     source = docs.select(key, text)
