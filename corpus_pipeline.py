@@ -15,26 +15,34 @@ from pyspark.sql import functions as F
 from salesmart.llm import phrase_index, piece_tokens, secrets, simhash, toxicity
 from salesmart.llm.labelled import fold
 from salesmart.llm.scratch import Scratch
+from salesmart.operators.joins import bounded_broadcast
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rejected ids. The ids are stored first: few of them go to all tasks, so that no
+    text has to move; many are joined by a shuffle."""
+    ids = Scratch(docs.sparkSession, "rejected").save(rejected.select("doc_id"), "ids")
+    return docs.join(bounded_broadcast(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that score 0.7 or more for toxicity."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(fold("doc_id", 3) != 1)
     rejected = toxicity.score(docs, toxicity.fit(docs, labels)).where(F.col("score") >= 0.7)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, rejected)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     groups = simhash.near_duplicates(docs)
     copies = groups.where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     found = phrase_index.contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
