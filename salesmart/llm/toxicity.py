@@ -1,7 +1,8 @@
 """Toxicity from subword-bag embeddings and a linear softmax, trained jointly in numpy.
 
-A word is the average of the vectors of its character n-grams, and a passage the sum of its words. A softmax layer scores the passage. A misspelt or inflected insult was never seen in training,
-but it shares most n-grams, and so most of its vector, with the known one.
+A word is the average of the vectors of its character n-grams, and a passage the sum of its words. A
+softmax layer scores the passage. A misspelt or inflected insult was never seen in training, but it
+shares most n-grams, and so most of its vector, with the known one.
 
 Labels belong to texts while a single passage can make a text toxic. A text's score is therefore a
 soft maximum over its passages, in training and in use alike.
