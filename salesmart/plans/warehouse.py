@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.current import newest_per_key, version_order
@@ -28,7 +28,7 @@ from salesmart.plans.dimensions import build_dimensions, dim_customer, dim_date,
 from salesmart.plans.dimensions import dim_delivery_method, dim_promotion, dim_sales_person
 from salesmart.plans.facts import build_fact_sales, fact_columns, fact_rows, invoice_headers, skew_keys
 from salesmart.plans.state import LakeState
-from salesmart.sources.lake import LANDING_COLUMNS, Lake, landing_date
+from salesmart.sources.lake import EDITED, LANDING_COLUMNS, Lake, landing_date
 from salesmart.storage import publish, published, remove_own_path, staging_path, write_table
 
 FILES_PER_MONTH = 4
@@ -293,22 +293,41 @@ def _as_of(rows: DataFrame, key: str, probes: DataFrame) -> DataFrame:
     return newest_per_key(joined, [key, "__load"], version_order())
 
 
+def first_loads(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``invoice_line_id`` and ``__load``: the landing date whose refresh stores the line.
+
+    From each of its landing dates until the next, a line names the invoice of its newest version so far.
+    It loads on the first date in such a span on which that invoice has landed. A line whose invoices
+    all land too late, or never, has no row. Both steps over the lines share one shuffle on their key.
+    """
+    by_date = (
+        lines.select("invoice_line_id", "invoice_id", EDITED, landing_date().alias("__from"))
+        .repartition("invoice_line_id")
+        .groupBy("invoice_line_id", "__from")
+        .agg(F.max(F.struct(EDITED, "__from", "invoice_id")).alias("__newest"))
+    )
+    dates = Window.partitionBy("invoice_line_id").orderBy("__from")
+    spans = by_date.select(
+        "invoice_line_id",
+        "__from",
+        F.lead("__from").over(dates).alias("__until"),
+        F.max("__newest").over(dates)["invoice_id"].alias("invoice_id"),
+    )
+    landed = invoices.groupBy("invoice_id").agg(F.min(landing_date()).alias("__landed"))
+    loads = spans.join(landed, "invoice_id").withColumn("__load", F.greatest("__from", "__landed"))
+    in_time = F.col("__until").isNull() | (F.col("__load") < F.col("__until"))
+    return loads.where(in_time).groupBy("invoice_line_id").agg(F.min("__load").alias("__load"))
+
+
 def backfill_fact(lake: Lake, match: str = "date") -> DataFrame:
     """The fact that daily refreshes over every landing date, in order, leave behind.
 
-    A line loads on L = the later of its own and its invoice's first landing date (at any earlier
-    date one of them is missing; on L one of them lands), with every lookup in its state as of L.
+    A line loads on the date L that :func:`first_loads` finds, with every lookup in its state as of L.
     Instead of replaying one refresh per date, each lookup is an as-of join on ``(key, L)``: the
     probes are distinct ``(key, L)`` pairs, so a hot customer or item costs one probe per load date.
     """
     lines, invoices = lake.table("invoice_lines"), lake.table("invoices")
-    first_line = lines.groupBy("invoice_line_id").agg(
-        F.min(landing_date()).alias("__line_first"), F.min_by("invoice_id", landing_date()).alias("invoice_id")
-    )
-    first_invoice = invoices.groupBy("invoice_id").agg(F.min(landing_date()).alias("__inv_first"))
-    load = first_line.join(first_invoice, "invoice_id").select(
-        "invoice_line_id", F.greatest("__line_first", "__inv_first").alias("__load")
-    )
+    load = first_loads(lines, invoices)
     cur_lines = _as_of(lines, "invoice_line_id", load)
     inv_probe = cur_lines.select("invoice_id", "__load").distinct()
     cur_inv = _as_of(invoices, "invoice_id", inv_probe)

@@ -40,6 +40,31 @@ def test_backfill_equals_daily_replay(spark, scratch):
     assert replayed.count() > 0
 
 
+def test_backfill_of_lines_that_change_invoice_equals_replay(spark, scratch):
+    """Every line gets two made-up later versions that name other invoices, some of which never land."""
+    source = small_lake(spark, os.path.join(scratch, "source"), dt.date(2023, 3, 1), dt.date(2023, 3, 8))
+    invoices = [r[0] for r in source.table("invoices").select("invoice_id").distinct().orderBy("invoice_id").collect()]
+    named = F.array(*map(F.lit, [*invoices, *[-1 - i for i in range(len(invoices) // 2)]]))
+    lines = source.table("invoice_lines").dropDuplicates(["invoice_line_id"])
+    versions = lines
+    for n in (1, 2):
+        seed = F.xxhash64("invoice_line_id", F.lit(n))
+        versions = versions.unionByName(
+            lines.withColumn("invoice_id", F.element_at(named, (F.pmod(seed, F.size(named)) + 1).cast("int")))
+            .withColumn("last_edited_when", F.expr(f"last_edited_when + make_interval(0, 0, 0, {n})"))
+            .withColumn("ingestion_day", F.pmod(seed, F.lit(8)).cast("int") + 1)
+        )
+    lake_dir = os.path.join(scratch, "lake")
+    for table in TABLE_KEYS:
+        rows = versions if table == "invoice_lines" else source.table(table)
+        rows.write.parquet(os.path.join(lake_dir, f"{table}.parquet"))
+    lake, warehouse = Lake(spark, lake_dir), wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
+    wh.replay_refreshes(lake, warehouse, dt.date(2025, 1, 10))
+    replayed = warehouse.read("fact_sales")
+    assert_same_rows(rows_of_spark(wh.backfill_fact(lake).select(*replayed.columns)), rows_of_spark(replayed))
+    assert 0 < replayed.count() < lines.count()
+
+
 def test_rerun_of_a_day_adds_nothing(spark, scratch):
     lake = small_lake(spark, scratch, dt.date(2023, 3, 1), dt.date(2023, 3, 4))
     warehouse = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
