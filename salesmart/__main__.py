@@ -30,6 +30,7 @@ from pyspark.sql import SparkSession
 from salesmart import entrypoints
 from salesmart.plans import warehouse as wh
 from salesmart.plans.catalog import register
+from salesmart.plans.history import refresh_history
 from salesmart.plans.summary import refresh_summary
 from salesmart.sources.ingest import land_all, nightly_specs, source_tables
 from salesmart.sources.lake import Lake
@@ -55,6 +56,7 @@ def refresh_night(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = wh.Warehouse(spark, args.warehouse)
     wh.refresh(lake, warehouse, args.date, args.execution_date or dt.date.today())
     refresh_summary(lake, warehouse, args.date)
+    refresh_history(lake, warehouse, args.date, "customers", entrypoints.CUSTOMER_TRACKED)
     register(warehouse, args.database)
 
 

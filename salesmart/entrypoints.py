@@ -24,6 +24,7 @@ from salesmart.plans import dimensions as dims
 from salesmart.plans import quality, receivables, sales
 from salesmart.plans import warehouse as wh
 from salesmart.plans.facts import build_fact_sales, orphan_lines, sales_rows
+from salesmart.plans.history import refresh_history
 from salesmart.plans.state import LakeState
 from salesmart.plans.summary import SUMMARY, as_sales, refresh_summary
 from salesmart.sources.lake import LANDING_COLUMNS, TABLE_KEYS, Lake, landed_after, landed_by, landing_date
@@ -466,6 +467,16 @@ def scd2_customer_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     return publish(customer_history(spark, lake_dir), target)
 
 
+def customer_history_refresh(spark: SparkSession, lake_dir: str, nights: int = 7) -> DataFrame:
+    """Type-2 customer history in a stored table: one load of all but the last landing dates, then one batch
+    for each of those ``nights``. Equal to the history rebuilt from all rows."""
+    lake = Lake(spark, lake_dir)
+    warehouse = wh.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    for day in wh.landing_dates(lake, ["customers"])[-nights - 1 :] or [EXECUTION_DATE]:
+        history = refresh_history(lake, warehouse, day, "customers", CUSTOMER_TRACKED)
+    return history
+
+
 def scd2_product_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Type-2 price and name history of stock items with validity intervals."""
     return merge.scd2_history(Lake(spark, lake_dir).table("stock_items"), "stock_item_id", PRODUCT_TRACKED)

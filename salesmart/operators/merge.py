@@ -7,13 +7,14 @@
   only), and whether an update really changes a value (NULL equals NULL).
 * :func:`scd2_history` -- type 2: one row per distinct version with a ``[valid_from, valid_to)``
   day interval. Versions are compared with null-safe equality, never a hash.
+* :func:`extend_history` -- the same history kept in a stored table: a batch works on its own keys only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -67,6 +68,21 @@ def classify_changes(
     return j.select(*keys, action.alias("action"), F.when(action == "UPDATE", ~same).alias("values_differ"))
 
 
+def _newest_of_day(rows: DataFrame, key: str, edited: str, landing: Sequence[str]) -> DataFrame:
+    """Per key and calendar day of the edit the newest version, with that day as ``valid_from``."""
+    per_day = Window.partitionBy(key, F.to_date(edited)).orderBy(F.col(edited).desc(), *[F.col(c).desc() for c in landing])
+    newest = rows.withColumn("__r", F.row_number().over(per_day)).where(F.col("__r") == 1).drop("__r")
+    return newest.withColumn("valid_from", F.to_date(edited))
+
+
+def _differs_from_last(tracked: Sequence[str], w: WindowSpec) -> Column:
+    """Whether a version has no predecessor in ``w`` or differs from it in a tracked column."""
+    changed = F.lag("valid_from").over(w).isNull()
+    for c in tracked:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    return changed
+
+
 def scd2_history(
     rows: DataFrame,
     key: str,
@@ -83,22 +99,47 @@ def scd2_history(
     is dropped only when it equals the one before). ``valid_from`` is the version's edit day,
     ``valid_to`` the next kept version's ``valid_from`` (NULL for the last).
     """
-    per_day = Window.partitionBy(key, F.to_date(edited)).orderBy(
-        F.col(edited).desc(), *[F.col(c).desc() for c in landing]
-    )
-    daily = (
-        rows.withColumn("__r", F.row_number().over(per_day))
-        .where(F.col("__r") == 1)
-        .select(key, *tracked, F.to_date(edited).alias("valid_from"))
-    )
+    daily = _newest_of_day(rows, key, edited, landing).select(key, *tracked, "valid_from")
     w = Window.partitionBy(key).orderBy("valid_from")
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    kept = daily.withColumn("__keep", F.lag("valid_from").over(w).isNull() | changed).where(F.col("__keep"))
+    kept = daily.withColumn("__keep", _differs_from_last(tracked, w)).where(F.col("__keep"))
     return kept.select(
         key,
         *tracked,
         "valid_from",
         F.lead("valid_from").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def extend_history(
+    stored: DataFrame | None,
+    batch: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    edited: str = "last_edited_when",
+    landing: Sequence[str] = ("ingestion_year", "ingestion_month", "ingestion_day"),
+) -> DataFrame:
+    """The stored history with the versions of ``batch``, which may be new, late or there already.
+
+    Only the keys in the batch are sorted and get new intervals; all other rows are copied as they are. The
+    table keeps the newest version of every day, also one that repeats the version before it
+    (``is_change`` is false): a late version between the two makes it a change again. :func:`stored_history`
+    gives the intervals. The result equals :func:`scd2_history` over all batches, in whatever order they came.
+    """
+    columns = [key, *tracked, edited, *landing]
+    rows, others = batch.select(*columns), None
+    if stored is not None:
+        touched = batch.select(key).distinct()
+        matches = stored[key].eqNullSafe(touched[key])
+        rows = rows.unionByName(stored.join(touched, matches, "left_semi").select(*columns))
+        others = stored.join(touched, matches, "left_anti")
+    daily = _newest_of_day(rows, key, edited, landing)
+    changes = daily.withColumn("is_change", _differs_from_last(tracked, Window.partitionBy(key).orderBy("valid_from")))
+    later = Window.partitionBy(key).orderBy(F.col("valid_from").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    redone = changes.withColumn("valid_to", F.min(F.when(F.col("is_change"), F.col("valid_from"))).over(later))
+    return redone if others is None else others.unionByName(redone)
+
+
+def stored_history(stored: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The type-2 history, with the columns of :func:`scd2_history`, from a table of :func:`extend_history`."""
+    shown = stored.where("is_change").select(key, *tracked, "valid_from", "valid_to")
+    return shown.withColumn("is_current", F.col("valid_to").isNull())

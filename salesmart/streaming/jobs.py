@@ -11,7 +11,8 @@ files each micro-batch consumed, and every sink is idempotent per micro-batch.
 * :func:`newest_versions` keeps, in Spark's state store, the newest row per key (edit time, then
   landing date), whatever the arrival order; in update mode each micro-batch emits only the keys it
   changed, and :func:`write_changes` appends those as the batch's own partition of a change table
-  (idempotent when a batch is replayed). :func:`read_newest` reads the keyed table back.
+  (idempotent when a batch is replayed). :func:`read_newest` reads the keyed table back, and
+  :func:`compact_changes` keeps that read short.
 * :func:`late_invoice_alerts` raises an alert the first time an invoice lands more than a week
   after its invoice date, remembering seen invoices in per-key streaming state.
 * :func:`revenue_by_invoice_day` and :func:`fact_changes` derive daily totals or fact rows from
@@ -33,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.current import newest_per_key, version_order
 from salesmart.sources.lake import EDITED, LANDING_COLUMNS, landing_date
+from salesmart.storage import publish, published
 
 
 def read_landed(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -112,58 +114,70 @@ def update_stream(stream: DataFrame, fn: Callable[[DataFrame, int], None], check
     return run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(fn), checkpoint)
 
 
-def read_newest(spark: SparkSession, path: str, key: str, order=None) -> DataFrame:
-    """The keyed table from a change table: per key the newest row over all batches."""
-    changes = spark.read.parquet(path).drop("batch_id")
-    return newest_per_key(changes, key, order or version_order())
+def read_newest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The keyed table from a change table: per key the row of the last batch that wrote it.
+
+    A batch writes the newest version of each key it touched, so later batches are never older. Reading
+    starts from the last compaction and takes only the batches written since.
+    """
+    return _newest_changes(spark, path, key).drop("batch_id")
+
+
+def _newest_changes(spark: SparkSession, path: str, key: str, through: int | None = None) -> DataFrame:
+    changes = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    compacted = published(spark, compacted_path(path))
+    if through is not None:
+        changes = changes.where(F.col("batch_id") <= through)
+    if compacted:
+        base = spark.read.schema(changes.schema).parquet(compacted.path)
+        changes = base.unionByName(changes.where(F.col("batch_id") > int(compacted.tag)))
+    return newest_per_key(changes, key, [F.col("batch_id").desc()])
+
+
+def compacted_path(path: str) -> str:
+    return f"{path.rstrip('/')}_compacted"
+
+
+def compact_changes(spark: SparkSession, path: str, key: str) -> None:
+    """Store the keyed table as of the last finished batch beside its change table.
+
+    Readers then skip the partitions of earlier batches, so what they read stays in proportion to the number
+    of keys instead of growing with every batch. Run it while the stream is stopped or between batches;
+    the new version appears in one step. Partitions of earlier batches may be deleted by hand afterwards.
+    """
+    last = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        publish(_newest_changes(spark, path, key, through=last), compacted_path(path), tag=str(last))
 
 
 ALERT_SCHEMA = "invoice_id long, customer_id long, invoice_date date, landing_date date, lag_days int"
 
 
-def late_invoice_alerts(stream: DataFrame, max_lag_days: int = 7, forget_after_days: int = 120) -> DataFrame:
-    """Streaming alerts: one row per invoice whose first landing is more than ``max_lag_days``
-    after its invoice date.
+def late_invoice_alerts(stream: DataFrame, max_lag_days: int = 7) -> DataFrame:
+    """Streaming alerts: one row per invoice with a row of its first landing date that landed more than
+    ``max_lag_days`` after the invoice date. Of several such rows the one with the latest invoice date counts.
 
-    A custom stateful operator (``applyInPandasWithState``): per invoice the state records that it
-    was seen, so later versions and replays raise nothing. Within a batch the earliest landing
-    wins. The state expires ``forget_after_days`` after the first landing (event-time timeout on
-    the landing date), which bounds the state to the invoices of that window.
+    A custom stateful operator (``applyInPandasWithState``): per invoice the state holds its first landing
+    date and whether an alert was raised. Later versions and replays raise nothing, however late they
+    come, so the state is kept for every invoice; rows of the first landing date may be spread over
+    several batches. Rows without an invoice or landing date cannot be late.
     """
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    forget_ms = forget_after_days * 86_400_000
-
     def judge(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(frames))
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values("__landed_at").iloc[0]
-        landed = first["__landed_at"]
-        state.update((True,))
-        state.setTimeoutTimestamp(int(pd.Timestamp(landed).value // 1_000_000) + forget_ms)
-        lag = (pd.Timestamp(landed).normalize() - pd.Timestamp(first["invoice_date"])).days
-        if lag > max_lag_days:
-            yield pd.DataFrame(
-                {
-                    "invoice_id": [int(key[0])],
-                    "customer_id": [int(first["customer_id"])],
-                    "invoice_date": [pd.Timestamp(first["invoice_date"]).date()],
-                    "landing_date": [pd.Timestamp(landed).date()],
-                    "lag_days": [int(lag)],
-                }
-            )
-
-    timed = (
-        stream.select("invoice_id", "customer_id", "invoice_date", landing_date().cast("timestamp").alias("__landed_at"))
-        .withWatermark("__landed_at", f"{forget_after_days} days")
-    )
-    return timed.groupBy("invoice_id").applyInPandasWithState(
-        judge, ALERT_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+        first, alerted = state.get if state.exists else (rows["landing_date"].min(), False)
+        late = rows[(rows["landing_date"] == first) & (rows["lag_days"] > max_lag_days)]
+        state.update((first, alerted or not late.empty))
+        if not alerted and not late.empty:
+            chosen = late.astype({"lag_days": "int32"}).sort_values(["lag_days", "customer_id"]).head(1)
+            yield chosen[["invoice_id", "customer_id", "invoice_date", "landing_date", "lag_days"]]
+
+    landed = stream.select("invoice_id", "customer_id", "invoice_date", landing_date().alias("landing_date"))
+    rows = landed.dropna(subset=["invoice_id", "landing_date"]).withColumn("lag_days", F.date_diff("landing_date", "invoice_date"))
+    return rows.groupBy("invoice_id").applyInPandasWithState(
+        judge, ALERT_SCHEMA, "first_landing date, alerted boolean", "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -181,22 +195,21 @@ def revenue_by_invoice_day(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def fact_version_order() -> list:
-    return [F.col("__edited").desc(), F.col("__landed").desc()]
-
-
 def fact_changes(build_rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    """Turn newest line versions into fact rows carrying the line's edit time and landing date."""
+    """Turn newest line versions into fact rows, and into removals where the version gives no fact row.
+
+    A line whose newest version names a missing invoice leaves the fact: its change has ``removed`` set and
+    no other value but its key.
+    """
 
     def transform(lines: DataFrame) -> DataFrame:
-        versions = lines.select(
-            F.col("invoice_line_id").alias("invoice_line_key"), F.col(EDITED).alias("__edited"), landing_date().alias("__landed")
-        )
-        return build_rows(lines).join(versions, "invoice_line_key")
+        keys = lines.select(F.col("invoice_line_id").alias("invoice_line_key"))
+        built = build_rows(lines).withColumn("__built", F.lit(True))
+        return keys.join(built, "invoice_line_key", "left").withColumn("removed", F.col("__built").isNull()).drop("__built")
 
     return transform
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The streamed fact: per line key the row of its newest version."""
-    return read_newest(spark, path, "invoice_line_key", fact_version_order()).drop("__edited", "__landed")
+    """The streamed fact: per line key the row of its newest version, without removed lines."""
+    return read_newest(spark, path, "invoice_line_key").where(~F.col("removed")).drop("removed")

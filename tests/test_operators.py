@@ -7,11 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart import storage
 from salesmart.operators import joins, merge
 from salesmart.operators.current import current_state
 from salesmart.operators.joins import hot_keys, salted_join, salts_for
 from salesmart.operators.ordering import count_strictly_before, running_sum
 from salesmart.operators.promotions import attach_promotion
+from tests.oracle import assert_same_rows, rows_of_spark
 
 T = dt.datetime
 VERSIONED = "k bigint, v string, last_edited_when timestamp_ntz, ingestion_year int, ingestion_month int, ingestion_day int"
@@ -75,6 +77,26 @@ def test_scd2_history(spark):
     ]
 
 
+def test_history_by_batch_equals_full_rebuild(spark):
+    """Made-up versions, late ones and copies among them, arrive in six batches; after each the stored history
+    equals the one rebuilt from all rows so far."""
+    rng = Random(5)
+    schema = "k int, v string, w int, last_edited_when timestamp, ingestion_year int, ingestion_month int, ingestion_day int"
+    stored, landed = None, []
+    for day in range(1, 7):
+        batch = []
+        for _ in range(40):
+            edited = dt.datetime(2024, 1, rng.randint(1, 9), rng.randint(0, 3))
+            batch.append((rng.choice([None, *range(8)]), rng.choice([None, "a", "b"]), rng.choice([None, 1]), edited, 2024, 2, day))
+        batch = list({(r[0], r[3]): r for r in batch}.values())  # one row per version and landing date
+        landed += batch
+        stored = storage.materialize(merge.extend_history(stored, spark.createDataFrame(batch * 2, schema), "k", ["v", "w"]), "history")
+        rebuilt = merge.scd2_history(spark.createDataFrame(landed, schema), "k", ["v", "w"])
+        got = merge.stored_history(stored, "k", ["v", "w"])
+        assert got.columns == rebuilt.columns
+        assert_same_rows(rows_of_spark(got), rows_of_spark(rebuilt))
+
+
 def test_salted_join_equals_plain_join(spark):
     big = spark.range(0, 3000).select(
         F.col("id").alias("row_id"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k")
