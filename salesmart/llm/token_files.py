@@ -14,6 +14,7 @@ so a lost executor leaves no partial file behind. A null text has no ids but the
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,12 @@ from salesmart.llm.scratch import Scratch
 TABLE_WORDS = 1_000_000
 ASCII_WHITE = byte_set((9, 13), (28, 32))
 #: The other characters that Unicode counts as white space.
-WIDE_WHITE = tuple(chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+WIDE_WHITE = re.compile("|".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))).encode())
+ALPHANUMERIC = byte_set((48, 57), (65, 90), (97, 122))
+#: What ends a run of letters or digits for certain: ASCII but for blanks and the apostrophe of "don't".
+AFTER_WORD = byte_set((0, 31), (33, 38), (40, 47), (58, 64), (91, 96), (123, 127))
+MARK = byte_set((33, 47), (58, 64), (91, 96), (123, 126))
+LINE_END = byte_set((9, 13))
 #: Byte lengths of the four values that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -68,9 +74,11 @@ class WordEncoder:
     """Byte-level BPE ids of many texts, from a table of distinct words.
 
     The tokenizer cuts a text before every blank that stands between two visible characters, so a
-    word with its leading blank has the same ids wherever it stands. Each distinct word is encoded
-    once and found again by a 64-bit hash of its bytes. Texts where a blank touches other white
-    space, the start or the end are given to the tokenizer whole.
+    word with its leading blank has the same ids wherever it stands. It also cuts between a word and the
+    punctuation or line end behind it, so "word", "word," and "word." share an entry. Each distinct
+    piece is encoded once and found again by a 64-bit hash of its bytes. Texts where a blank touches
+    other white space, the start or the end are given to the tokenizer whole, as are those that hold the
+    name of a special token.
 
     The name of a special token in a text, such as ``<|endoftext|>``, gives that token, as the library
     does by default; with ``ordinary`` it is encoded like any other text.
@@ -81,6 +89,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = ordinary
         self.size = self.tokenizer.get_vocab_size()
+        self.names = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.after_blank = np.zeros(self.size, bool)
         self.after_blank[[i for piece, i in self.tokenizer.get_vocab().items() if piece.startswith("Ġ")]] = True
         self._forget()
@@ -114,18 +123,18 @@ class WordEncoder:
         """(start, end, text number) of every word, then the numbers of the texts left whole."""
         white = ASCII_WHITE[data]
         raw = data.tobytes()
-        for char in WIDE_WHITE:
-            at = raw.find(char)
-            while at >= 0:
-                white[at : at + len(char)] = True
-                at = raw.find(char, at + len(char))
+        for found in WIDE_WHITE.finditer(raw):
+            white[found.start() : found.end()] = True
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         blanks = np.flatnonzero(data == 32)
         padded = np.append(white, True)
         touching = padded[blanks - 1] | padded[blanks + 1] | cut[blanks] | cut[blanks + 1]
-        whole = np.unique(np.searchsorted(offsets, blanks[touching], "right") - 1)
+        named = [m.start() for name in self.names for m in re.finditer(re.escape(name), raw)]
+        whole = np.unique(np.searchsorted(offsets, np.append(blanks[touching], named).astype(np.int64), "right") - 1)
         cut[blanks] = True
+        left, right = data[:-1], data[1:]
+        cut[1:-1] |= (ALPHANUMERIC[left] & AFTER_WORD[right]) | (MARK[left] & LINE_END[right])
         starts = np.flatnonzero(cut[:-1])
         texts = np.searchsorted(offsets, starts, "right") - 1
         ends = np.append(starts[1:], len(data))

@@ -90,6 +90,16 @@ def test_word_tables_give_the_libraries_ids(ordinary):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_ids_of_mixed_punctuation_equal_the_library():
+    """Made-up texts in which words, marks, line ends and special names touch in every way."""
+    rng = random.Random(3)
+    parts = ["a", "b", "'", "s", "ll", "Z", "9", ",", ".", "\n", "\t", "é", "\u2003", "<|endoftext|>", "\x1c", "-", " "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(5000)]
+    ids, counts = token_files.WordEncoder(BYTES).encode(pa.array(texts))
+    expected = [e.ids for e in Tokenizer.from_file(BYTES).encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_token_files_round_trip(spark):
     texts, plain = ODD + snippets(200), Tokenizer.from_file(BYTES)
     path = Scratch(spark, "test").path("files")
