@@ -29,6 +29,8 @@ from salesmart.llm.scratch import Scratch
 
 #: Each Python process keeps the ids of this many distinct words; results do not depend on it.
 TABLE_WORDS = 1_000_000
+#: Texts are encoded in slices of this size, which bounds the arrays over their words.
+SLICE_BYTES = 1 << 20
 ASCII_WHITE = byte_set((9, 13), (28, 32))
 #: The other characters that Unicode counts as white space.
 WIDE_WHITE = re.compile("|".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))).encode())
@@ -187,7 +189,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, width: int, key: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer_file)
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, SLICE_BYTES):
                 ids, counts = words.encode(part.column(text))
                 columns = [part.column(key), _slices(ids.astype(f"<u{width}").view(np.uint8), width * counts)]
                 yield pa.RecordBatch.from_arrays(columns, [key, "ids"])
