@@ -46,6 +46,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes:
     return F.broadcast(df) if fits(df, max_rows, max_bytes) else df
 
 
+#: Marks of keys take at most this many bits (32 MB), in blocks of 4 KB.
+MARK_BITS, BLOCK_BITS = 28, 15
+
+
+def rows_near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``keys``, and a few others: all rows of a key stay or go together.
+
+    Every key marks one bit by its hash. The marks are small at any number of keys, so they are broadcast and
+    most other rows of a large table are gone before its next shuffle. Use it where more rows do no harm.
+    """
+    spot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(1 << MARK_BITS))
+    block, bit = F.shiftright(spot, BLOCK_BITS).alias("__block"), spot.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+    marks = keys.select(block, bit.alias("__bit")).groupBy("__block").agg(F.bitmap_construct_agg("__bit").alias("__marks"))
+    octet = F.substr("__marks", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(octet), 16, 10).cast("int"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.withColumn("__block", block).join(F.broadcast(marks), "__block").where(marked).select(*rows.columns)
+
+
 ROWS_PER_TASK = 2_000_000
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from salesmart.operators.current import current_state
+from salesmart.operators.joins import rows_near_keys
 from salesmart.sources.lake import TABLE_KEYS, Lake
 
 
@@ -43,3 +44,9 @@ class LakeState:
         """
         key = TABLE_KEYS[table]
         return current_state(self.rows(table).join(keys.select(key).distinct(), key, "left_semi"), key)
+
+    def current_near(self, table: str, keys: DataFrame) -> DataFrame:
+        """As :meth:`current_of`, with the newest versions of a few other keys among them; cheaper for a large
+        table, whose other rows are dropped without a shuffle."""
+        key = TABLE_KEYS[table]
+        return current_state(rows_near_keys(self.rows(table), keys, key), key)

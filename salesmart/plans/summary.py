@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.facts import sales_rows
 from salesmart.plans.state import LakeState
-from salesmart.plans.warehouse import Warehouse
+from salesmart.plans.warehouse import Warehouse, touched_lines
 from salesmart.sources.lake import Lake
 from salesmart.storage import publish, published
 
@@ -29,7 +29,7 @@ def _contributions(state: LakeState, touched: DataFrame | None, sign: int) -> Da
 
     Beside every measure stands how many lines have a value for it, which tells a sum of 0 from none.
     """
-    lines = state.current("invoice_lines") if touched is None else state.current_of("invoice_lines", touched)
+    lines = state.current("invoice_lines") if touched is None else state.current_near("invoice_lines", touched)
     invoices = state.current("invoices") if touched is None else state.current_of("invoices", lines.select("invoice_id"))
     one = F.lit(sign).cast("long")
     measures = [F.col(m) * sign for m in MEASURES]
@@ -60,7 +60,7 @@ def refresh_summary(lake: Lake, warehouse: Warehouse, run_date: dt.date) -> Data
         return stored
     landed = lake.batch("invoice_lines", run_date, after).select("invoice_line_id")
     moved = lake.batch("invoices", run_date, after).select("invoice_id").distinct()
-    touched = landed.unionByName(now.rows("invoice_lines").join(moved, "invoice_id", "left_semi").select("invoice_line_id"))
+    touched = touched_lines(now, landed, moved)
     before = _contributions(LakeState(lake, after), touched, -1)
     changed = before.unionByName(_contributions(now, touched, 1))
     return publish(_added_up(stored.unionByName(changed)), warehouse.path(SUMMARY), tag=str(run_date))

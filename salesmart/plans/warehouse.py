@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.current import newest_per_key, version_order
+from salesmart.operators.joins import rows_near_keys
 from salesmart.operators.merge import upsert
 from salesmart.operators.promotions import attach_promotion
 from salesmart.plans import contracts as C
@@ -159,19 +160,22 @@ def load_calendar(warehouse: Warehouse, start: dt.date, end: dt.date) -> DataFra
     return publish(rows, warehouse.path(C.DIM_DATE.name))
 
 
+def touched_lines(state: LakeState, lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The keys of ``lines`` and of all lines with a version that names one of ``invoices`` (two frames of keys,
+    such as those of a batch), and a few others."""
+    of_invoices = rows_near_keys(state.rows("invoice_lines"), invoices, "invoice_id")
+    return lines.unionByName(of_invoices.select("invoice_line_id"))
+
+
 def driving_lines(lake: Lake, state: LakeState, day: dt.date, after: dt.date | None = None) -> DataFrame:
     """Current lines (as of ``day``) that landed on ``day``, or whose invoice did; with ``after``, those
     of all landing dates later than that.
 
-    Only rows of the touched lines are versioned, so a daily run reads the lines table once and
-    shuffles one day's worth of keys.
+    Only rows of the touched lines are versioned, so a daily run shuffles one day's worth of lines.
     """
     batch_lines = lake.batch("invoice_lines", day, after).select("invoice_line_id").distinct()
     batch_invoices = lake.batch("invoices", day, after).select("invoice_id").distinct()
-    rows = state.rows("invoice_lines")
-    of_batch_invoices = rows.join(batch_invoices, "invoice_id", "left_semi").select("invoice_line_id")
-    touched = batch_lines.unionByName(of_batch_invoices)
-    current = state.current_of("invoice_lines", touched)
+    current = state.current_near("invoice_lines", touched_lines(state, batch_lines, batch_invoices))
     flagged = current.join(batch_lines.withColumn("__l", F.lit(True)), "invoice_line_id", "left").join(
         batch_invoices.withColumn("__i", F.lit(True)), "invoice_id", "left"
     )

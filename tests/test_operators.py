@@ -186,3 +186,12 @@ def test_deals_match_brute_force(spark, known):
 def test_broadcast_bounds_rows_and_bytes(spark):
     rows = spark.range(100).select(F.repeat(F.lit("x"), 100).alias("text"))
     assert joins.fits(rows, 100, 20_000) and not joins.fits(rows, 99, 20_000) and not joins.fits(rows, 100, 9_000)
+
+
+def test_rows_near_keys_keep_every_match_and_drop_nearly_all_others(spark):
+    rows = spark.range(-50_000, 50_000).withColumnRenamed("id", "k").selectExpr("k", "k % 7 AS v")
+    near = joins.rows_near_keys(rows, rows.where("k % 100 = 0").select("k"), "k")
+    assert near.columns == ["k", "v"]
+    assert near.where("k % 100 = 0").count() == 1_000
+    assert near.count() < 1_010
+    assert joins.rows_near_keys(rows, rows.where("false").select("k"), "k").count() == 0
