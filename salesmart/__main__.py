@@ -7,8 +7,8 @@
     python -m salesmart refresh --lake /data/lake --warehouse /data/warehouse --date 2024-01-01
 
 ``land`` writes the source's tables as the lake's partition ``--date``: code tables whole, growing tables
-from a week before their latest stored edit. ``--source`` is a folder of Parquet datasets or a ``jdbc:``
-address with ``--option driver=...``.
+from a week before their latest stored edit. ``--source`` is a folder of Parquet datasets, ``catalog:`` with
+the name of a catalog database, or a ``jdbc:`` address with ``--option driver=...``.
 
 ``refresh`` brings the warehouse and its sales summary up to everything landed by ``--date``, and declares
 its tables in ``--database``. The first run fills an empty warehouse; later ones add what has landed since
@@ -71,7 +71,7 @@ def main(argv=None) -> None:
     parser.add_argument("--warehouse", help="folder of the lasting warehouse")
     parser.add_argument("--date", type=dt.date.fromisoformat, help="land, refresh: landing date (YYYY-MM-DD)")
     parser.add_argument("--execution-date", type=dt.date.fromisoformat, help="refresh: stamp of the dimensions (default: today)")
-    parser.add_argument("--source", help="land: folder of Parquet datasets, or a jdbc: address")
+    parser.add_argument("--source", help="land: folder of Parquet datasets, catalog:DATABASE, or a jdbc: address")
     parser.add_argument("--option", action="append", default=[], help="land: connection option name=value, repeatable")
     parser.add_argument("--database", default="salesmart", help="refresh: catalog database of the warehouse tables")
     parser.add_argument("--layout", default="{root}/{table}", help="refresh: where the lake keeps a table")

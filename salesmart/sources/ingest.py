@@ -139,10 +139,13 @@ def nightly_specs(lookback_days: int = 7) -> list[LoadSpec]:
 
 def source_tables(spark: SparkSession, source: str, options: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """The source's tables by name: from a database (``source`` is a ``jdbc:`` address, ``options`` its
-    driver and credentials) or from a folder with one Parquet dataset per table.
+    driver and credentials), from a catalog database (``catalog:`` and its name) or from a folder with one
+    Parquet dataset per table.
 
     A database table is read in parallel ranges of its key.
     """
+    if source.startswith("catalog:"):
+        return {t: spark.table(f"{source.removeprefix('catalog:')}.{t}") for t in TABLE_KEYS}
     if not source.startswith("jdbc:"):
         return {t: spark.read.parquet(f"{source.rstrip('/')}/{t}") for t in TABLE_KEYS}
     tables = {}

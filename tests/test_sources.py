@@ -13,7 +13,8 @@ from salesmart.plans import contracts as C
 from salesmart.plans import catalog
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources import files
-from salesmart.sources.ingest import IngestArgumentError, LoadSpec
+from salesmart.sources.ingest import IngestArgumentError, LoadSpec, source_tables
+from salesmart.sources.lake import TABLE_KEYS
 from tests.conftest import data_dir
 
 SCHEMA = "id bigint, name string, note string, price decimal(18,2), rate decimal(18,3), at timestamp_ntz, day date, flag boolean"
@@ -97,3 +98,10 @@ def test_name_duplicates_match_brute_force(spark):
     )
     got = sorted(tuple(r) for r in E.customer_name_duplicates(spark, base).collect())
     assert got == want
+
+
+def test_source_tables_come_from_a_catalog_database(spark):
+    for number, (table, key) in enumerate(TABLE_KEYS.items()):
+        spark.range(number).withColumnRenamed("id", key).createOrReplaceGlobalTempView(table)
+    found = source_tables(spark, "catalog:global_temp")
+    assert {t: (df.columns, df.count()) for t, df in found.items()} == {t: ([k], n) for n, (t, k) in enumerate(TABLE_KEYS.items())}
