@@ -9,8 +9,8 @@ Plan, from the largest input down:
    invoices does not land on one reducer; deals are looked up by group and day.
 3. Lines join headers on ``invoice_id`` (inner: lines whose invoice does not exist are held
    back). This is the one large-to-large join; ``invoice_id`` is not skewed.
-4. Lines get the current item price through another salted join (a best-selling item is on a
-   large share of all lines).
+4. Lines get the current item price from a broadcast of all prices, which leaves the lines where they
+   are. Too many prices for that are joined salted (a best-selling item is on a large share of all lines).
 
 The fact's own foreign keys come from the line and its invoice and are kept when a lookup misses.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, month_key
 from salesmart.functions.money import sales_measures
-from salesmart.operators.joins import hot_keys, salted_join
+from salesmart.operators.joins import bounded_broadcast, hot_keys, salted_join
 from salesmart.operators.promotions import attach_promotion
 from salesmart.plans import contracts as C
 from salesmart.plans.state import LakeState
@@ -61,7 +61,7 @@ def fact_rows(
         "invoice_line_id", "invoice_id", "stock_item_id", "quantity", "unit_price", "line_profit", "extended_price"
     )
     rows = ln.join(headers, "invoice_id", "inner")
-    prices = items.select("stock_item_id", F.col("unit_price").alias("regular_unit_price"))
+    prices = bounded_broadcast(items.select("stock_item_id", F.col("unit_price").alias("regular_unit_price")))
     rows = salted_join(rows, prices, "stock_item_id", "left", hot_items, spread_by="invoice_line_id")
     return fact_columns(rows)
 
@@ -112,14 +112,20 @@ def skew_keys(state: LakeState, after=None) -> tuple[list, list]:
     )
 
 
-def build_fact_sales(state: LakeState, match: str = "date", split_skew: bool = True) -> DataFrame:
-    """The sales fact of a lake state, schema-checked against its contract."""
+def build_fact_sales(
+    state: LakeState, match: str = "date", split_skew: bool = True, stored: DataFrame | None = None
+) -> DataFrame:
+    """The sales fact of a lake state, schema-checked against its contract, without the lines whose
+    ``invoice_line_id`` is in ``stored``."""
     hot_c, hot_i = skew_keys(state) if split_skew else ([], [])
     dates = state.rows("invoices").select("invoice_date")
     headers = invoice_headers(
         state.current("invoices"), state.current("customers"), state.current("special_deals"), match, hot_c, dates
     )
-    fact = fact_rows(state.current("invoice_lines"), headers, state.current("stock_items"), hot_i)
+    lines = state.current("invoice_lines")
+    if stored is not None:
+        lines = lines.join(stored, "invoice_line_id", "left_anti")
+    fact = fact_rows(lines, headers, state.current("stock_items"), hot_i)
     return C.check_schema(fact, C.FACT_SALES)
 
 

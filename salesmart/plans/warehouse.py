@@ -115,6 +115,12 @@ class Warehouse:
             write_table(new.hint("rebalance", "month_key"), version.path, ("month_key",), mode="append")
         remove_own_path(self.spark, stage)
 
+    def append_new_lines(self, rows: DataFrame) -> None:
+        """Append fact rows of lines that are known not to be stored yet to the stored fact."""
+        C.check_schema(rows, C.FACT_SALES)
+        version = published(self.spark, self.path(C.FACT_SALES.name))
+        write_table(C.conform(rows, C.FACT_SALES).hint("rebalance", "month_key"), version.path, ("month_key",), mode="append")
+
     def compact_fact(self) -> DataFrame:
         """Rewrite the fact so that each month holds few files; readers of the old files are not disturbed."""
         fact = self.read(C.FACT_SALES.name)
@@ -167,15 +173,21 @@ def touched_lines(state: LakeState, lines: DataFrame, invoices: DataFrame) -> Da
     return lines.unionByName(of_invoices.select("invoice_line_id"))
 
 
-def driving_lines(lake: Lake, state: LakeState, day: dt.date, after: dt.date | None = None) -> DataFrame:
+def driving_lines(
+    lake: Lake, state: LakeState, day: dt.date, after: dt.date | None = None, stored: DataFrame | None = None
+) -> DataFrame:
     """Current lines (as of ``day``) that landed on ``day``, or whose invoice did; with ``after``, those
-    of all landing dates later than that.
+    of all landing dates later than that. Lines whose key is in ``stored`` are left out.
 
     Only rows of the touched lines are versioned, so a daily run shuffles one day's worth of lines.
     """
     batch_lines = lake.batch("invoice_lines", day, after).select("invoice_line_id").distinct()
     batch_invoices = lake.batch("invoices", day, after).select("invoice_id").distinct()
-    current = state.current_near("invoice_lines", touched_lines(state, batch_lines, batch_invoices))
+    touched = touched_lines(state, batch_lines, batch_invoices)
+    current = state.current_near("invoice_lines", touched)
+    if stored is not None:
+        known = rows_near_keys(stored, touched, "invoice_line_id")
+        current = current.join(known, "invoice_line_id", "left_anti")
     flagged = current.join(batch_lines.withColumn("__l", F.lit(True)), "invoice_line_id", "left").join(
         batch_invoices.withColumn("__i", F.lit(True)), "invoice_id", "left"
     )
@@ -183,17 +195,16 @@ def driving_lines(lake: Lake, state: LakeState, day: dt.date, after: dt.date | N
 
 
 def fact_for_lines(state: LakeState, lines: DataFrame, match: str = "date", after: dt.date | None = None) -> DataFrame:
-    """Fact rows of given current lines, with every lookup restricted to the keys they use.
+    """Fact rows of given current lines, with invoices and customers restricted to the keys they use.
 
     With ``after``, hot keys are looked for in the batches landed later than that only.
     """
     hot_c, hot_i = skew_keys(state, after)
     invoices = state.current_of("invoices", lines.select("invoice_id"))
     customers = state.current_of("customers", invoices.select(F.col("customer_id")))
-    items = state.current_of("stock_items", lines.select("stock_item_id"))
     dates = state.rows("invoices").select("invoice_date")
     headers = invoice_headers(invoices, customers, state.current("special_deals"), match, hot_c, dates)
-    return C.check_schema(fact_rows(lines, headers, items, hot_i), C.FACT_SALES)
+    return C.check_schema(fact_rows(lines, headers, state.current("stock_items"), hot_i), C.FACT_SALES)
 
 
 DIMENSION_SOURCES = {
@@ -251,7 +262,8 @@ def refresh(
 
     The load log decides what that takes. Before the first finished load, everything is built from the
     state as of ``run_date``, also when an earlier attempt had stored some of it. Afterwards only keys and
-    lines with a row landed since the last finished load are processed. Repeating a date covers the same
+    lines with a row landed since the last finished load are processed. Lines that are stored already are
+    dropped before anything is looked up for them. Repeating a date covers the same
     landing dates again and adds only what is missing. A date before the last finished load has nothing
     to add: it would only bring back older rows, so it is refused.
     ``after_write`` is called with each table name once it is written.
@@ -268,8 +280,13 @@ def refresh(
         if name in dims:
             counts[name] = warehouse.merge_dimension(dims[name], C.BY_NAME[name])
         elif name == C.FACT_SALES.name:
-            lines = None if after is None else driving_lines(lake, state, run_date, after)
-            warehouse.append_fact(build_fact_sales(state) if lines is None else fact_for_lines(state, lines, after=after))
+            fact = warehouse.read(name)
+            stored = None if fact is None else fact.select(F.col("invoice_line_key").alias("invoice_line_id"))
+            if after is None:
+                rows = build_fact_sales(state, stored=stored)
+            else:
+                rows = fact_for_lines(state, driving_lines(lake, state, run_date, after, stored), after=after)
+            (warehouse.append_fact if stored is None else warehouse.append_new_lines)(rows)
             counts[name] = (0, warehouse.read(name).count())
         else:
             counts[name] = (0, warehouse.read_or_empty(name).count())

@@ -210,6 +210,26 @@ def test_fact_append_stores_each_line_once(spark, scratch):
     assert sorted(r.invoice_line_key for r in store.read("fact_sales").collect()) == [1, 2]
 
 
+def test_a_repeated_refresh_builds_no_stored_line_again(spark, scratch):
+    built = []
+
+    class Counted(wh.Warehouse):
+        def append_fact(self, rows):
+            built.append(rows.count())
+            super().append_fact(rows)
+
+        def append_new_lines(self, rows):
+            built.append(rows.count())
+            super().append_new_lines(rows)
+
+    lake = small_lake(spark, scratch, dt.date(2023, 3, 1), dt.date(2023, 3, 4))
+    store = Counted(spark, os.path.join(scratch, "warehouse"))
+    for day in (3, 3, 4, 4):
+        wh.refresh(lake, store, dt.date(2023, 3, day), dt.date(2025, 1, 10), tables=["fact_sales"])
+    assert built[0] > 0 < built[2] and built[1] == built[3] == 0
+    assert store.read("fact_sales").count() == built[0] + built[2]
+
+
 def test_calendar_load(spark, scratch):
     store = wh.Warehouse(spark, os.path.join(scratch, "warehouse"))
     cal = wh.load_calendar(store, dt.date(2023, 12, 30), dt.date(2024, 3, 1))
