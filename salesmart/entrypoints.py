@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import merge
 from salesmart.operators.current import current_state
-from salesmart.operators.joins import hot_keys
+from salesmart.operators.joins import hot_keys, rows_near_keys
 from salesmart.plans import catalog
 from salesmart.plans import contracts as C
 from salesmart.plans import customers as cust
@@ -590,7 +590,13 @@ def warehouse_refresh_sequence(
 
 
 def fact_corrections(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Rows of the append-only fact that the source has corrected since they were loaded."""
+    """Rows of the append-only fact that the source has corrected since they were loaded.
+
+    Both sides are built for the lines that can differ at all.
+    """
     lake = Lake(spark, lake_dir)
-    current = LakeState(lake)
-    return quality.fact_corrections(wh.backfill_fact(lake), sales_rows(current.current("invoice_lines"), current.current("invoices")))
+    state, keys = LakeState(lake), wh.correctable_lines(lake)
+    lines = rows_near_keys(state.rows("invoice_lines"), keys, "invoice_line_id")
+    invoices = rows_near_keys(state.rows("invoices"), lines.select("invoice_id"), "invoice_id")
+    current = sales_rows(current_state(lines, "invoice_line_id"), current_state(invoices, "invoice_id"))
+    return quality.fact_corrections(wh.backfill_fact(lake, keys=keys), current)

@@ -30,7 +30,7 @@ from salesmart.plans.dimensions import dim_delivery_method, dim_promotion, dim_s
 from salesmart.plans.facts import build_fact_sales, fact_columns, fact_rows, invoice_headers, skew_keys
 from salesmart.plans.state import LakeState
 from salesmart.sources.lake import EDITED, LANDING_COLUMNS, Lake, landing_date
-from salesmart.storage import publish, published, remove_own_path, staging_path, write_table
+from salesmart.storage import materialize, publish, published, remove_own_path, staging_path, write_table
 
 FILES_PER_MONTH = 4
 ROWS_PER_FILE = 5_000_000
@@ -340,14 +340,35 @@ def first_loads(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     return loads.where(in_time).groupBy("invoice_line_id").agg(F.min("__load").alias("__load"))
 
 
-def backfill_fact(lake: Lake, match: str = "date") -> DataFrame:
+def correctable_lines(lake: Lake) -> DataFrame:
+    """``invoice_line_id`` of every line whose stored fact row may differ from its current one, and a few others.
+
+    A line that landed once, on an invoice that landed once, is loaded as it still is. So only lines that
+    landed several times, or whose invoice did, can differ. Rows without a landing date never load.
+    """
+
+    def landed_again(table: str, key: str) -> DataFrame:
+        landings = F.sum(F.when(landing_date().isNull(), 2).otherwise(1))
+        return lake.table(table).groupBy(key).agg(landings.alias("__n")).where(F.col("__n") > 1).select(key)
+
+    again = touched_lines(LakeState(lake), landed_again("invoice_lines", "invoice_line_id"), landed_again("invoices", "invoice_id"))
+    return materialize(again.distinct(), "correctable-lines")
+
+
+def backfill_fact(lake: Lake, match: str = "date", keys: DataFrame | None = None) -> DataFrame:
     """The fact that daily refreshes over every landing date, in order, leave behind.
 
+    With ``keys`` (``invoice_line_id``), only the rows of those lines and of a few others.
+
     A line loads on the date L that :func:`first_loads` finds, with every lookup in its state as of L.
     Instead of replaying one refresh per date, each lookup is an as-of join on ``(key, L)``: the
     probes are distinct ``(key, L)`` pairs, so a hot customer or item costs one probe per load date.
     """
     lines, invoices = lake.table("invoice_lines"), lake.table("invoices")
+    dates = invoices.select("invoice_date")
+    if keys is not None:
+        lines = rows_near_keys(lines, keys, "invoice_line_id")
+        invoices = rows_near_keys(invoices, lines.select("invoice_id"), "invoice_id")
     load = first_loads(lines, invoices)
     cur_lines = _as_of(lines, "invoice_line_id", load)
     inv_probe = cur_lines.select("invoice_id", "__load").distinct()
@@ -361,7 +382,7 @@ def backfill_fact(lake: Lake, match: str = "date") -> DataFrame:
         "invoice_id", "__load", "customer_id", "delivery_method_id", "salesperson_person_id", "invoice_date"
     ).join(cur_cust, ["customer_id", "__load"], "left")
     deals = lake.table("special_deals").withColumn("__landed", landing_date())
-    header = attach_promotion(header, deals, match, as_of="__load", dates=invoices.select("invoice_date"))
+    header = attach_promotion(header, deals, match, as_of="__load", dates=dates)
     rows = cur_lines.select(
         "invoice_line_id", "invoice_id", "__load", "stock_item_id", "quantity", "unit_price", "line_profit", "extended_price"
     ).join(header, ["invoice_id", "__load"], "inner")

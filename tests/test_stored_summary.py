@@ -11,7 +11,7 @@ from salesmart.plans import summary
 from salesmart.plans import warehouse as wh
 from salesmart.plans.facts import build_fact_sales
 from salesmart.plans.state import LakeState
-from salesmart.sources.lake import Lake
+from salesmart.sources.lake import TABLE_KEYS, Lake
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, rows_of_spark
 
@@ -69,6 +69,18 @@ def test_corrections_explain_the_difference_to_the_source(spark):
     assert sorted(map(tuple, E.fact_corrections(spark, base).collect()), key=str) == sorted(expected, key=str) != []
 
 
+def test_corrections_look_only_at_lines_that_landed_again(spark, scratch):
+    lake = Lake(spark, data_dir("odd"))
+    keys = wh.correctable_lines(lake)
+    assert 0 < wh.backfill_fact(lake, keys=keys).count() < wh.backfill_fact(lake).count()
+    once = {"invoices": "invoice_id", "invoice_lines": "invoice_line_id"}
+    for table in TABLE_KEYS:
+        rows = lake.table(table)
+        rows = rows.dropDuplicates([once[table]]) if table in once else rows
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    assert wh.correctable_lines(Lake(spark, scratch)).isEmpty() and E.fact_corrections(spark, scratch).isEmpty()
+
+
 def test_dimensions_after_many_refreshes(spark):
     """A stored customer is as its last refresh found it: the newest edit landed by that day."""
     first, last = dt.date(2023, 12, 31), dt.date(2024, 1, 4)
