@@ -20,6 +20,7 @@ Parquet sources.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,13 +83,20 @@ def date_mark(rows: DataFrame, column: str = EDITED) -> dt.date | None:
     return rows.agg(F.to_date(F.max(column)).alias("m")).collect()[0]["m"]
 
 
-def select_increment(source: DataFrame, spec: LoadSpec, mark) -> DataFrame:
-    """The source rows a run lands, given the mark (None means a full load)."""
+def select_increment(source: DataFrame | Callable[..., DataFrame], spec: LoadSpec, mark) -> DataFrame:
+    """The source rows a run lands, given the mark (None means a full load).
+
+    ``source`` may be a function that reads the source. A run by date calls it with ``since``, the first day of
+    changes that it wants, so a source that is stored by day can leave out the others; it may return more.
+    """
+    by_date = spec.mode == "by_date" and mark is not None
+    since = mark + dt.timedelta(days=1 - spec.lookback_days) if by_date else None
+    if callable(source):
+        source = source(since=since) if by_date else source()
     if spec.mode == "all" or mark is None:
         return source
     if spec.mode == "by_id":
         return source.where(F.col(spec.key) > F.lit(mark))
-    since = mark + dt.timedelta(days=1 - spec.lookback_days)
     bound = F.lit(since).cast(source.schema[spec.change_column].dataType)
     return source.where(F.col(spec.change_column) >= bound)
 
@@ -104,8 +112,11 @@ def write_partition(df: DataFrame, path: str, run_date: dt.date) -> None:
     )
 
 
-def land(spark: SparkSession, source: DataFrame, lake_root: str, spec: LoadSpec, run_date: dt.date) -> LoadResult:
-    """Land one table for one run date; returns what was written (counted from the lake)."""
+def land(spark: SparkSession, source: DataFrame | Callable[..., DataFrame], lake_root: str, spec: LoadSpec, run_date: dt.date) -> LoadResult:
+    """Land one table for one run date; returns what was written (counted from the lake).
+
+    ``source`` is the table or a function that reads it, see :func:`select_increment`.
+    """
     spec.validate(run_date)
     path = lake_table_path(lake_root, spec.table)
     lake = read_parquet_or_none(spark, path)
